@@ -11,11 +11,14 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickflow.operators import intraday
 from tickflow.schemas import MESSAGE
 from tickflow.session import run_dir, use_utc
 from tickflow.sources.lake import Lake
-from tickflow.streaming import landing
+from tickflow.sources.tables import InputTables
+from tickflow.streaming import landing, live
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
@@ -56,3 +59,56 @@ def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     query = landing.backfill(spark, message_stream(spark, tables_dir), lake)
     return spark.createDataFrame(landing.progress_log(query, started), landing.PROGRESS_SCHEMA)
+
+
+# ---------------------------------------------------------------- live figures
+
+
+def run_to_table(changes: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+    """Run a change stream to an append-only Parquet table until the backlog is done."""
+    writer = changes.writeStream.format("parquet").outputMode("append").option("path", path).option(
+        "checkpointLocation", checkpoint
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def intraday_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the live intraday stream and returns its current table (one row per asset and day)."""
+    use_utc(spark)
+    root = run_dir(spark, "live-intraday")
+    run_to_table(live.intraday_changes(message_stream(spark, tables_dir)), f"{root}/changes", f"{root}/_checkpoint")
+    current = live.latest_versions(spark.read.parquet(f"{root}/changes"), ["id", "day"])
+    return intraday.with_change(current)
+
+
+def live_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intraday_table(spark, tables_dir).select(
+        "id", "day", "open_price", "last_price", "delta_abs", "delta_pct"
+    )
+
+
+def live_board_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A card per watched asset from the live intraday table: its latest day's figures and text."""
+    current = intraday_table(spark, tables_dir)
+    slots = InputTables(spark, tables_dir).watchlist.filter(F.col("board_slot").isNotNull()).select(
+        F.col("asset_id").alias("id"), "board_slot"
+    )
+    latest_day = current.groupBy("id").agg(F.max("day").alias("day"))
+    cards = current.join(latest_day, ["id", "day"]).join(slots, "id").withColumnRenamed("id", "asset_id")
+    return intraday.with_card_text(cards).select(
+        "asset_id", "board_slot", "day", "open_price", "last_price", "delta_abs", "delta_pct",
+        "label", "value_text", "delta_text",
+    )
+
+
+def live_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the rolling-history stream (a folder per version) and returns the latest version."""
+    use_utc(spark)
+    root = run_dir(spark, "live-history")
+    changes = live.history_versions(message_stream(spark, tables_dir))
+    run_to_table(changes, f"{root}/history", f"{root}/_checkpoint", partition_by=["version"])
+    versions = spark.read.parquet(f"{root}/history")
+    newest = versions.agg(F.max("version").alias("version"))
+    return versions.join(newest, "version").select(*live.HISTORY_COLUMNS)
