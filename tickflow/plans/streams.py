@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import intraday
-from tickflow.schemas import MESSAGE
+from tickflow.schemas import MESSAGE, RAW
 from tickflow.session import run_dir, use_utc
 from tickflow.sources.lake import Lake
 from tickflow.sources.tables import InputTables
 from tickflow.streaming import landing, live
+from tickflow.streaming import silver as silver_stream
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
@@ -112,3 +113,36 @@ def live_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = spark.read.parquet(f"{root}/history")
     newest = versions.agg(F.max("version").alias("version"))
     return versions.join(newest, "version").select(*live.HISTORY_COLUMNS)
+
+
+# ---------------------------------------------------------------- silver and hourly streams
+
+LANDED_TABLE = RAW.add("landed_file", "string")
+
+
+def run_silver_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """Streams the landed rows into a silver change table; returns its folder."""
+    raw = table_stream(spark, tables_dir, "landed_ticks", LANDED_TABLE)
+    commits = InputTables(spark, tables_dir).sink_commits
+    path = f"{root}/silver_changes"
+    run_to_table(silver_stream.silver_changes(raw, commits), path, f"{root}/_checkpoints/silver")
+    return path
+
+
+def stream_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver built by the deduplicating stream; equals the batch rebuild apart from stamps."""
+    use_utc(spark)
+    root = run_dir(spark, "silver-stream")
+    path = run_silver_stream(spark, tables_dir, root)
+    return silver_stream.current_silver(spark.read.parquet(path))
+
+
+def live_hourly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means kept by a stream over the silver change table."""
+    use_utc(spark)
+    root = run_dir(spark, "hourly-stream")
+    silver_path = run_silver_stream(spark, tables_dir, root)
+    schema = spark.read.parquet(silver_path).schema
+    changes = silver_stream.hourly_changes(spark.readStream.schema(schema).parquet(silver_path))
+    run_to_table(changes, f"{root}/hourly_changes", f"{root}/_checkpoints/hourly")
+    return silver_stream.current_hourly(spark.read.parquet(f"{root}/hourly_changes"))
