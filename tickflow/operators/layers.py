@@ -49,6 +49,21 @@ def arrival_key(prefix: str = "") -> Column:
     )
 
 
+def survivor_key() -> Column:
+    """Order of rows competing for one silver key: arrival first, then completeness.
+
+    Copies of a row can share one arrival position while one of them lacks a
+    value; among such ties the row with a price, then a name, then a symbol,
+    comes first.
+    """
+    return F.struct(
+        arrival_key().alias("arrival"),
+        F.col("current_price").isNull().alias("no_price"),
+        F.col("name").isNull().alias("no_name"),
+        F.col("symbol").isNull().alias("no_symbol"),
+    )
+
+
 def committed_only(landed: DataFrame, commits: DataFrame) -> DataFrame:
     """Landed rows whose file the sink's commit log records.
 
@@ -75,20 +90,18 @@ def raw_to_bronze(raw: DataFrame, now: str | Column | None = None) -> DataFrame:
 
 
 def rejected_raw_rows(landed: DataFrame, commits: DataFrame) -> DataFrame:
-    """Every landed row that bronze does not keep, with the first reason that applies."""
-    files = commits.select(F.col("file").alias("_committed_file"), F.lit(True).alias("_committed"))
-    # Adaptive execution turns this into a broadcast join when the log is small.
-    tagged = landed.join(files, landed["landed_file"] == files["_committed_file"], "left")
-    reason = (
-        F.when(F.col("_committed").isNull(), F.lit("uncommitted"))
-        .when(F.col("topic").isNull(), F.lit("unreadable"))
-        .when(F.col("id").isNull(), F.lit("no_id"))
-    )
-    return (
-        tagged.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select(*RAW_COLUMNS, "landed_file", "reason")
+    """Every landed row that bronze does not keep, with the first reason that applies.
+
+    Semi and anti joins against the commit log, so a file listed twice in the
+    log cannot duplicate rows.
+    """
+    uncommitted = uncommitted_only(landed, commits).withColumn("reason", F.lit("uncommitted"))
+    committed = committed_only(landed, commits).filter(F.col("id").isNull())
+    dropped = committed.withColumn(
+        "reason", F.when(F.col("topic").isNull(), F.lit("unreadable")).otherwise(F.lit("no_id"))
     )
+    cols = [*RAW_COLUMNS, "landed_file", "reason"]
+    return uncommitted.select(*cols).unionByName(dropped.select(*cols))
 
 
 def type_ticks(bronze: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -103,15 +116,17 @@ def type_ticks(bronze: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
     )
 
 
-def dedup_ticks(typed: DataFrame, keys: tuple[str, ...] = ("id", "last_updated")) -> DataFrame:
-    """One row per key: the first in arrival order wins.
+def dedup_ticks(typed: DataFrame, keys: tuple[str, ...] = ("id", "last_updated"),
+                order: Column | None = None) -> DataFrame:
+    """One row per key: the first in ``order`` (by default arrival order) wins.
 
-    Written as a min over a struct that leads with the arrival key, so each
+    Written as a min over a struct that leads with the order key, so each
     map task pre-aggregates its rows and a hot key sends one row per task
     through the shuffle instead of all of its rows.
     """
+    order = survivor_key() if order is None else order
     payload = [c for c in typed.columns if c not in keys and c not in ARRIVAL_ORDER]
-    best = F.min(F.struct(arrival_key().alias("k"), *[F.col(c) for c in payload])).alias("_best")
+    best = F.min(F.struct(order.alias("_k"), *[F.col(c) for c in payload])).alias("_best")
     return typed.groupBy(*keys).agg(best).select(*keys, *[F.col("_best." + c).alias(c) for c in payload])
 
 
@@ -162,7 +177,8 @@ def dedup_conflicts(bronze: DataFrame) -> DataFrame:
     typed = type_ticks(bronze, keep=ARRIVAL_ORDER)
     per_price = typed.groupBy("id", "last_updated", "current_price").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(arrival_key().alias("k"), F.col("current_price").alias("p"))).alias("first"),
+        F.min(F.struct(survivor_key().alias("k"), F.col("name"), F.col("symbol"),
+                       F.col("current_price").alias("p"))).alias("first"),
     )
     return (
         per_price.groupBy("id", "last_updated")
@@ -227,7 +243,11 @@ def latest_ingested(bronze: DataFrame, n: int = 5, view: str = "v_bronze") -> Da
 def landing_inventory(landed: DataFrame, commits: DataFrame) -> DataFrame:
     """Every landed or committed file with its commit state, batch, size and rows."""
     per_file = landed.groupBy(F.col("landed_file").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
-    log = commits.select("file", "batch_id", "size_bytes", "committed_at", F.lit(True).alias("_c"))
+    # One entry per file: a file listed twice counts from its first commit.
+    first = F.min_by(F.struct("batch_id", "size_bytes", "committed_at"), F.col("batch_id")).alias("_e")
+    log = commits.groupBy("file").agg(first).select(
+        "file", "_e.batch_id", "_e.size_bytes", "_e.committed_at", F.lit(True).alias("_c")
+    )
     return per_file.join(log, "file", "full_outer").select(
         "file",
         F.coalesce(F.col("_c"), F.lit(False)).alias("committed"),

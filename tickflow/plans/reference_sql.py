@@ -27,14 +27,17 @@ typed AS (
   FROM bronze
 )"""
 
-SILVER_CTE = r"""
+# Arrival order, then the most complete copy, then values, as silver picks its survivor.
+SURVIVOR_ORDER = """kafka_timestamp, "partition", "offset", pos, current_price IS NULL, name IS NULL,
+    symbol IS NULL, name, symbol, current_price"""
+
+SILVER_CTE = rf"""
 silver AS (
   SELECT id, name, symbol, current_price, last_updated,
          CAST(last_updated AS DATE) AS last_updated_date,
          strftime(last_updated, '%H:%M:%S') AS last_updated_time
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY id, last_updated
-                                 ORDER BY kafka_timestamp, "partition", "offset", pos) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id, last_updated ORDER BY {SURVIVOR_ORDER}) AS rn
     FROM typed
   ) WHERE rn = 1
 )"""
@@ -113,8 +116,7 @@ FROM steps GROUP BY name
 
 DEDUP_CONFLICTS_SQL = f"""WITH {BRONZE_CTE}, {TYPED_CTE},
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY id, last_updated
-                               ORDER BY kafka_timestamp, "partition", "offset", pos) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id, last_updated ORDER BY {SURVIVOR_ORDER}) AS rn
   FROM typed
 )
 SELECT id, last_updated, count(*) AS rows,
@@ -136,19 +138,27 @@ WHERE last_updated IS NOT NULL AND ({PARSED_TIME_EXPR}) IS NULL
 """
 
 REJECTED_RAW_ROWS_SQL = """
+WITH tagged AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM sink_commits c WHERE c.file = l.landed_file) AS uncommitted
+  FROM landed_ticks l
+)
 SELECT topic, "partition", "offset", pos, kafka_timestamp, ingested_at, id, symbol, name, current_price,
        last_updated, landed_file,
-       CASE WHEN landed_file NOT IN (SELECT file FROM sink_commits) THEN 'uncommitted'
-            WHEN topic IS NULL THEN 'unreadable' ELSE 'no_id' END AS reason
-FROM landed_ticks
-WHERE landed_file NOT IN (SELECT file FROM sink_commits) OR topic IS NULL OR id IS NULL
+       CASE WHEN uncommitted THEN 'uncommitted' WHEN topic IS NULL THEN 'unreadable' ELSE 'no_id' END AS reason
+FROM tagged
+WHERE uncommitted OR id IS NULL
 """
 
 LANDING_INVENTORY_SQL = """
-WITH per_file AS (SELECT landed_file AS file, count(*) AS rows FROM landed_ticks GROUP BY 1)
+WITH per_file AS (SELECT landed_file AS file, count(*) AS rows FROM landed_ticks GROUP BY 1),
+log AS (
+  SELECT file, min(batch_id) AS batch_id, arg_min(size_bytes, batch_id) AS size_bytes,
+         arg_min(committed_at, batch_id) AS committed_at
+  FROM sink_commits GROUP BY file
+)
 SELECT coalesce(p.file, c.file) AS file, c.file IS NOT NULL AS committed, c.batch_id, c.size_bytes,
        c.committed_at, coalesce(p.rows, 0) AS rows
-FROM per_file p FULL OUTER JOIN sink_commits c ON p.file = c.file
+FROM per_file p FULL OUTER JOIN log c ON p.file = c.file
 """
 
 RECENT_BRONZE_HISTORY_SQL = f"""WITH {BRONZE_CTE}

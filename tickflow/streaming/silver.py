@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickflow.functions.time import arrival_instant, hour_label
+from tickflow.functions.time import hour_label
 from tickflow.operators import layers
 from tickflow.streaming.live import latest_versions, price_code, price_decode
 
 ARRIVAL = ["arrival_us", "partition", "offset", "pos"]
+# Survivor order: arrival, then the most complete copy (as the batch silver job picks it).
+SURVIVOR = ARRIVAL + ["no_price", "no_name", "no_symbol"]
 
 SILVER_CHANGES = (
     "id string, last_updated timestamp, name string, symbol string, current_price_kind int, "
@@ -33,8 +35,8 @@ SILVER_CHANGES = (
     "change int, version long"
 )
 SILVER_STATE = (
-    "arrival_us long, partition long, offset long, pos long, name string, symbol string, "
-    "kind int, value double, version long"
+    "arrival_us long, partition long, offset long, pos long, no_price long, no_name long, no_symbol long, "
+    "name string, symbol string, kind int, value double, version long"
 )
 
 
@@ -42,20 +44,21 @@ def _silver_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     kept = state.get if state.exists else None
     best = None
     for pdf in batches:
-        row = pdf.sort_values(ARRIVAL, kind="mergesort").iloc[0]
-        k = tuple(int(row[c]) for c in ARRIVAL)
+        order = SURVIVOR + ["name", "symbol", "current_price_value"]
+        row = pdf.sort_values(order, kind="mergesort", na_position="first").iloc[0]
+        k = tuple(int(row[c]) for c in SURVIVOR)
         if best is None or k < best[0]:
             best = (k, row)
-    old_key = tuple(kept[0:4]) if kept is not None else None
+    old_key = tuple(kept[0:7]) if kept is not None else None
     if old_key is not None and not best[0] < old_key:
         return
-    version = (kept[8] if kept is not None else 0) + 1
+    version = (kept[11] if kept is not None else 0) + 1
     row = best[1]
     out = []
     if kept is not None:
-        out.append((key[0], key[1], kept[4], kept[5], kept[6], kept[7], *old_key, -1, version))
+        out.append((key[0], key[1], kept[7], kept[8], kept[9], kept[10], *old_key[0:4], -1, version))
     out.append((key[0], key[1], row["name"], row["symbol"], int(row["current_price_kind"]),
-                float(row["current_price_value"]), *best[0], 1, version))
+                float(row["current_price_value"]), *best[0][0:4], 1, version))
     state.update((*best[0], row["name"], row["symbol"], int(row["current_price_kind"]),
                   float(row["current_price_value"]), version))
     yield pd.DataFrame(out, columns=[f.split()[0] for f in SILVER_CHANGES.split(", ")])
@@ -69,10 +72,15 @@ def silver_changes(raw: DataFrame, commits: DataFrame) -> DataFrame:
     micro-batch's stamp as ``processed_to_silver``.
     """
     bronze = layers.raw_to_bronze(layers.committed_only(raw, commits))
+    arrival = layers.arrival_key()
     typed = layers.type_ticks(bronze, keep=layers.ARRIVAL_ORDER).select(
         "id", "last_updated", "name", "symbol", *price_code(),
-        F.unix_micros(arrival_instant("kafka_timestamp")).alias("arrival_us"),
-        F.col("partition").cast("long").alias("partition"), "offset", F.col("pos").cast("long").alias("pos"),
+        F.unix_micros(arrival["at"]).alias("arrival_us"),
+        arrival["partition"].alias("partition"), arrival["offset"].alias("offset"),
+        arrival["pos"].cast("long").alias("pos"),
+        F.col("current_price").isNull().cast("long").alias("no_price"),
+        F.col("name").isNull().cast("long").alias("no_name"),
+        F.col("symbol").isNull().cast("long").alias("no_symbol"),
     )
     changes = typed.groupBy("id", "last_updated").applyInPandasWithState(
         _silver_update, SILVER_CHANGES, SILVER_STATE, "append", GroupStateTimeout.NoTimeout
