@@ -104,7 +104,7 @@ def pack_snapshots(landed: DataFrame) -> DataFrame:
     grouped = landed.filter(F.col("topic").isNotNull()).groupBy("partition", "offset").agg(
         F.array_sort(F.array_distinct(F.collect_list(member))).alias("_m")
     )
-    unique = F.filter(F.col("_m"), lambda x, i: (i == 0) | (F.col("_m")[i - 1]["pos"] != x["pos"]))
+    unique = F.filter(F.col("_m"), lambda x, i: (i == 0) | ~F.col("_m")[i - 1]["pos"].eqNullSafe(x["pos"]))
     body = F.transform(F.col("_u"), lambda x: F.struct(*[x[f].alias(f) for f in TICK_FIELDS]))
     return grouped.withColumn("_u", unique).select(
         "partition",
