@@ -68,74 +68,102 @@ def split_candidates(x: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
     return np.unique(qs[qs < distinct[-1]])
 
 
-def grow_tree(bins: list[np.ndarray], thresholds: list[np.ndarray], y: np.ndarray, w: np.ndarray,
-              rng: np.random.Generator, max_depth: int, features_per_node: int) -> dict[str, list]:
-    """One regression tree over pre-binned features; nodes are numbered in creation order."""
-    nodes: dict[str, list] = {"feature": [], "threshold": [], "left": [], "right": [], "value": []}
-
-    def new_node() -> int:
-        for v in nodes.values():
-            v.append(-1)
-        return len(nodes["value"]) - 1
-
-    n_features = len(bins)
-    stack = [(new_node(), np.flatnonzero(w > 0), 0)]
-    while stack:
-        node, idx, depth = stack.pop()
-        ww, yy = w[idx], y[idx]
-        total_w = ww.sum()
-        s, q = (ww * yy).sum(), (ww * yy * yy).sum()
-        nodes["value"][node] = float(s / total_w)
-        nodes["threshold"][node] = 0.0
-        if depth >= max_depth or idx.size < 2:
-            continue
-        parent_impurity = q - s * s / total_w
-        best = None
-        for f in rng.choice(n_features, size=features_per_node, replace=False):
-            nthr = thresholds[f].size
-            if nthr == 0:
-                continue
-            b = bins[f][idx]
-            wl = np.cumsum(np.bincount(b, weights=ww, minlength=nthr + 1))[:-1]
-            sl = np.cumsum(np.bincount(b, weights=ww * yy, minlength=nthr + 1))[:-1]
-            ql = np.cumsum(np.bincount(b, weights=ww * yy * yy, minlength=nthr + 1))[:-1]
-            wr, sr, qr = total_w - wl, s - sl, q - ql
-            ok = (wl >= 1) & (wr >= 1)
-            if not ok.any():
-                continue
-            with np.errstate(divide="ignore", invalid="ignore"):
-                child = (ql - sl * sl / wl) + (qr - sr * sr / wr)
-            gain = np.where(ok, parent_impurity - child, -np.inf)
-            k = int(np.argmax(gain))
-            if best is None or gain[k] > best[0]:
-                best = (gain[k], int(f), k)
-        tolerance = 1e-12 * max(abs(q), 1.0)
-        if best is None or not best[0] > tolerance:
-            continue
-        _, f, k = best
-        go_left = bins[f][idx] <= k
-        left, right = new_node(), new_node()
-        nodes["feature"][node], nodes["threshold"][node] = f, float(thresholds[f][k])
-        nodes["left"][node], nodes["right"][node] = left, right
-        stack.append((right, idx[~go_left], depth + 1))
-        stack.append((left, idx[go_left], depth + 1))
-    return nodes
-
-
 def fit_forest(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int = NUM_TREES,
                max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> list[dict[str, list]]:
-    """A bootstrap forest of regression trees over the rows of ``x``."""
+    """A bootstrap forest of regression trees over the rows of ``x``.
+
+    All trees grow together, one depth level at a time: per level, one
+    weighted histogram per (tree, node, feature) gives every candidate
+    split's left and right sums, so the work is a few numpy passes over
+    ``trees x rows`` per level rather than a Python step per node. Nodes use
+    heap numbering (children of ``i`` are ``2i+1`` and ``2i+2``).
+    """
     rng = np.random.default_rng(seed)
-    n_features = x.shape[1]
+    n, n_features = x.shape
     thresholds = [split_candidates(x[:, f], max_bins) for f in range(n_features)]
-    bins = [np.searchsorted(thresholds[f], x[:, f], side="left") for f in range(n_features)]
-    features_per_node = max(1, math.ceil(n_features / 3))
+    n_thr = np.array([t.size for t in thresholds])
+    n_bins = int(n_thr.max()) + 1
+    bins = np.stack([np.searchsorted(thresholds[f], x[:, f], side="left") for f in range(n_features)])
+    per_node = max(1, math.ceil(n_features / 3))
+
+    w = rng.poisson(1.0, size=(num_trees, n)).astype(float)
+    w[w.sum(axis=1) == 0] = 1.0
+    size = 2 ** (max_depth + 1) - 1
+    feature = np.full((num_trees, size), -1, dtype=np.int64)
+    threshold = np.zeros((num_trees, size))
+    value = np.zeros((num_trees, size))
+    node_of = np.zeros((num_trees, n), dtype=np.int64)
+    open_rows = w > 0
+    tree_of = np.broadcast_to(np.arange(num_trees)[:, None], (num_trees, n))
+    wy, wyy = w * y, w * y * y
+
+    for depth in range(max_depth + 1):
+        first, width = 2 ** depth - 1, 2 ** depth
+        local = np.where(open_rows, node_of - first, 0)
+        key = (tree_of * width + local)[open_rows]
+        cells = num_trees * width
+        tw = np.bincount(key, weights=w[open_rows], minlength=cells).reshape(num_trees, width)
+        ts = np.bincount(key, weights=wy[open_rows], minlength=cells).reshape(num_trees, width)
+        tq = np.bincount(key, weights=wyy[open_rows], minlength=cells).reshape(num_trees, width)
+        occupied = tw > 0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            value[:, first:first + width] = np.where(occupied, ts / tw, 0.0)
+        if depth == max_depth:
+            break
+        parent = tq - np.where(occupied, ts * ts / np.where(occupied, tw, 1.0), 0.0)
+        chosen = np.argsort(rng.random((num_trees, width, n_features)), axis=2) < per_node
+        best_gain = np.full((num_trees, width), -np.inf)
+        best_f = np.zeros((num_trees, width), dtype=np.int64)
+        best_j = np.zeros((num_trees, width), dtype=np.int64)
+        for f in range(n_features):
+            if n_thr[f] == 0:
+                continue
+            fkey = key * n_bins + bins[f][np.nonzero(open_rows)[1]]
+            hist = [np.bincount(fkey, weights=v[open_rows], minlength=cells * n_bins)
+                    .reshape(num_trees, width, n_bins).cumsum(axis=2)[:, :, : n_thr[f]]
+                    for v in (w, wy, wyy)]
+            wl, sl, ql = hist
+            wr, sr, qr = tw[..., None] - wl, ts[..., None] - sl, tq[..., None] - ql
+            ok = (wl >= 1) & (wr >= 1) & chosen[:, :, f][..., None]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                child = (ql - sl * sl / wl) + (qr - sr * sr / wr)
+            gain = np.where(ok, parent[..., None] - child, -np.inf)
+            j = gain.argmax(axis=2)
+            g = np.take_along_axis(gain, j[..., None], axis=2)[..., 0]
+            better = g > best_gain
+            best_gain = np.where(better, g, best_gain)
+            best_f = np.where(better, f, best_f)
+            best_j = np.where(better, j, best_j)
+        tolerance = 1e-12 * np.maximum(np.abs(tq), 1.0)
+        split = occupied & (best_gain > tolerance)
+        if not split.any():
+            break
+        feature[:, first:first + width] = np.where(split, best_f, -1)
+        thr_table = np.zeros((n_features, n_bins))
+        for f in range(n_features):
+            thr_table[f, : n_thr[f]] = thresholds[f]
+        threshold[:, first:first + width] = np.where(split, thr_table[best_f, best_j], 0.0)
+        row_split = np.take_along_axis(split, local, axis=1) & open_rows
+        row_f = np.take_along_axis(best_f, local, axis=1)
+        row_j = np.take_along_axis(best_j, local, axis=1)
+        row_bin = bins[row_f, np.arange(n)[None, :]]
+        child = 2 * node_of + np.where(row_bin <= row_j, 1, 2)
+        node_of = np.where(row_split, child, node_of)
+        open_rows = row_split
+
     trees = []
-    for _ in range(num_trees):
-        w = rng.poisson(1.0, size=y.size).astype(float)
-        if w.sum() == 0:
-            w = np.ones_like(y)
-        trees.append(grow_tree(bins, thresholds, y, w, rng, max_depth, features_per_node))
+    for t in range(num_trees):
+        is_split = feature[t] >= 0
+        idx = np.arange(size)
+        trees.append(
+            {
+                "feature": feature[t].tolist(),
+                "threshold": threshold[t].tolist(),
+                "left": np.where(is_split, 2 * idx + 1, -1).tolist(),
+                "right": np.where(is_split, 2 * idx + 2, -1).tolist(),
+                "value": value[t].tolist(),
+            }
+        )
     return trees
 
 
