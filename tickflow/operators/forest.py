@@ -23,6 +23,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from tickflow.session import ship_package
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -216,6 +218,7 @@ def fit_forests(features: DataFrame, key: str, order: str, label: str, inputs: l
     # a fixed number of partitions that adaptive execution leaves uncoalesced;
     # the grouping then reuses this partitioning without another shuffle.
     spark = features.sparkSession
+    ship_package(spark)
     parts = max(spark.sparkContext.defaultParallelism, 1)
     spread = features.select(*cols).repartition(parts, key)
     return spread.groupBy(key).applyInPandas(fit_group, schema)

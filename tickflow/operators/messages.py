@@ -16,6 +16,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
 from tickflow.functions.payload import decode_payload, payload_shape
+from tickflow.session import ship_package
 from tickflow.schemas import TICK_FIELDS
 
 
@@ -41,6 +42,7 @@ def is_json_document(body: pd.Series) -> pd.Series:
 
 def accept_responses(responses: DataFrame) -> DataFrame:
     """Responses with status 200 and a JSON body; everything else is skipped."""
+    ship_package(responses.sparkSession)
     ok = responses.filter((F.col("status") == 200) & F.col("body").isNotNull())
     return ok.filter(is_json_document(F.col("body")))
 

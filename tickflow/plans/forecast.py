@@ -9,7 +9,7 @@ from tickflow.operators import features as feat
 from tickflow.operators import forecast as fc
 from tickflow.operators import forest, layers
 from tickflow.plans.batch import _inputs, bronze_plan, build_bronze, build_gold, build_silver
-from tickflow.session import run_dir, shared_dir
+from tickflow.session import frozen, run_dir
 from tickflow.sources.lake import Lake, append_layer, overwrite_layer, read_layer
 from tickflow.sources.tables import InputTables
 
@@ -18,10 +18,9 @@ HOT_ASSET_NAME = "Aurelcoin"
 FORECAST_SEED = forest.DEFAULT_SEED
 
 
-def _frozen(df: DataFrame) -> DataFrame:
-    """Cut lineage so a table is computed once and reused (stored in the shared folder)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _frozen(df: DataFrame, job: str = "frozen") -> DataFrame:
+    """A table computed once, stored in the shared folder and reused."""
+    return frozen(df, job)
 
 
 def name_features(gold: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import layers
-from tickflow.session import run_dir, shared_dir, use_utc
+from tickflow.session import frozen, run_dir, use_utc
 from tickflow.sources.lake import Lake, layer_exists, read_layer
 from tickflow.sources.tables import InputTables
 
@@ -67,9 +67,8 @@ def merge_batches(spark: SparkSession, t: InputTables, lake: Lake, upto_batch: i
         "processed_to_silver", F.current_timestamp()
     )
     # The rewrite replaces partitions the plan reads, so it is materialised first.
-    shared_dir(spark)
-    frozen = merged.checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    stable = frozen(merged, "silver-merge-step")
+    (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("last_updated_date").parquet(target))
     log = spark.createDataFrame([(upto_batch,)], "upto_batch bigint").withColumn("merged_at", F.current_timestamp())
     log.write.mode("append").parquet(merge_log_path(lake))

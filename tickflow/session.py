@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -45,6 +46,44 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Python UDFs and grouped pandas functions refer to code in this package,
+    which executors import by name; the package is zipped once per
+    application and distributed with ``addPyFile``. Where the package is
+    installed on every node this only adds a redundant copy.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tickflow-code-"), "tickflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def frozen(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder and read it back.
+
+    Cuts lineage without computing the plan twice (a checkpoint of an
+    unpersisted plan runs it once to count and once to write).
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     path = os.path.join(shared_dir(spark), "tickflow-runs", f"{job}-{uuid.uuid4().hex[:12]}")

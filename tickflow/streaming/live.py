@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickflow.functions.time import event_date, parse_event_time
 from tickflow.operators.messages import flatten_ticks
+from tickflow.session import ship_package
 
 ARRIVAL = ["arrival_us", "partition", "offset", "pos"]
 # Rows of the live view's rolling history.
@@ -109,6 +110,7 @@ def intraday_changes(messages: DataFrame) -> DataFrame:
 
     No late-data cut-off: a late tick updates its own day whenever it arrives.
     """
+    ship_package(messages.sparkSession)
     members = decoded_members(messages).filter(F.col("id").isNotNull() & F.col("event_at").isNotNull())
     keyed = members.select("id", event_date("event_at").alias("day"), *price_code(), *ARRIVAL)
     changes = keyed.groupBy("id", "day").applyInPandasWithState(
@@ -187,6 +189,7 @@ def history_versions(messages: DataFrame, n: int = HISTORY_ROWS) -> DataFrame:
     group that merges them with the retained history receives at most ``n``
     rows per partition, however large the batch.
     """
+    ship_package(messages.sparkSession)
     members = decoded_members(messages).select(
         "partition", "offset", "pos", F.col("kafka_timestamp").alias("timestamp"), "id", "symbol", "name",
         *price_code(), F.col("event_at").alias("last_updated"), "arrival_us",

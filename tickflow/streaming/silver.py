@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickflow.functions.time import hour_label
 from tickflow.operators import layers
 from tickflow.streaming.live import latest_versions, price_code, price_decode
+from tickflow.session import ship_package
 
 ARRIVAL = ["arrival_us", "partition", "offset", "pos"]
 # Survivor order: arrival, then the most complete copy (as the batch silver job picks it).
@@ -71,6 +72,7 @@ def silver_changes(raw: DataFrame, commits: DataFrame) -> DataFrame:
     is an addition (``change = 1``) or a retraction (``change = -1``) with the
     micro-batch's stamp as ``processed_to_silver``.
     """
+    ship_package(raw.sparkSession)
     bronze = layers.raw_to_bronze(layers.committed_only(raw, commits))
     arrival = layers.arrival_key()
     typed = layers.type_ticks(bronze, keep=layers.ARRIVAL_ORDER).select(
@@ -138,6 +140,7 @@ def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def hourly_changes(silver_change_stream: DataFrame) -> DataFrame:
     """Stream of per-name hourly means from a stream of silver changes."""
+    ship_package(silver_change_stream.sparkSession)
     ticks = silver_change_stream.select(
         "name", hour_label("last_updated").alias("date_hour_ref"), *price_code(), "change"
     ).filter(F.col("name").isNotNull() & F.col("date_hour_ref").isNotNull())
