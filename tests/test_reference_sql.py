@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tickflow.plans import batch, forecast
+from tickflow.plans import batch, forecast, messages
 from tickflow.plans import reference_sql as ref
 
 CASES = [
@@ -25,6 +25,9 @@ CASES = [
     (batch.tick_price_series, ref.TICK_PRICE_SERIES_SQL),
     (batch.watchlist_ticks, ref.WATCHLIST_TICKS_SQL),
     (forecast.forecast_report_format, ref.FORECAST_REPORT_FORMAT_SQL),
+    (messages.accept_responses, ref.ACCEPT_RESPONSES_SQL),
+    (messages.peek_messages, ref.PEEK_MESSAGES_SQL),
+    (forecast.refresh_all_layers, ref.REFRESH_ROW_COUNTS_SQL),
 ]
 
 

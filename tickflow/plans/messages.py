@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.time import parse_event_time
 from tickflow.operators import intraday
 from tickflow.operators import messages as msg
-from tickflow.session import run_dir, use_utc
+from tickflow.session import frozen, run_dir, use_utc
 from tickflow.sources.messages import publish_messages
 from tickflow.sources.tables import InputTables
 
@@ -79,6 +79,8 @@ def live_history_rows(messages: DataFrame, n: int = LIVE_HISTORY_ROWS) -> DataFr
 def intraday_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board cards from the last 1000 replayed members, in arrival order."""
     t = _inputs(spark, tables_dir)
-    history = live_history_rows(t.quote_messages)
+    # The history is small; stored once, both of the board's aggregates read it
+    # instead of decoding the whole log twice.
+    history = frozen(live_history_rows(t.quote_messages), "live-history")
     order = F.struct("kafka_timestamp", "partition", "offset", "pos")
     return intraday.board_cards(history, t.watchlist, order)

@@ -215,3 +215,30 @@ report AS (
 )
 SELECT *, CASE WHEN change_pct > 0 THEN 'UP' ELSE 'DOWN' END AS trend FROM report
 """
+
+ACCEPT_RESPONSES_SQL = """
+SELECT fetched_at, status, body FROM api_responses
+WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+"""
+
+PEEK_MESSAGES_SQL = """
+WITH ends AS (
+  SELECT "partition", min("offset") AS first_offset, max("offset") AS latest_offset
+  FROM quote_messages GROUP BY "partition"
+)
+SELECT m."partition", w.which, m."offset", m."timestamp", decode(m.value) AS payload
+FROM ends e
+CROSS JOIN (VALUES ('first'), ('latest')) w(which)
+JOIN quote_messages m
+  ON m."partition" = e."partition"
+ AND m."offset" = CASE WHEN w.which = 'first' THEN e.first_offset ELSE e.latest_offset END
+"""
+
+REFRESH_ROW_COUNTS_SQL = f"""WITH {LAYERS},
+raw AS (SELECT * FROM landed_ticks WHERE landed_file IN (SELECT file FROM sink_commits))
+SELECT 'raw' AS layer, count(*) AS rows FROM raw
+UNION ALL SELECT 'bronze', count(*) FROM bronze
+UNION ALL SELECT 'silver', count(*) FROM silver
+UNION ALL SELECT 'gold', count(*) FROM gold
+UNION ALL SELECT 'forecast', least(count(*), 1) FROM features WHERE name = 'Aurelcoin'
+"""
