@@ -219,7 +219,7 @@ def fit_forests(features: DataFrame, key: str, order: str, label: str, inputs: l
     # the grouping then reuses this partitioning without another shuffle.
     spark = features.sparkSession
     ship_package(spark)
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    parts = max(spark.sparkContext.defaultParallelism * 4, 1)
     spread = features.select(*cols).repartition(parts, key)
     return spread.groupBy(key).applyInPandas(fit_group, schema)
 

@@ -16,6 +16,11 @@ from tickflow.functions.report import card_delta_text, card_value_text, price_ch
 from tickflow.functions.time import event_date
 
 
+def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Bag union by column name; columns missing on one side become null."""
+    return history.unionByName(batch, allowMissingColumns=True)
+
+
 def with_change(df: DataFrame) -> DataFrame:
     """Adds ``delta_abs = last - open`` and ``delta_pct = delta_abs / open * 100``."""
     delta = F.col("last_price") - F.col("open_price")

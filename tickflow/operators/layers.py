@@ -21,6 +21,7 @@ from tickflow.functions.time import (
     parse_event_time,
 )
 from tickflow.schemas import RAW_COLUMNS
+from tickflow.sources.lake import sql_over_layer
 
 # Arrival order of raw rows; it stands in for the row order of a consumer.
 ARRIVAL_ORDER = ["kafka_timestamp", "partition", "offset", "pos"]
@@ -236,8 +237,7 @@ LIMIT {n}
 
 def latest_ingested(bronze: DataFrame, n: int = 5, view: str = "v_bronze") -> DataFrame:
     """The post-load check: the ``n`` most recently ingested bronze rows, in SQL."""
-    bronze.createOrReplaceTempView(view)
-    return bronze.sparkSession.sql(LATEST_INGESTED_SQL.format(view=view, n=int(n)))
+    return sql_over_layer(bronze, view, LATEST_INGESTED_SQL.format(view=view, n=int(n)))
 
 
 def landing_inventory(landed: DataFrame, commits: DataFrame) -> DataFrame:
@@ -256,3 +256,13 @@ def landing_inventory(landed: DataFrame, commits: DataFrame) -> DataFrame:
         "committed_at",
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
     )
+
+
+def select_assets(df: DataFrame, values: list[str], column: str = "id") -> DataFrame:
+    """Rows whose ``column`` equals one of ``values`` exactly (case and white space matter)."""
+    return df.filter(F.col(column).isin(list(values)))
+
+
+def preview(df: DataFrame, n: int = 10, order: list[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows; with an order, a top-n that Spark merges from per-partition top-n."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -110,3 +110,19 @@ def layer_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def sql_over_layer(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Run SQL over a DataFrame registered as a temporary view named ``view``."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)
+
+
+def layer_row_counts(spark: SparkSession, layers: dict[str, str], fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Re-read stored layers and count their rows: one row per layer name."""
+    parts = [read_layer(spark, path, fmt).groupBy().count().selectExpr(f"'{name}' AS layer", "count AS rows")
+             for name, path in layers.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -72,3 +72,18 @@ def read_landed_json(spark: SparkSession, path: str, glob: str | None = None) ->
 def file_name(path: Column) -> Column:
     """The last component of a file path or URI."""
     return F.regexp_extract(path, r"([^/]+)$", 1)
+
+
+def landed_file_inventory(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """What the landing stream has written: per file its size, modification time and rows.
+
+    Uses the scan's hidden file metadata, so the listing and the row counts
+    come from one distributed pass over the files.
+    """
+    target = os.path.join(path, glob) if glob else path
+    raw = spark.read.schema(RAW).option("mode", "PERMISSIVE").json(target)
+    return raw.groupBy(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    ).agg(F.count(F.lit(1)).alias("rows"))
