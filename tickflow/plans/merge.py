@@ -20,6 +20,10 @@ from tickflow.sources.lake import Lake, layer_exists, read_layer
 from tickflow.sources.tables import InputTables
 
 MERGE_LOG_SCHEMA = "upto_batch bigint, merged_at timestamp"
+SILVER_SCHEMA = (
+    "id string, name string, symbol string, current_price double, last_updated timestamp, "
+    "last_updated_date date, last_updated_time string, processed_to_silver timestamp"
+)
 
 
 def merge_log_path(lake: Lake) -> str:
@@ -94,7 +98,7 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str, merges: int =
     lake = Lake(run_dir(spark, "silver-merge"))
     lo, hi = t.sink_commits.agg(F.min("batch_id"), F.max("batch_id")).first()
     if lo is None:
-        return spark.createDataFrame([], "id string")
+        return spark.createDataFrame([], SILVER_SCHEMA)
     step = max((hi - lo + 1) // merges, 1)
     bounds = sorted({min(lo - 1 + step * k, hi) for k in range(1, merges + 1)} | {hi})
     previous = None

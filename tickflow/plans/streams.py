@@ -65,22 +65,27 @@ def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- live figures
 
 
-def run_to_table(changes: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
-    """Run a change stream to an append-only Parquet table until the backlog is done."""
+def run_to_table(changes: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None):
+    """Run a change stream to an append-only Parquet table until the backlog is done.
+
+    Returns the table's schema, so readers need not infer it (an empty table has no files to infer from).
+    """
     writer = changes.writeStream.format("parquet").outputMode("append").option("path", path).option(
         "checkpointLocation", checkpoint
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.trigger(availableNow=True).start().awaitTermination()
+    return changes.schema
 
 
 def intraday_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the live intraday stream and returns its current table (one row per asset and day)."""
     use_utc(spark)
     root = run_dir(spark, "live-intraday")
-    run_to_table(live.intraday_changes(message_stream(spark, tables_dir)), f"{root}/changes", f"{root}/_checkpoint")
-    current = live.latest_versions(spark.read.parquet(f"{root}/changes"), ["id", "day"])
+    schema = run_to_table(live.intraday_changes(message_stream(spark, tables_dir)), f"{root}/changes",
+                          f"{root}/_checkpoint")
+    current = live.latest_versions(spark.read.schema(schema).parquet(f"{root}/changes"), ["id", "day"])
     return intraday.with_change(current)
 
 
@@ -109,8 +114,8 @@ def live_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_dir(spark, "live-history")
     changes = live.history_versions(message_stream(spark, tables_dir))
-    run_to_table(changes, f"{root}/history", f"{root}/_checkpoint", partition_by=["version"])
-    versions = spark.read.parquet(f"{root}/history")
+    schema = run_to_table(changes, f"{root}/history", f"{root}/_checkpoint", partition_by=["version"])
+    versions = spark.read.schema(schema).parquet(f"{root}/history")
     newest = versions.agg(F.max("version").alias("version"))
     return versions.join(newest, "version").select(*live.HISTORY_COLUMNS)
 
@@ -120,29 +125,28 @@ def live_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 LANDED_TABLE = RAW.add("landed_file", "string")
 
 
-def run_silver_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
-    """Streams the landed rows into a silver change table; returns its folder."""
+def run_silver_stream(spark: SparkSession, tables_dir: str, root: str):
+    """Streams the landed rows into a silver change table; returns its folder and schema."""
     raw = table_stream(spark, tables_dir, "landed_ticks", LANDED_TABLE)
     commits = InputTables(spark, tables_dir).sink_commits
     path = f"{root}/silver_changes"
-    run_to_table(silver_stream.silver_changes(raw, commits), path, f"{root}/_checkpoints/silver")
-    return path
+    schema = run_to_table(silver_stream.silver_changes(raw, commits), path, f"{root}/_checkpoints/silver")
+    return path, schema
 
 
 def stream_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver built by the deduplicating stream; equals the batch rebuild apart from stamps."""
     use_utc(spark)
     root = run_dir(spark, "silver-stream")
-    path = run_silver_stream(spark, tables_dir, root)
-    return silver_stream.current_silver(spark.read.parquet(path))
+    path, schema = run_silver_stream(spark, tables_dir, root)
+    return silver_stream.current_silver(spark.read.schema(schema).parquet(path))
 
 
 def live_hourly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly means kept by a stream over the silver change table."""
     use_utc(spark)
     root = run_dir(spark, "hourly-stream")
-    silver_path = run_silver_stream(spark, tables_dir, root)
-    schema = spark.read.parquet(silver_path).schema
+    silver_path, schema = run_silver_stream(spark, tables_dir, root)
     changes = silver_stream.hourly_changes(spark.readStream.schema(schema).parquet(silver_path))
-    run_to_table(changes, f"{root}/hourly_changes", f"{root}/_checkpoints/hourly")
-    return silver_stream.current_hourly(spark.read.parquet(f"{root}/hourly_changes"))
+    hourly_schema = run_to_table(changes, f"{root}/hourly_changes", f"{root}/_checkpoints/hourly")
+    return silver_stream.current_hourly(spark.read.schema(hourly_schema).parquet(f"{root}/hourly_changes"))
