@@ -158,3 +158,38 @@ def test_board_rules_on_made_up_messages(spark):
         350000.0, 351750.5, "R$ 351,750.50", "1,750.50 (0.50%)")
     card2 = intraday.board_cards(msg_jobs.live_history_rows(messages, n=2), watch, order).first()
     assert (card2.open_price, card2.delta_text) == (352000.0, "-249.50 (-0.07%)")
+
+
+def test_live_intraday_across_out_of_order_batches(spark, small, tmp_path):
+    messages = spark.read.parquet(f"{small}/quote_messages.parquet")
+    log = str(tmp_path / "log")
+    # Three deliveries in an order unrelated to arrival, so later batches hold earlier ticks.
+    for k in (2, 0, 1):
+        messages.filter(F.abs(F.hash("offset", "partition")) % 3 == k).coalesce(1).write.mode("append").parquet(log)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    stream = read_message_stream(spark, log, options={"maxFilesPerTrigger": "1"})
+    schema = streams.run_to_table(live.intraday_changes(stream), out, cp)
+    current = intraday.with_change(live.latest_versions(spark.read.schema(schema).parquet(out), ["id", "day"]))
+    got = current.select("id", "day", "open_price", "last_price", "delta_abs", "delta_pct")
+    members = live.decoded_members(messages).filter(F.col("id").isNotNull() & F.col("event_at").isNotNull())
+    order = F.struct("kafka_timestamp", "partition", "offset", "pos")
+    expected = intraday.with_change(intraday.day_open_last(members, order, day=F.to_date("event_at"))).select(
+        "id", "day", "open_price", "last_price", "delta_abs", "delta_pct")
+    assert spark.read.parquet(out).select("version").distinct().count() > 1
+    assert_same_rows(got.collect(), expected.collect())
+
+
+def test_live_history_across_batches(spark, small, tmp_path):
+    messages = spark.read.parquet(f"{small}/quote_messages.parquet")
+    log = str(tmp_path / "log")
+    for k in (1, 0):
+        messages.filter(F.abs(F.hash("offset")) % 2 == k).coalesce(1).write.mode("append").parquet(log)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    stream = read_message_stream(spark, log, options={"maxFilesPerTrigger": "1"})
+    schema = streams.run_to_table(live.history_versions(stream, n=50), out, cp, partition_by=["version"])
+    versions = spark.read.schema(schema).parquet(out)
+    newest = versions.filter(F.col("version") == versions.agg(F.max("version")).first()[0])
+    expected = msg_jobs.live_history_rows(messages, n=50).withColumnRenamed("kafka_timestamp", "timestamp")
+    cols = live.HISTORY_COLUMNS
+    assert versions.select("version").distinct().count() == 2
+    assert_same_rows(newest.select(*cols).collect(), expected.select(*cols).collect())

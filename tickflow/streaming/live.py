@@ -61,46 +61,90 @@ def latest_versions(changes: DataFrame, keys: list[str], version: str = "version
 
 # ---------------------------------------------------------------- intraday
 
+INTRADAY_INPUT = (
+    "id string, day_num int, current_price_kind int, current_price_value double, "
+    "arrival_us long, partition int, offset long, pos int"
+)
 INTRADAY_CHANGES = (
-    "id string, day date, open_kind int, open_value double, last_kind int, last_value double, "
+    "id string, day_num int, open_kind int, open_value double, last_kind int, last_value double, "
     "open_arrival_us long, last_arrival_us long, version long"
 )
-INTRADAY_STATE = (
-    "open_at long, open_p long, open_o long, open_pos long, open_kind int, open_value double, "
-    "last_at long, last_p long, last_o long, last_pos long, last_kind int, last_value double, version long"
-)
+INTRADAY_STATE = "days binary"
+_KEY_FIRST = ["f_at", "f_p", "f_o", "f_pos"]
+_KEY_LAST = ["l_at", "l_p", "l_o", "l_pos"]
+
+
+def _day_ends(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per (asset, day): the first and the last member in arrival order, side by side."""
+    ordered = pdf.sort_values(ARRIVAL, kind="mergesort")
+    groups = ordered.groupby(["id", "day_num"], sort=False)
+    first, last = groups.head(1).set_index(["id", "day_num"]), groups.tail(1).set_index(["id", "day_num"])
+    out = pd.DataFrame(index=first.index)
+    for target, src in zip(_KEY_FIRST, ARRIVAL):
+        out[target] = first[src]
+    out["f_kind"], out["f_value"] = first["current_price_kind"], first["current_price_value"]
+    last = last.reindex(first.index)
+    for target, src in zip(_KEY_LAST, ARRIVAL):
+        out[target] = last[src]
+    out["l_kind"], out["l_value"] = last["current_price_kind"], last["current_price_value"]
+    return out.reset_index()
+
+
+def _partition_day_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keeps, per partition, only each (asset, day)'s first and last member."""
+    parts = list(batches)
+    if not parts:
+        return
+    pdf = pd.concat(parts, ignore_index=True)
+    ends = _day_ends(pdf)
+    cols = ["id", "day_num", "current_price_kind", "current_price_value", *ARRIVAL]
+    for keys, kind, value in ((_KEY_FIRST, "f_kind", "f_value"), (_KEY_LAST, "l_kind", "l_value")):
+        part = ends[["id", "day_num", kind, value, *keys]].copy()
+        part.columns = cols
+        yield part
+
+
+def _earlier(a: pd.DataFrame, a_cols: list[str], b: pd.DataFrame, b_cols: list[str]) -> pd.Series:
+    """Row-wise: is key ``a`` before key ``b`` (lexicographic over the columns)?"""
+    result = pd.Series(False, index=a.index)
+    decided = pd.Series(False, index=a.index)
+    for ca, cb in zip(a_cols, b_cols):
+        lt, gt = a[ca] < b[cb], a[ca] > b[cb]
+        result = result | (~decided & lt)
+        decided = decided | lt | gt
+    return result
 
 
 def _intraday_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first = last = None
-    version = 0
+    batch = _day_ends(pd.concat(list(batches), ignore_index=True)).set_index("day_num")
+    batch["version"] = 1
     if state.exists:
-        s = state.get
-        first = (tuple(s[0:4]), (s[4], s[5]))
-        last = (tuple(s[6:10]), (s[10], s[11]))
-        version = s[12]
-    for pdf in batches:
-        ordered = pdf.sort_values(ARRIVAL, kind="mergesort")
-        for row, pick in ((ordered.iloc[0], "first"), (ordered.iloc[-1], "last")):
-            k = tuple(int(row[c]) for c in ARRIVAL)
-            price = (int(row["current_price_kind"]), float(row["current_price_value"]))
-            if pick == "first" and (first is None or k < first[0]):
-                first = (k, price)
-            if pick == "last" and (last is None or k > last[0]):
-                last = (k, price)
-    version += 1
-    state.update((*first[0], *first[1], *last[0], *last[1], version))
+        kept = _from_bytes(state.get[0]).set_index("day_num")
+        both = batch.join(kept, how="left", rsuffix="_k")
+        seen = both["version_k"].notna()
+        keep_first = seen & _earlier(both, [c + "_k" for c in _KEY_FIRST], both, _KEY_FIRST)
+        keep_last = seen & _earlier(both, _KEY_LAST, both, [c + "_k" for c in _KEY_LAST])
+        for cols, mask in ((_KEY_FIRST + ["f_kind", "f_value"], keep_first),
+                           (_KEY_LAST + ["l_kind", "l_value"], keep_last)):
+            for c in cols:
+                batch[c] = both[c].where(~mask, both[c + "_k"]).astype(batch[c].dtype)
+        batch["version"] = both["version_k"].fillna(0).astype("int64") + 1
+        merged = pd.concat([kept.drop(index=batch.index, errors="ignore"), batch])
+    else:
+        merged = batch
+    state.update((_to_bytes(merged.reset_index()),))
+    out = batch.reset_index()
     yield pd.DataFrame(
         {
-            "id": [key[0]],
-            "day": [key[1]],
-            "open_kind": [first[1][0]],
-            "open_value": [first[1][1]],
-            "last_kind": [last[1][0]],
-            "last_value": [last[1][1]],
-            "open_arrival_us": [first[0][0]],
-            "last_arrival_us": [last[0][0]],
-            "version": [version],
+            "id": key[0],
+            "day_num": out["day_num"].astype("int32"),
+            "open_kind": out["f_kind"].astype("int32"),
+            "open_value": out["f_value"],
+            "last_kind": out["l_kind"].astype("int32"),
+            "last_value": out["l_value"],
+            "open_arrival_us": out["f_at"],
+            "last_arrival_us": out["l_at"],
+            "version": out["version"].astype("int64"),
         }
     )
 
@@ -108,16 +152,23 @@ def _intraday_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
 def intraday_changes(messages: DataFrame) -> DataFrame:
     """Per asset and UTC day, the open and last price in arrival order, as versioned changes.
 
-    No late-data cut-off: a late tick updates its own day whenever it arrives.
+    One state per asset holds its days; each micro-batch is first reduced per
+    partition to every (asset, day)'s first and last member, so a hot asset's
+    batch reaches its group as a handful of rows. No late-data cut-off: a late
+    tick updates its own day whenever it arrives.
     """
     ship_package(messages.sparkSession)
     members = decoded_members(messages).filter(F.col("id").isNotNull() & F.col("event_at").isNotNull())
-    keyed = members.select("id", event_date("event_at").alias("day"), *price_code(), *ARRIVAL)
-    changes = keyed.groupBy("id", "day").applyInPandasWithState(
+    keyed = members.select(
+        "id", F.datediff(event_date("event_at"), F.lit("1970-01-01").cast("date")).alias("day_num"),
+        *price_code(), *ARRIVAL,
+    )
+    reduced = keyed.mapInPandas(_partition_day_ends, INTRADAY_INPUT)
+    changes = reduced.groupBy("id").applyInPandasWithState(
         _intraday_update, INTRADAY_CHANGES, INTRADAY_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return changes.select(
-        "id", "day",
+        "id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_num")).alias("day"),
         price_decode("open_kind", "open_value").alias("open_price"),
         price_decode("last_kind", "last_value").alias("last_price"),
         "open_arrival_us", "last_arrival_us", "version",
