@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tickflow.plans import batch, forecast, messages
-from tickflow.plans import reference_sql as ref
+from tickflow.plans import expected_sql as ref
 
 CASES = [
     (batch.silver_to_gold, ref.GOLD_ROWS_SQL),

@@ -170,7 +170,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int = NUM_TRE
 
 
 def predict_forest(trees: list[dict[str, list]], x: np.ndarray) -> np.ndarray:
-    """Mean of the trees' leaf values for each row of ``x`` (a reference for the JVM scorer)."""
+    """Mean of the trees' leaf values for each row of ``x``, walked in plain Python (checks the JVM scorer)."""
     out = np.zeros(x.shape[0])
     for t in trees:
         for r in range(x.shape[0]):
