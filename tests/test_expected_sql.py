@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tickflow.plans import batch, forecast, messages
+from tickflow.plans import batch, forecast, messages, streams
 from tickflow.plans import expected_sql as ref
 
 CASES = [
@@ -28,6 +28,13 @@ CASES = [
     (messages.accept_responses, ref.ACCEPT_RESPONSES_SQL),
     (messages.peek_messages, ref.PEEK_MESSAGES_SQL),
     (forecast.refresh_all_layers, ref.REFRESH_ROW_COUNTS_SQL),
+    (messages.replay_message_log, ref.REPLAY_MESSAGE_LOG_SQL),
+    (messages.payload_decode_report, ref.PAYLOAD_DECODE_REPORT_SQL),
+    (messages.responses_to_raw, ref.RESPONSES_TO_RAW_SQL),
+    (messages.intraday_board, ref.INTRADAY_BOARD_SQL),
+    (streams.live_intraday, ref.LIVE_INTRADAY_SQL),
+    (streams.live_history, ref.LIVE_HISTORY_SQL),
+    (streams.live_board_cards, ref.LIVE_BOARD_CARDS_SQL),
 ]
 
 

@@ -242,3 +242,133 @@ UNION ALL SELECT 'silver', count(*) FROM silver
 UNION ALL SELECT 'gold', count(*) FROM gold
 UNION ALL SELECT 'forecast', least(count(*), 1) FROM features WHERE name = 'Aurelcoin'
 """
+
+# Members of every message body, decoded as the landing stream does: an array of
+# objects or nulls, or a lone object; fields as text, the price only when a JSON number.
+PRICE_EXPR = """CASE WHEN json_type(m, '$.current_price') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')
+  THEN CAST(json_extract(m, '$.current_price') AS DOUBLE) END"""
+
+DECODED_CTE = rf"""
+docs AS (
+  SELECT *,
+    CASE WHEN body IS NOT NULL AND json_valid(body) THEN
+      CASE json_type(CAST(body AS JSON))
+        WHEN 'ARRAY' THEN json_extract(CAST(body AS JSON), '$[*]')
+        WHEN 'OBJECT' THEN [CAST(body AS JSON)] END END AS members
+  FROM bodies
+),
+readable AS (
+  SELECT * FROM docs
+  WHERE members IS NOT NULL
+    AND coalesce(list_bool_and(list_transform(members, lambda x: json_type(x) IN ('OBJECT', 'NULL'))), true)
+),
+flat AS (
+  SELECT * EXCLUDE (members, body), unnest(members) AS m, CAST(generate_subscripts(members, 1) - 1 AS INTEGER) AS pos
+  FROM readable
+),
+decoded AS (
+  SELECT * EXCLUDE (m),
+         json_extract_string(m, '$.id') AS id, json_extract_string(m, '$.symbol') AS symbol,
+         json_extract_string(m, '$.name') AS name, {PRICE_EXPR} AS current_price,
+         json_extract_string(m, '$.last_updated') AS last_updated
+  FROM flat
+)"""
+
+MESSAGE_BODIES_CTE = """
+bodies AS (
+  SELECT topic, "partition", "offset", "timestamp" AS kafka_timestamp, decode(value) AS body FROM quote_messages
+)"""
+
+REPLAY_MESSAGE_LOG_SQL = f"""WITH {MESSAGE_BODIES_CTE}, {DECODED_CTE}
+SELECT topic, "partition", "offset", pos, kafka_timestamp, id, symbol, name, current_price, last_updated
+FROM decoded
+"""
+
+PAYLOAD_DECODE_REPORT_SQL = f"""WITH {MESSAGE_BODIES_CTE}, {DECODED_CTE}
+SELECT b."partition", b."offset",
+       CASE WHEN r.members IS NULL THEN 'unreadable'
+            WHEN regexp_matches(b.body, '^\\s*\\{{') THEN 'object'
+            WHEN len(r.members) = 0 THEN 'empty' ELSE 'array' END AS outcome,
+       CAST(len(r.members) AS INTEGER) AS members,
+       CAST(list_count(list_filter(r.members, lambda x: json_extract_string(x, '$.id') IS NOT NULL)) AS INTEGER)
+         AS keyed_members
+FROM bodies b LEFT JOIN readable r ON b."partition" = r."partition" AND b."offset" = r."offset"
+"""
+
+RESPONSES_TO_RAW_SQL = f"""WITH bodies AS (
+  SELECT fetched_at, body FROM api_responses WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+), {DECODED_CTE}
+SELECT fetched_at, pos, id, symbol, name, current_price, last_updated FROM decoded
+"""
+
+# Members with their parsed event time (the silver rule) in the live views.
+TIMED_MEMBERS_CTE = f"""
+timed AS (
+  SELECT *, {PARSED_TIME_EXPR} AS event_at FROM decoded
+)"""
+
+LIVE_INTRADAY_SQL = f"""WITH {MESSAGE_BODIES_CTE}, {DECODED_CTE}, {TIMED_MEMBERS_CTE},
+days AS (
+  SELECT id, CAST(event_at AS DATE) AS day,
+         arg_min_null(current_price, (kafka_timestamp, "partition", "offset", pos)) AS open_price,
+         arg_max_null(current_price, (kafka_timestamp, "partition", "offset", pos)) AS last_price
+  FROM timed WHERE id IS NOT NULL AND event_at IS NOT NULL GROUP BY ALL
+)
+SELECT id, day, open_price, last_price, last_price - open_price AS delta_abs,
+       (last_price - open_price) / nullif(open_price, 0) * 100 AS delta_pct
+FROM days
+"""
+
+LIVE_HISTORY_SQL = f"""WITH {MESSAGE_BODIES_CTE}, {DECODED_CTE}, {TIMED_MEMBERS_CTE}
+SELECT "partition", "offset", pos, kafka_timestamp AS "timestamp", id, symbol, name, current_price,
+       event_at AS last_updated
+FROM timed ORDER BY kafka_timestamp DESC, "partition" DESC, "offset" DESC, pos DESC LIMIT 1000
+"""
+
+# Card text: comma thousands and two decimals; the percentage without separators.
+CARD_COLUMNS = """upper(asset_id) AS label, 'R$ ' || format('{:,.2f}', last_price) AS value_text,
+       CASE WHEN delta_pct IS NOT NULL THEN format('{:,.2f}', delta_abs) || ' (' || format('{:.2f}', delta_pct) || '%)' END
+         AS delta_text"""
+
+INTRADAY_BOARD_SQL = f"""WITH {MESSAGE_BODIES_CTE}, {DECODED_CTE}, {TIMED_MEMBERS_CTE},
+history AS (
+  SELECT * FROM timed ORDER BY kafka_timestamp DESC, "partition" DESC, "offset" DESC, pos DESC LIMIT 1000
+),
+watched AS (SELECT asset_id, board_slot FROM watchlist WHERE board_slot IS NOT NULL),
+last_day AS (
+  SELECT id, CAST(arg_max(event_at, (kafka_timestamp, "partition", "offset", pos)) AS DATE) AS day
+  FROM history WHERE id IS NOT NULL AND event_at IS NOT NULL GROUP BY id
+),
+cards AS (
+  SELECT w.asset_id, w.board_slot, d.day,
+         arg_min_null(h.current_price, (h.kafka_timestamp, h."partition", h."offset", h.pos)) AS open_price,
+         arg_max_null(h.current_price, (h.kafka_timestamp, h."partition", h."offset", h.pos)) AS last_price
+  FROM watched w JOIN last_day d ON d.id = w.asset_id
+  JOIN history h ON h.id = d.id AND h.event_at IS NOT NULL AND CAST(h.event_at AS DATE) = d.day
+  GROUP BY ALL
+),
+changes AS (
+  SELECT *, last_price - open_price AS delta_abs, (last_price - open_price) / nullif(open_price, 0) * 100 AS delta_pct
+  FROM cards
+)
+SELECT asset_id, board_slot, day, open_price, last_price, delta_abs, delta_pct, {CARD_COLUMNS} FROM changes
+"""
+
+LIVE_BOARD_CARDS_SQL = f"""WITH {MESSAGE_BODIES_CTE}, {DECODED_CTE}, {TIMED_MEMBERS_CTE},
+days AS (
+  SELECT id, CAST(event_at AS DATE) AS day,
+         arg_min_null(current_price, (kafka_timestamp, "partition", "offset", pos)) AS open_price,
+         arg_max_null(current_price, (kafka_timestamp, "partition", "offset", pos)) AS last_price
+  FROM timed WHERE id IS NOT NULL AND event_at IS NOT NULL GROUP BY ALL
+),
+latest AS (
+  SELECT w.asset_id, w.board_slot, d.* EXCLUDE (id)
+  FROM watchlist w JOIN days d ON d.id = w.asset_id
+  WHERE w.board_slot IS NOT NULL AND d.day = (SELECT max(day) FROM days x WHERE x.id = w.asset_id)
+),
+changes AS (
+  SELECT *, last_price - open_price AS delta_abs, (last_price - open_price) / nullif(open_price, 0) * 100 AS delta_pct
+  FROM latest
+)
+SELECT asset_id, board_slot, day, open_price, last_price, delta_abs, delta_pct, {CARD_COLUMNS} FROM changes
+"""

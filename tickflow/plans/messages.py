@@ -52,7 +52,10 @@ def responses_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole retained log decoded in one batch, in arrival order."""
     rows = decoded_log(_inputs(spark, tables_dir).quote_messages)
-    return rows.orderBy("kafka_timestamp", "partition", "offset", "pos")
+    return rows.select(
+        "topic", "partition", "offset", "pos", "kafka_timestamp", "id", "symbol", "name", "current_price",
+        "last_updated",
+    ).orderBy("kafka_timestamp", "partition", "offset", "pos")
 
 
 def peek_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
