@@ -120,3 +120,22 @@ def test_no_python_in_layer_plans(spark, small):
     hourly = batch.hourly_lag_features(spark, small)
     text = hourly._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def _physical(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_rows_are_a_top_k_not_a_full_sort(spark, small):
+    plan = _physical(batch.recent_bronze_history(spark, small))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_three_lags_share_one_window(spark, small):
+    plan = _physical(batch.hourly_lag_features(spark, small))
+    assert plan.count("Window [") == 1
+
+
+def test_commit_log_is_probed_by_a_semi_join(spark, small):
+    plan = _physical(batch.bronze_plan(batch._inputs(spark, small)))
+    assert "LeftSemi" in plan and "Inner" not in plan
