@@ -193,3 +193,12 @@ def test_live_history_across_batches(spark, small, tmp_path):
     cols = live.HISTORY_COLUMNS
     assert versions.select("version").distinct().count() == 2
     assert_same_rows(newest.select(*cols).collect(), expected.select(*cols).collect())
+
+
+def test_progress_log_counts_messages(spark, small):
+    log = streams.ingest_progress(spark, small).collect()
+    events = [r.event for r in log]
+    assert events[0] == "start" and events[-1] == "stop"
+    batches = [r for r in log if r.event == "batch"]
+    assert batches and all(r.input_rows > 0 and r.duration_ms >= 0 for r in batches)
+    assert sum(r.input_rows for r in batches) == spark.read.parquet(f"{small}/quote_messages.parquet").count()

@@ -58,7 +58,17 @@ def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     lake = Lake(run_dir(spark, "progress"))
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    query = landing.backfill(spark, message_stream(spark, tables_dir), lake)
+    # Keep every batch's progress, not only the most recent hundred, for the log.
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(landing.PROGRESS_HISTORY))
+    try:
+        query = landing.backfill(spark, message_stream(spark, tables_dir), lake)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     return spark.createDataFrame(landing.progress_log(query, started), landing.PROGRESS_SCHEMA)
 
 

@@ -22,6 +22,8 @@ from tickflow.schemas import LANDED, TICK_FIELDS
 from tickflow.sources.lake import Lake, layer_exists
 
 LANDING_TRIGGER = "30 seconds"
+# Progress updates a bounded run keeps for its log.
+PROGRESS_HISTORY = 100_000
 # Clocks are written with microseconds and an explicit zone.
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
