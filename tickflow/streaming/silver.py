@@ -41,28 +41,37 @@ SILVER_STATE = (
 )
 
 
+SILVER_CHANGE_COLUMNS = [f.split()[0] for f in SILVER_CHANGES.split(", ")]
+_TIE_BREAK = SURVIVOR + ["name", "symbol", "current_price_value"]
+
+
+def _first_row(pdf: pd.DataFrame) -> tuple:
+    """The group's survivor among this batch's rows, as a plain tuple of the columns used below."""
+    if len(pdf) > 1:
+        pdf = pdf.sort_values(_TIE_BREAK, kind="mergesort", na_position="first")
+    r = pdf.iloc[0]
+    return (tuple(int(r[c]) for c in SURVIVOR), r["name"], r["symbol"], int(r["current_price_kind"]),
+            float(r["current_price_value"]))
+
+
 def _silver_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     kept = state.get if state.exists else None
     best = None
     for pdf in batches:
-        order = SURVIVOR + ["name", "symbol", "current_price_value"]
-        row = pdf.sort_values(order, kind="mergesort", na_position="first").iloc[0]
-        k = tuple(int(row[c]) for c in SURVIVOR)
-        if best is None or k < best[0]:
-            best = (k, row)
+        candidate = _first_row(pdf)
+        if best is None or candidate[0] < best[0]:
+            best = candidate
     old_key = tuple(kept[0:7]) if kept is not None else None
     if old_key is not None and not best[0] < old_key:
         return
     version = (kept[11] if kept is not None else 0) + 1
-    row = best[1]
+    rank, name, symbol, kind, value = best
     out = []
     if kept is not None:
         out.append((key[0], key[1], kept[7], kept[8], kept[9], kept[10], *old_key[0:4], -1, version))
-    out.append((key[0], key[1], row["name"], row["symbol"], int(row["current_price_kind"]),
-                float(row["current_price_value"]), *best[0][0:4], 1, version))
-    state.update((*best[0], row["name"], row["symbol"], int(row["current_price_kind"]),
-                  float(row["current_price_value"]), version))
-    yield pd.DataFrame(out, columns=[f.split()[0] for f in SILVER_CHANGES.split(", ")])
+    out.append((key[0], key[1], name, symbol, kind, value, *rank[0:4], 1, version))
+    state.update((*rank, name, symbol, kind, value, version))
+    yield pd.DataFrame(out, columns=SILVER_CHANGE_COLUMNS)
 
 
 def silver_changes(raw: DataFrame, commits: DataFrame) -> DataFrame:
