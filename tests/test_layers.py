@@ -56,7 +56,7 @@ def test_silver_survivor_ignores_input_order(spark):
 
 
 def test_dedup_is_idempotent(spark, small):
-    silver = batch.silver_plan(batch._inputs(spark, small))
+    silver = batch.silver_plan(batch.open_tables(spark, small))
     again = layers.dedup_ticks(silver.withColumn("kafka_timestamp", F.lit(None).cast("string"))
                                .withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0))
                                .withColumn("pos", F.lit(0)).drop("last_updated_date", "last_updated_time",
@@ -65,7 +65,7 @@ def test_dedup_is_idempotent(spark, small):
 
 
 def test_bronze_and_quarantine_account_for_every_landed_row(spark, odd):
-    t = batch._inputs(spark, odd)
+    t = batch.open_tables(spark, odd)
     bronze = batch.bronze_plan(t).count()
     rejected = layers.rejected_raw_rows(t.landed_ticks, t.sink_commits).count()
     assert bronze + rejected == t.landed_ticks.count()
@@ -75,7 +75,7 @@ def test_bronze_rerun_replaces(spark, small):
     first = batch.raw_to_bronze(spark, small)
     assert first.columns == RAW_COLUMNS + ["origin_file", "processed_to_bronze"]
     n = first.count()
-    t = batch._inputs(spark, small)
+    t = batch.open_tables(spark, small)
     from tickflow.sources.lake import Lake
 
     lake = Lake(run_dir(spark, "rerun"))
@@ -109,7 +109,7 @@ def test_gold_is_written_newest_hour_first(spark, small):
 
 
 def test_scans_prune_columns_and_push_filters(spark, small):
-    t = batch._inputs(spark, small)
+    t = batch.open_tables(spark, small)
     plan = t.landed_ticks.filter(F.col("id") == "aurelcoin").select("id", "current_price")
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,aurelcoin)]" in text
@@ -137,5 +137,5 @@ def test_three_lags_share_one_window(spark, small):
 
 
 def test_commit_log_is_probed_by_a_semi_join(spark, small):
-    plan = _physical(batch.bronze_plan(batch._inputs(spark, small)))
+    plan = _physical(batch.bronze_plan(batch.open_tables(spark, small)))
     assert "LeftSemi" in plan and "Inner" not in plan

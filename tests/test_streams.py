@@ -100,7 +100,7 @@ def test_board_cards_from_stream_match_batch_cards(spark, small):
 @pytest.mark.parametrize("snapshot", ["small", "odd"])
 def test_stream_silver_equals_batch(spark, request, snapshot):
     tables = request.getfixturevalue(snapshot)
-    expected = batch.silver_plan(batch._inputs(spark, tables)).drop("processed_to_silver")
+    expected = batch.silver_plan(batch.open_tables(spark, tables)).drop("processed_to_silver")
     got = streams.stream_silver_dedup(spark, tables).drop("processed_to_silver")
     assert_same_rows(got.collect(), expected.collect())
 
@@ -138,7 +138,7 @@ def test_live_hourly_average_equals_batch(spark, small):
 
 def test_incremental_merge_equals_rebuild(spark, odd):
     got = merge.silver_incremental_merge(spark, odd).drop("processed_to_silver")
-    expected = batch.silver_plan(batch._inputs(spark, odd)).drop("processed_to_silver")
+    expected = batch.silver_plan(batch.open_tables(spark, odd)).drop("processed_to_silver")
     assert_same_rows(got.collect(), expected.collect())
 
 

@@ -17,7 +17,8 @@ from tickflow.sources.lake import Lake, overwrite_layer, read_layer
 from tickflow.sources.tables import InputTables
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> InputTables:
+def open_tables(spark: SparkSession, tables_dir: str) -> InputTables:
+    """The input tables of a snapshot folder, with the session pinned to UTC."""
     use_utc(spark)
     return InputTables(spark, tables_dir)
 
@@ -74,7 +75,7 @@ def build_gold(spark: SparkSession, lake: Lake) -> int:
 
 def raw_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds bronze in a fresh lake and returns the stored layer."""
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     lake = Lake(run_dir(spark, "bronze"))
     build_bronze(spark, t, lake)
     return read_layer(spark, lake.bronze, lake.fmt)
@@ -82,7 +83,7 @@ def raw_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds bronze then silver (reading stored bronze) and returns stored silver."""
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     lake = Lake(run_dir(spark, "silver"))
     build_bronze(spark, t, lake)
     build_silver(spark, lake)
@@ -91,7 +92,7 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds bronze, silver and gold in order and returns stored gold."""
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     lake = Lake(run_dir(spark, "gold"))
     build_bronze(spark, t, lake)
     build_silver(spark, lake)
@@ -101,7 +102,7 @@ def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the quarantine of dropped raw rows beside bronze and returns it."""
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     lake = Lake(run_dir(spark, "quarantine"))
     overwrite_layer(layers.rejected_raw_rows(t.landed_ticks, t.sink_commits), lake.quarantine, lake.fmt)
     return read_layer(spark, lake.quarantine, lake.fmt)
@@ -109,7 +110,7 @@ def rejected_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_ingested_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most recently ingested rows of stored bronze, through SQL on a view."""
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     lake = Lake(run_dir(spark, "bronze-check"))
     build_bronze(spark, t, lake)
     return layers.latest_ingested(read_layer(spark, lake.bronze, lake.fmt), n=5)
@@ -117,28 +118,28 @@ def latest_ingested_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_bronze_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1000 bronze rows latest in arrival order, all assets together."""
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     cols = [c for c in layers.RAW_COLUMNS]
     return layers.latest_in_arrival(bronze_plan(t), 1000).select(*cols)
 
 
 def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return layers.landing_inventory(t.landed_ticks, t.sink_commits)
 
 
 def unparsed_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return layers.unparsed_event_times(bronze_plan(t))
 
 
 def dedup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return layers.dedup_conflicts(bronze_plan(t))
 
 
 def shared_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return layers.shared_names(silver_plan(t))
 
 
@@ -146,44 +147,43 @@ def shared_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_plan(_inputs(spark, tables_dir))
+    return hourly_plan(open_tables(spark, tables_dir))
 
 
 def hourly_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features_plan(_inputs(spark, tables_dir))
+    return features_plan(open_tables(spark, tables_dir))
 
 
 def hourly_lag_features_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features_by_id_plan(_inputs(spark, tables_dir))
+    return features_by_id_plan(open_tables(spark, tables_dir))
 
 
 def next_step_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = feat.latest_features(features_plan(_inputs(spark, tables_dir)))
+    latest = feat.latest_features(features_plan(open_tables(spark, tables_dir)))
     return feat.next_step_inputs(latest)
 
 
 def hourly_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.hourly_gap_report(hourly_plan(_inputs(spark, tables_dir)))
+    return feat.hourly_gap_report(hourly_plan(open_tables(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- intraday analyses
 
 
 def daily_open_last(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intraday.daily_open_last(silver_plan(_inputs(spark, tables_dir)))
+    return intraday.daily_open_last(silver_plan(open_tables(spark, tables_dir)))
 
 
 def latest_day_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intraday.latest_day_ticks(silver_plan(_inputs(spark, tables_dir)))
+    return intraday.latest_day_ticks(silver_plan(open_tables(spark, tables_dir)))
 
 
 def tick_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intraday.price_series(silver_plan(_inputs(spark, tables_dir)))
+    return intraday.price_series(silver_plan(open_tables(spark, tables_dir)))
 
 
 def watchlist_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return intraday.watchlist_ticks(silver_plan(t), t.watchlist)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]

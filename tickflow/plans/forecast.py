@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import features as feat
 from tickflow.operators import forecast as fc
 from tickflow.operators import forest, layers
-from tickflow.plans.batch import _inputs, bronze_plan, build_bronze, build_gold, build_silver
+from tickflow.plans.batch import open_tables, bronze_plan, build_bronze, build_gold, build_silver, features_plan, gold_plan
 from tickflow.session import frozen, run_dir
 from tickflow.sources.lake import Lake, append_layer, overwrite_layer, read_layer
 from tickflow.sources.tables import InputTables
@@ -18,11 +18,6 @@ HOT_ASSET_NAME = "Aurelcoin"
 FORECAST_SEED = forest.DEFAULT_SEED
 
 
-def _frozen(df: DataFrame, job: str = "frozen") -> DataFrame:
-    """A table computed once, stored in the shared folder and reused."""
-    return frozen(df, job)
-
-
 def name_features(gold: DataFrame, name: str) -> DataFrame:
     """Complete hourly lag rows of one display name."""
     return feat.lag_features(feat.hourly_average(gold.filter(F.col("name") == F.lit(name))))
@@ -45,19 +40,15 @@ def forecast_by_name(features: DataFrame, name: str, shift: str = feat.EXACT,
 
 def forecast_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot asset's next-hour forecast from its exact next-step input."""
-    from tickflow.plans.batch import gold_plan
-
-    t = _inputs(spark, tables_dir)
-    features = _frozen(name_features(gold_plan(t), HOT_ASSET_NAME))
+    t = open_tables(spark, tables_dir)
+    features = frozen(name_features(gold_plan(t), HOT_ASSET_NAME), "hot-asset-features")
     return forecast_by_name(features, HOT_ASSET_NAME, feat.EXACT)
 
 
 def forecast_next_hour_repeat_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same forecast scored on the input that repeats the first lag."""
-    from tickflow.plans.batch import gold_plan
-
-    t = _inputs(spark, tables_dir)
-    features = _frozen(name_features(gold_plan(t), HOT_ASSET_NAME))
+    t = open_tables(spark, tables_dir)
+    features = frozen(name_features(gold_plan(t), HOT_ASSET_NAME), "hot-asset-features")
     return forecast_by_name(features, HOT_ASSET_NAME, feat.REPEAT)
 
 
@@ -88,15 +79,15 @@ def _watched_bronze(t: InputTables) -> DataFrame:
 
 
 def forecast_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
-    features = _frozen(id_features(_watched_bronze(t)))
-    return forecast_assets(features, _frozen(fit_asset_forests(features)))
+    t = open_tables(spark, tables_dir)
+    features = frozen(id_features(_watched_bronze(t)), "watchlist-features")
+    return forecast_assets(features, frozen(fit_asset_forests(features), "asset-forests"))
 
 
 def forecast_every_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
-    features = _frozen(id_features(bronze_plan(t)))
-    return forecast_assets(features, _frozen(fit_asset_forests(features)))
+    t = open_tables(spark, tables_dir)
+    features = frozen(id_features(bronze_plan(t)), "asset-features")
+    return forecast_assets(features, frozen(fit_asset_forests(features), "asset-forests"))
 
 
 def fit_price_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,9 +96,9 @@ def fit_price_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the stored model table: one row per asset and tree, with the tree's
     nodes in parallel arrays, the training row count and the label range.
     """
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     lake = Lake(run_dir(spark, "models"))
-    features = _frozen(id_features(bronze_plan(t)))
+    features = frozen(id_features(bronze_plan(t)), "asset-features")
     overwrite_layer(fit_asset_forests(features), lake.models, lake.fmt)
     return read_layer(spark, lake.models, lake.fmt)
 
@@ -122,9 +113,7 @@ def score_stored_forests(spark: SparkSession, features: DataFrame, models_path:
 
 def forecast_report_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report over each name's exact next-step input and a stand-in prediction (the mean of its inputs)."""
-    from tickflow.plans.batch import features_plan
-
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     step = feat.next_step_inputs(feat.latest_features(features_plan(t)), shifts=(feat.EXACT,))
     stand_in = (F.col("next_lag_1") + F.col("next_lag_2") + F.col("next_lag_3")) / F.lit(3.0)
     return fc.forecast_report(step.withColumn("prediction", stand_in), key="name")
@@ -150,9 +139,8 @@ def refresh_lake(spark: SparkSession, t: InputTables, lake: Lake) -> DataFrame:
     silver_rows = build_silver(spark, lake)
     gold_rows = build_gold(spark, lake)
     gold = read_layer(spark, lake.gold, lake.fmt)
-    features = _frozen(name_features(gold, HOT_ASSET_NAME))
-    forecast = forecast_by_name(features, HOT_ASSET_NAME, feat.EXACT)
-    forecast = _frozen(forecast)
+    features = frozen(name_features(gold, HOT_ASSET_NAME), "hot-asset-features")
+    forecast = frozen(forecast_by_name(features, HOT_ASSET_NAME, feat.EXACT), "forecast-run")
     append_forecast_history(forecast, lake.forecast)
     counts = [("raw", raw_rows), ("bronze", bronze_rows), ("silver", silver_rows), ("gold", gold_rows),
               ("forecast", forecast.count())]
@@ -160,5 +148,5 @@ def refresh_lake(spark: SparkSession, t: InputTables, lake: Lake) -> DataFrame:
 
 
 def refresh_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return refresh_lake(spark, t, Lake(run_dir(spark, "lake")))

@@ -8,27 +8,22 @@ from pyspark.sql import functions as F
 from tickflow.functions.time import parse_event_time
 from tickflow.operators import intraday
 from tickflow.operators import messages as msg
-from tickflow.session import frozen, run_dir, use_utc
+from tickflow.plans.batch import open_tables
+from tickflow.session import frozen, run_dir
 from tickflow.sources.messages import publish_messages
-from tickflow.sources.tables import InputTables
 
 QUOTES_TOPIC = "quotes"
 # Rows the live view keeps, across all assets.
 LIVE_HISTORY_ROWS = 1000
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> InputTables:
-    use_utc(spark)
-    return InputTables(spark, tables_dir)
-
-
 def decoded_log(messages: DataFrame) -> DataFrame:
     """Flat tick rows of a message log, with the envelope of each message."""
     return msg.flatten_ticks(messages.withColumnRenamed("timestamp", "kafka_timestamp"))
 
 
 def accept_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.accept_responses(_inputs(spark, tables_dir).api_responses)
+    return msg.accept_responses(open_tables(spark, tables_dir).api_responses)
 
 
 def publish_responses(spark: SparkSession, responses: DataFrame, folder: str, topic: str = QUOTES_TOPIC) -> DataFrame:
@@ -38,20 +33,20 @@ def publish_responses(spark: SparkSession, responses: DataFrame, folder: str, to
 
 
 def publish_accepted_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return publish_responses(spark, t.api_responses, run_dir(spark, "published"))
 
 
 def responses_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses carried end to end: gate, publish, decode and flatten."""
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     delivered = publish_responses(spark, t.api_responses, run_dir(spark, "published"))
     return msg.flatten_ticks(delivered, envelope=("fetched_at",))
 
 
 def replay_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole retained log decoded in one batch, in arrival order."""
-    rows = decoded_log(_inputs(spark, tables_dir).quote_messages)
+    rows = decoded_log(open_tables(spark, tables_dir).quote_messages)
     return rows.select(
         "topic", "partition", "offset", "pos", "kafka_timestamp", "id", "symbol", "name", "current_price",
         "last_updated",
@@ -59,15 +54,15 @@ def replay_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peek_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.peek_messages(_inputs(spark, tables_dir).quote_messages)
+    return msg.peek_messages(open_tables(spark, tables_dir).quote_messages)
 
 
 def payload_decode_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.decode_report(_inputs(spark, tables_dir).quote_messages)
+    return msg.decode_report(open_tables(spark, tables_dir).quote_messages)
 
 
 def pack_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.pack_snapshots(_inputs(spark, tables_dir).landed_ticks)
+    return msg.pack_snapshots(open_tables(spark, tables_dir).landed_ticks)
 
 
 def live_history_rows(messages: DataFrame, n: int = LIVE_HISTORY_ROWS) -> DataFrame:
@@ -81,7 +76,7 @@ def live_history_rows(messages: DataFrame, n: int = LIVE_HISTORY_ROWS) -> DataFr
 
 def intraday_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board cards from the last 1000 replayed members, in arrival order."""
-    t = _inputs(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     # The history is small; stored once, both of the board's aggregates read it
     # instead of decoding the whole log twice.
     history = frozen(live_history_rows(t.quote_messages), "live-history")
