@@ -31,11 +31,17 @@ def hourly_average(ticks: DataFrame, key: str = "name", hour: str = "date_hour_r
 
 
 def hourly_average_by_id(silver: DataFrame) -> DataFrame:
-    """Hourly means keyed by asset id, so assets that share a name stay apart."""
-    ticks = silver.filter(F.col("id").isNotNull() & F.col("last_updated").isNotNull()).select(
-        "id", hour_label("last_updated").alias("hour"), "current_price"
-    )
-    return hourly_average(ticks, key="id", hour="hour")
+    """Hourly means keyed by asset id, so assets that share a name stay apart.
+
+    Given rows of :func:`~tickflow.operators.layers.bucketed_silver` by hour,
+    the mean is grouped on that bucket, so it reuses the rows' (id, hour)
+    partitioning instead of shuffling them again.
+    """
+    timed = silver.filter(F.col("id").isNotNull() & F.col("last_updated").isNotNull())
+    if "_bucket" not in timed.columns:
+        timed = timed.withColumn("_bucket", F.date_trunc("hour", "last_updated"))
+    means = timed.groupBy("id", "_bucket").agg(F.avg("current_price").alias("avg_price"))
+    return means.select("id", hour_label("_bucket").alias("hour"), "avg_price")
 
 
 def _usable(c: str):

@@ -34,7 +34,7 @@ def day_open_last(ticks: DataFrame, order: Column, key: str = "id", day: Column
     """
     day = event_date("last_updated") if day is None else day
     return (
-        ticks.groupBy(key, day.alias("day"))
+        ticks.groupBy(F.col(key), day.alias("day"))
         .agg(
             F.min_by("current_price", order).alias("open_price"),
             F.max_by("current_price", order).alias("last_price"),
@@ -44,9 +44,16 @@ def day_open_last(ticks: DataFrame, order: Column, key: str = "id", day: Column
 
 
 def daily_open_last(silver: DataFrame) -> DataFrame:
-    """Each asset's open, last and change per UTC day, in event-time order."""
+    """Each asset's open, last and change per UTC day, in event-time order.
+
+    Given rows of :func:`~tickflow.operators.layers.bucketed_silver` by day,
+    the day groups reuse the rows' (id, day) partitioning.
+    """
     timed = silver.filter(F.col("last_updated").isNotNull())
-    return with_change(day_open_last(timed, F.col("last_updated"))).select(
+    if "_bucket" not in timed.columns:
+        timed = timed.withColumn("_bucket", F.date_trunc("day", "last_updated"))
+    days = day_open_last(timed, F.col("last_updated"), day=F.col("_bucket"))
+    return with_change(days.withColumn("day", F.to_date("day"))).select(
         "id", "day", "open_price", "last_price", "ticks", "delta_abs", "delta_pct"
     )
 
@@ -55,11 +62,15 @@ def latest_day_ticks(silver: DataFrame) -> DataFrame:
     """All ticks of each asset's most recent day of data.
 
     The latest day per asset is a small aggregate; joining it back on (asset,
-    day) spreads a hot asset over its days instead of one partition.
+    day) spreads a hot asset over its days instead of one partition. Given
+    rows of :func:`~tickflow.operators.layers.bucketed_silver` by day, the
+    join reuses their partitioning and only the small side moves.
     """
-    timed = silver.filter(F.col("last_updated").isNotNull()).withColumn("_day", event_date("last_updated"))
-    latest = timed.groupBy("id").agg(F.max("_day").alias("_day"))
-    return timed.join(latest, ["id", "_day"], "left_semi").select(
+    timed = silver.filter(F.col("last_updated").isNotNull())
+    if "_bucket" not in timed.columns:
+        timed = timed.withColumn("_bucket", F.date_trunc("day", "last_updated"))
+    latest = timed.groupBy("id").agg(F.max("_bucket").alias("_bucket"))
+    return timed.join(latest, ["id", "_bucket"], "left_semi").select(
         "id", "name", "symbol", "current_price", "last_updated", "last_updated_date", "last_updated_time"
     )
 
@@ -70,17 +81,21 @@ def price_series(silver: DataFrame, bucket: str = "hour") -> DataFrame:
     A global row number per asset needs no partition holding a whole asset:
     rows are numbered within (asset, time bucket), and each bucket's offset is
     a running total over the per-bucket counts, a table with one row per
-    bucket that is tiny next to the ticks.
+    bucket that is tiny next to the ticks. Given rows of
+    :func:`~tickflow.operators.layers.bucketed_silver`, the counts, the
+    numbering and the join all reuse their (asset, bucket) partitioning.
     """
-    timed = silver.filter(F.col("last_updated").isNotNull()).select(
-        "id", "last_updated", "current_price", F.date_trunc(bucket, "last_updated").alias("_b")
-    )
-    counts = timed.groupBy("id", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("id", "_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("id", "_b").orderBy("last_updated")
+    timed = silver.filter(F.col("last_updated").isNotNull())
+    if "_bucket" not in timed.columns:
+        timed = timed.withColumn("_bucket", F.date_trunc(bucket, "last_updated"))
+    timed = timed.select("id", "last_updated", "current_price", "_bucket")
+    # The count branch reads only the key columns of the same input.
+    counts = timed.groupBy("id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy("id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("id", "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("id", "_bucket").orderBy("last_updated")
     numbered = timed.withColumn("_rn", F.row_number().over(within))
-    return numbered.join(offsets, ["id", "_b"]).select(
+    return numbered.join(offsets, ["id", "_bucket"]).select(
         "id", (F.col("_off") + F.col("_rn")).cast("long").alias("seq"), "last_updated", "current_price"
     )
 

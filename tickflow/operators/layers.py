@@ -137,8 +137,25 @@ def bronze_to_silver(bronze: DataFrame, now: str | Column | None = None) -> Data
     return to_silver_columns(dedup_ticks(typed), now)
 
 
-def to_silver_columns(ticks: DataFrame, now: str | Column | None = None) -> DataFrame:
+def bucketed_silver(bronze: DataFrame, bucket: str, now: str | Column | None = None) -> DataFrame:
+    """Timed silver rows, deduplicated inside (asset, time bucket) partitions.
+
+    For analyses that work per asset and bucket (a day, an hour): the rows
+    are hash-partitioned once on (id, bucket), the bucket is carried as a
+    grouping key of the deduplication (it is a function of the instant, so
+    the groups are the same), and the later per-bucket counts, windows and
+    joins reuse that partitioning instead of shuffling silver again. A hot
+    asset is spread over its buckets. The bucket column is ``_bucket``.
+    """
+    typed = type_ticks(bronze, keep=ARRIVAL_ORDER).filter(F.col("last_updated").isNotNull())
+    typed = typed.withColumn("_bucket", F.date_trunc(bucket, "last_updated")).repartition("id", "_bucket")
+    silver = dedup_ticks(typed, keys=("id", "last_updated", "_bucket"))
+    return to_silver_columns(silver, now, keep=("_bucket",))
+
+
+def to_silver_columns(ticks: DataFrame, now: str | Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     return ticks.select(
+        *keep,
         "id",
         "name",
         "symbol",

@@ -49,7 +49,8 @@ def features_plan(t: InputTables) -> DataFrame:
 
 
 def features_by_id_plan(t: InputTables) -> DataFrame:
-    return feat.lag_features(feat.hourly_average_by_id(silver_plan(t)), key="id", hour="hour")
+    hourly = feat.hourly_average_by_id(layers.bucketed_silver(bronze_plan(t), "hour"))
+    return feat.lag_features(hourly, key="id", hour="hour")
 
 
 # ---------------------------------------------------------------- layer builds
@@ -171,15 +172,18 @@ def hourly_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_open_last(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intraday.daily_open_last(silver_plan(open_tables(spark, tables_dir)))
+    bronze = bronze_plan(open_tables(spark, tables_dir))
+    return intraday.daily_open_last(layers.bucketed_silver(bronze, "day"))
 
 
 def latest_day_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intraday.latest_day_ticks(silver_plan(open_tables(spark, tables_dir)))
+    bronze = bronze_plan(open_tables(spark, tables_dir))
+    return intraday.latest_day_ticks(layers.bucketed_silver(bronze, "day"))
 
 
 def tick_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intraday.price_series(silver_plan(open_tables(spark, tables_dir)))
+    bronze = bronze_plan(open_tables(spark, tables_dir))
+    return intraday.price_series(layers.bucketed_silver(bronze, "hour"))
 
 
 def watchlist_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:

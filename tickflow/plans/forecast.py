@@ -56,7 +56,7 @@ def forecast_next_hour_repeat_shift(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def id_features(bronze: DataFrame) -> DataFrame:
-    silver = layers.bronze_to_silver(bronze)
+    silver = layers.bucketed_silver(bronze, "hour")
     return feat.lag_features(feat.hourly_average_by_id(silver), key="id", hour="hour")
 
 
