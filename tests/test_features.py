@@ -33,3 +33,13 @@ def test_gap_report(spark):
     assert (x.observed_hours, x.first_hour, x.last_hour, x.missing_hours, x.gaps) == (
         5, "2024-01-01 00", "2024-01-01 05", 1, 1)
     assert report["Y"].missing_hours == 0 and report["Y"].gaps == 0
+
+
+def test_narrowed_name_features_equal_the_full_table(spark, odd):
+    from tickflow.plans import batch
+    from tickflow.plans import forecast as jobs
+
+    t = batch.open_tables(spark, odd)
+    narrowed = jobs.name_features(jobs.name_gold(t, jobs.HOT_ASSET_NAME), jobs.HOT_ASSET_NAME).collect()
+    full = batch.features_plan(t).filter(f"name = '{jobs.HOT_ASSET_NAME}'").collect()
+    assert sorted(map(tuple, narrowed)) == sorted(map(tuple, full))

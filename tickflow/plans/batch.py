@@ -187,7 +187,10 @@ def tick_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver ticks of watched assets; bronze is narrowed to watched ids before deduplication."""
     t = open_tables(spark, tables_dir)
-    return intraday.watchlist_ticks(silver_plan(t), t.watchlist)
+    watched_ids = t.watchlist.select(F.col("asset_id").alias("id"))
+    bronze = bronze_plan(t).join(watched_ids, "id", "left_semi")
+    return intraday.watchlist_ticks(layers.bronze_to_silver(bronze), t.watchlist)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import features as feat
 from tickflow.operators import forecast as fc
 from tickflow.operators import forest, layers
-from tickflow.plans.batch import open_tables, bronze_plan, build_bronze, build_gold, build_silver, features_plan, gold_plan
+from tickflow.plans.batch import bronze_plan, build_bronze, build_gold, build_silver, features_plan, open_tables
 from tickflow.session import frozen, run_dir
 from tickflow.sources.lake import Lake, append_layer, overwrite_layer, read_layer
 from tickflow.sources.tables import InputTables
@@ -38,17 +38,30 @@ def forecast_by_name(features: DataFrame, name: str, shift: str = feat.EXACT,
     return fc.forecast_report(fc.predict_next_hour(model, step), key="name")
 
 
+def name_gold(t: InputTables, name: str) -> DataFrame:
+    """Gold rows that can carry ``name``: silver is built only for ids that ever use it.
+
+    A silver row's name comes from its key's surviving bronze row, so only ids
+    with a bronze row of that name can have one; the ids are a small set, and
+    the semi join keeps the deduplication to their rows.
+    """
+    bronze = bronze_plan(t)
+    ids = bronze.filter(F.col("name") == F.lit(name)).select("id").distinct()
+    narrowed = bronze.join(ids, "id", "left_semi")
+    return layers.silver_to_gold(layers.bronze_to_silver(narrowed), newest_first=False)
+
+
 def forecast_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot asset's next-hour forecast from its exact next-step input."""
     t = open_tables(spark, tables_dir)
-    features = frozen(name_features(gold_plan(t), HOT_ASSET_NAME), "hot-asset-features")
+    features = frozen(name_features(name_gold(t, HOT_ASSET_NAME), HOT_ASSET_NAME), "hot-asset-features")
     return forecast_by_name(features, HOT_ASSET_NAME, feat.EXACT)
 
 
 def forecast_next_hour_repeat_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same forecast scored on the input that repeats the first lag."""
     t = open_tables(spark, tables_dir)
-    features = frozen(name_features(gold_plan(t), HOT_ASSET_NAME), "hot-asset-features")
+    features = frozen(name_features(name_gold(t, HOT_ASSET_NAME), HOT_ASSET_NAME), "hot-asset-features")
     return forecast_by_name(features, HOT_ASSET_NAME, feat.REPEAT)
 
 
