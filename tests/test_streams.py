@@ -202,3 +202,16 @@ def test_progress_log_counts_messages(spark, small):
     batches = [r for r in log if r.event == "batch"]
     assert batches and all(r.input_rows > 0 and r.duration_ms >= 0 for r in batches)
     assert sum(r.input_rows for r in batches) == spark.read.parquet(f"{small}/quote_messages.parquet").count()
+
+
+def test_landing_folder_read_skips_uncommitted_files(spark, small):
+    from tickflow.sources.tables import read_landed_json
+
+    lake = Lake(run_dir(spark, "orphan"))
+    landing.backfill(spark, streams.message_stream(spark, small), lake)
+    committed = read_landed_json(spark, lake.landing).count()
+    # A made-up file left by a failed attempt: present in the folder, absent from the sink's log.
+    with open(f"{lake.landing}/orphan.json", "w") as f:
+        f.write('{"topic": "quotes", "partition": 0, "offset": 1, "pos": 0, "id": "ghost"}\n')
+    assert read_landed_json(spark, lake.landing).count() == committed
+    assert read_landed_json(spark, lake.landing, glob="*.json").count() == committed + 1
