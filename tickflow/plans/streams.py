@@ -34,10 +34,16 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quote log streamed from its earliest message into a new landing folder."""
+    """The quote log streamed from its earliest message into a new landing folder.
+
+    The run's progress log (start, non-empty batches, stop) is appended beside
+    the landed data.
+    """
     use_utc(spark)
     lake = Lake(run_dir(spark, "landing"))
-    landing.backfill(spark, message_stream(spark, tables_dir), lake)
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    query = landing.backfill(spark, message_stream(spark, tables_dir), lake)
+    landing.write_progress_log(spark, query, lake, started)
     return landing.read_landed(spark, lake)
 
 

@@ -35,6 +35,10 @@ class Lake:
         # Kept beside the landed data so the two cannot drift apart.
         return self.path("raw/_checkpoints/quotes")
 
+    @property
+    def progress_log(self) -> str:
+        return self.path("raw/_progress/quotes")
+
     @property
     def bronze(self) -> str:
         return self.path("bronze/quotes")

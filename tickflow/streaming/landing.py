@@ -108,3 +108,10 @@ def progress_log(query: StreamingQuery, started_at: dt.datetime | None = None) -
 
 
 PROGRESS_SCHEMA = "event string, query_id string, batch_id bigint, input_rows bigint, duration_ms bigint, at timestamp"
+
+
+def write_progress_log(spark: SparkSession, query: StreamingQuery, lake: Lake,
+                       started_at: dt.datetime | None = None) -> None:
+    """Append a finished query's progress log to the lake, beside the landed data."""
+    rows = progress_log(query, started_at)
+    spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").parquet(lake.progress_log)
