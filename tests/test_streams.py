@@ -215,3 +215,27 @@ def test_landing_folder_read_skips_uncommitted_files(spark, small):
         f.write('{"topic": "quotes", "partition": 0, "offset": 1, "pos": 0, "id": "ghost"}\n')
     assert read_landed_json(spark, lake.landing).count() == committed
     assert read_landed_json(spark, lake.landing, glob="*.json").count() == committed + 1
+
+
+def test_silver_and_hourly_streams_across_out_of_order_deliveries(spark, small, tmp_path):
+    landed = spark.read.parquet(f"{small}/landed_ticks.parquet")
+    commits = spark.read.parquet(f"{small}/sink_commits.parquet")
+    src = str(tmp_path / "landed")
+    # Three deliveries in an order unrelated to arrival, so later batches replace earlier survivors.
+    for k in (1, 2, 0):
+        landed.filter(F.abs(F.hash("landed_file", "pos")) % 3 == k).coalesce(1).write.mode("append").parquet(src)
+    schema = spark.read.parquet(src).schema
+    silver_out, hourly_out = str(tmp_path / "silver"), str(tmp_path / "hourly")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+    silver_schema = streams.run_to_table(silver_stream.silver_changes(stream, commits), silver_out,
+                                         str(tmp_path / "cp1"))
+    changes = spark.read.schema(silver_schema).parquet(silver_out)
+    assert changes.filter("change = -1").count() > 0
+    expected_silver = batch.silver_plan(batch.open_tables(spark, small)).drop("processed_to_silver")
+    assert_same_rows(silver_stream.current_silver(changes).drop("processed_to_silver").collect(),
+                     expected_silver.collect())
+    hourly_stream = silver_stream.hourly_changes(
+        spark.readStream.schema(silver_schema).option("maxFilesPerTrigger", "1").parquet(silver_out))
+    hourly_schema = streams.run_to_table(hourly_stream, hourly_out, str(tmp_path / "cp2"))
+    got = silver_stream.current_hourly(spark.read.schema(hourly_schema).parquet(hourly_out))
+    assert_same_rows(got.collect(), batch.hourly_average(spark, small).collect())
