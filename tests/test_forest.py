@@ -63,3 +63,16 @@ def test_hot_asset_forecast(spark, small):
     assert len(rows) <= 1
     for r in rows:
         assert r.name == "Aurelcoin" and r.trend in ("UP", "DOWN")
+
+
+def test_stored_forests_score_like_a_fresh_fit(spark, small):
+    from tickflow.plans import batch
+
+    stored = jobs.fit_price_forest(spark, small)
+    assert set(stored.columns) >= {"id", "tree", "feature", "threshold", "left", "right", "value"}
+    t = batch.open_tables(spark, small)
+    features = jobs.id_features(batch.bronze_plan(t))
+    path = stored.inputFiles()[0].rsplit("/", 1)[0]
+    later = {r.asset_id: r.predicted_price for r in jobs.score_stored_forests(spark, features, path).collect()}
+    fresh = {r.asset_id: r.predicted_price for r in jobs.forecast_every_asset(spark, small).collect()}
+    assert later == fresh
