@@ -20,6 +20,8 @@ from tickflow.sources.lake import Lake, layer_exists, read_layer
 from tickflow.sources.tables import InputTables
 
 MERGE_LOG_SCHEMA = "upto_batch bigint, merged_at timestamp"
+# Hash slices of asset ids per event date when rewriting silver partitions.
+DATE_WRITE_SLICES = 64
 SILVER_SCHEMA = (
     "id string, name string, symbol string, current_price double, last_updated timestamp, "
     "last_updated_date date, last_updated_time string, processed_to_silver timestamp"
@@ -72,7 +74,10 @@ def merge_batches(spark: SparkSession, t: InputTables, lake: Lake, upto_batch: i
     )
     # The rewrite replaces partitions the plan reads, so it is materialised first.
     stable = frozen(merged, "silver-merge-step")
-    (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One writer per (date, id slice): a date's files stay few on small data (adaptive
+    # execution merges small partitions) and a large date is still split across tasks.
+    slices = F.pmod(F.hash("id"), F.lit(DATE_WRITE_SLICES))
+    (stable.repartition("last_updated_date", slices).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("last_updated_date").parquet(target))
     log = spark.createDataFrame([(upto_batch,)], "upto_batch bigint").withColumn("merged_at", F.current_timestamp())
     log.write.mode("append").parquet(merge_log_path(lake))
