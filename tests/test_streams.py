@@ -112,6 +112,7 @@ def test_silver_stream_replaces_a_later_but_earlier_arriving_row(spark, tmp_path
     commits = spark.createDataFrame([("f1",), ("f2",)], "file string").select(
         "file", F.lit(1).cast("long").alias("batch_id"), F.lit(1).cast("long").alias("size_bytes"),
         F.current_timestamp().alias("committed_at"))
+    # Made-up rows: one key landed late in file f1, then an earlier-arriving copy in f2.
     late = [("quotes", 0, 9, 0, "2024-01-01T00:00:09.000Z", "x", "a", "s", "A", 2.0, "2024-01-01T00:00:00Z", "f1")]
     early = [("quotes", 1, 3, 0, "2024-01-01T00:00:01.000Z", "x", "a", "s", "A", 1.0, "2024-01-01T00:00:00Z", "f2")]
     spark.createDataFrame(late, ddl).write.parquet(src)
