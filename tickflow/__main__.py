@@ -1,7 +1,7 @@
 """Run one job over a snapshot folder and store its result.
 
     python -m tickflow batch.hourly_lag_features /lake/snapshot /lake/out/features
-    spark-submit tickflow/__main__.py forecast.forecast_watchlist /lake/snapshot /lake/out/forecast --format json
+    PYTHONPATH=. spark-submit tickflow/__main__.py forecast.forecast_watchlist /lake/snapshot /lake/out/forecast --format json
 
 The job is named as ``<module>.<function>`` under ``tickflow.plans``; it must
 take ``(spark, tables_dir)`` and return a DataFrame, which is written to the
