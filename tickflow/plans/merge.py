@@ -79,7 +79,7 @@ def merge_batches(spark: SparkSession, t: InputTables, lake: Lake, upto_batch: i
     slices = F.pmod(F.hash("id"), F.lit(DATE_WRITE_SLICES))
     (stable.repartition("last_updated_date", slices).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("last_updated_date").parquet(target))
-    log = spark.createDataFrame([(upto_batch,)], "upto_batch bigint").withColumn("merged_at", F.current_timestamp())
+    log = spark.createDataFrame([(upto_batch, None)], MERGE_LOG_SCHEMA).withColumn("merged_at", F.current_timestamp())
     log.write.mode("append").parquet(merge_log_path(lake))
 
 

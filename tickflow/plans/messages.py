@@ -11,10 +11,9 @@ from tickflow.operators import messages as msg
 from tickflow.plans.batch import open_tables
 from tickflow.session import frozen, run_dir
 from tickflow.sources.messages import publish_messages
+from tickflow.streaming.live import HISTORY_ROWS
 
 QUOTES_TOPIC = "quotes"
-# Rows the live view keeps, across all assets.
-LIVE_HISTORY_ROWS = 1000
 
 
 def decoded_log(messages: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def pack_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.pack_snapshots(open_tables(spark, tables_dir).landed_ticks)
 
 
-def live_history_rows(messages: DataFrame, n: int = LIVE_HISTORY_ROWS) -> DataFrame:
+def live_history_rows(messages: DataFrame, n: int = HISTORY_ROWS) -> DataFrame:
     """The ``n`` decoded members latest in arrival order, event time parsed."""
     rows = decoded_log(messages)
     latest = rows.orderBy(

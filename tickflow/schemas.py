@@ -71,29 +71,3 @@ RAW = StructType(
 )
 
 RAW_COLUMNS = [f.name for f in RAW.fields]
-
-BRONZE_COLUMNS = RAW_COLUMNS + ["origin_file", "processed_to_bronze"]
-
-SILVER_COLUMNS = [
-    "id",
-    "name",
-    "symbol",
-    "current_price",
-    "last_updated",
-    "last_updated_date",
-    "last_updated_time",
-    "processed_to_silver",
-]
-
-GOLD_COLUMNS = ["name", "current_price", "date_hour_ref"]
-
-FORECAST_COLUMNS = [
-    "reference_hour",
-    "current_price",
-    "predicted_price",
-    "change_pct",
-    "trend",
-]
-
-# Text format of the raw layer's clocks.
-RAW_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
