@@ -125,21 +125,25 @@ def recent_bronze_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed or committed file: commit state, batch, size and row count."""
     t = open_tables(spark, tables_dir)
     return layers.landing_inventory(t.landed_ticks, t.sink_commits)
 
 
 def unparsed_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows whose event-time text is present but names no instant."""
     t = open_tables(spark, tables_dir)
     return layers.unparsed_event_times(bronze_plan(t))
 
 
 def dedup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver keys whose bronze rows disagree on price, with the price silver keeps."""
     t = open_tables(spark, tables_dir)
     return layers.dedup_conflicts(bronze_plan(t))
 
 
 def shared_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display names held by two or more asset ids, with their ids and tick count."""
     t = open_tables(spark, tables_dir)
     return layers.shared_names(silver_plan(t))
 
@@ -148,23 +152,28 @@ def shared_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per display name and UTC hour over gold."""
     return hourly_plan(open_tables(spark, tables_dir))
 
 
 def hourly_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means with the three previous observed hours, complete rows only (per name)."""
     return features_plan(open_tables(spark, tables_dir))
 
 
 def hourly_lag_features_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means and three lags keyed by asset id."""
     return features_by_id_plan(open_tables(spark, tables_dir))
 
 
 def next_step_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each name's latest complete feature row shifted one hour forward, exactly and repeating lag 1."""
     latest = feat.latest_features(features_plan(open_tables(spark, tables_dir)))
     return feat.next_step_inputs(latest)
 
 
 def hourly_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name: observed hours, first and last hour, missing hours between and gaps."""
     return feat.hourly_gap_report(hourly_plan(open_tables(spark, tables_dir)))
 
 
@@ -172,16 +181,19 @@ def hourly_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_open_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset and UTC day: open, last and change in event-time order."""
     bronze = bronze_plan(open_tables(spark, tables_dir))
     return intraday.daily_open_last(layers.bucketed_silver(bronze, "day"))
 
 
 def latest_day_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All silver ticks of each asset's most recent day of data."""
     bronze = bronze_plan(open_tables(spark, tables_dir))
     return intraday.latest_day_ticks(layers.bucketed_silver(bronze, "day"))
 
 
 def tick_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's points numbered in time order over its whole history."""
     bronze = bronze_plan(open_tables(spark, tables_dir))
     return intraday.price_series(layers.bucketed_silver(bronze, "hour"))
 

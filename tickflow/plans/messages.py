@@ -22,6 +22,7 @@ def decoded_log(messages: DataFrame) -> DataFrame:
 
 
 def accept_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured responses with status 200 and one complete JSON document as body."""
     return msg.accept_responses(open_tables(spark, tables_dir).api_responses)
 
 
@@ -32,6 +33,7 @@ def publish_responses(spark: SparkSession, responses: DataFrame, folder: str, to
 
 
 def publish_accepted_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted responses published as unkeyed messages to a new message folder; returns them."""
     t = open_tables(spark, tables_dir)
     return publish_responses(spark, t.api_responses, run_dir(spark, "published"))
 
@@ -53,14 +55,17 @@ def replay_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peek_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest message of each log partition, body as text."""
     return msg.peek_messages(open_tables(spark, tables_dir).quote_messages)
 
 
 def payload_decode_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each message decodes, with the rows and keyed rows it lands."""
     return msg.decode_report(open_tables(spark, tables_dir).quote_messages)
 
 
 def pack_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows packed back into one JSON array per source message."""
     return msg.pack_snapshots(open_tables(spark, tables_dir).landed_ticks)
 
 

@@ -30,6 +30,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> Dat
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quote log of a snapshot folder as a stream, from its earliest message."""
     return table_stream(spark, tables_dir, "quote_messages", MESSAGE)
 
 
@@ -106,6 +107,7 @@ def intraday_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset and day, open, last and change kept by the live stream (current table)."""
     return intraday_table(spark, tables_dir).select(
         "id", "day", "open_price", "last_price", "delta_abs", "delta_pct"
     )
