@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(which: int, inverse: bool, size: int) -> np.ndarray:
+def power_table(which: int, inverse: bool, size: int) -> np.ndarray:
     table = _powers.get((which, inverse))
     if table is None or len(table) < size:
         base = _BASES[which] if not inverse else pow(_BASES[which], -1, 1 << 64)
@@ -68,8 +68,8 @@ def hash_words(data: np.ndarray, which: int = 0) -> tuple[np.ndarray, np.ndarray
     for block, offset in _blocks(data):
         begin, end = word_spans(block)
         sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[which][block] * _power_table(which, False, len(block))[: len(block)], out=sums[1:])
-        shift = _power_table(which, True, len(block) + 1)
+        np.cumsum(_BYTE_VALUES[which][block] * power_table(which, False, len(block))[: len(block)], out=sums[1:])
+        shift = power_table(which, True, len(block) + 1)
         hashes.append(mix((sums[end] - sums[begin]) * shift[begin]))
         starts.append(begin + offset)
     return np.concatenate(starts), np.concatenate(hashes)
