@@ -1,10 +1,9 @@
 """Connected groups of similar items, found without comparing every pair of a crowded group.
 
-Items that share a key are candidates. First each item is compared only with the smallest item of each of its
-keys, which joins nearly all of a large group of near copies in linear work. What is still apart under a shared
-key is then compared in two further steps: each item with the nearest item of each other group, and last with
-every remaining item of another group. So no link is lost, and pairs are spared only where both ends are
-connected already.
+Items that share a key are candidates. Under each key, items outside the largest group found so far are compared
+with one member of it, another one in each round, which joins nearly all of a large group of near copies in
+linear work. When a round finds nothing more, whatever is still apart under a shared key is compared in full. So
+no link between groups is lost, and only pairs whose ends are connected already are spared.
 """
 
 from __future__ import annotations
@@ -16,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tickflow.session import frozen
 
+#: Rounds of comparison with single members, at most, before the rest is compared in full.
+ROUNDS = 6
+
 
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from each id of ``edges`` (a, b), as (id, component).
@@ -46,32 +48,31 @@ def link(
     ``keyed`` holds (key, id) and ``marks`` one (id, mark) per id. ``confirm`` takes distinct pairs (a, b) with
     a < b and returns those truly linked. Returns (id, component) for linked ids only.
     """
-    hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub <> top").select("key", "hub")
-    shared = frozen(keyed.join(hubs, "key"), "shared-keys")
+    used = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
+    shared = frozen(keyed.join(used, "key"), "shared-keys")
 
     def near(pairs: DataFrame) -> DataFrame:
         sides = [marks.select(F.col("id").alias(side), F.col("mark").alias(f"mark_{side}")) for side in "ab"]
-        return pairs.join(sides[0], "a").join(sides[1], "b").withColumn("distance", distance(F.col("mark_a"), F.col("mark_b"))).where(F.col("distance") <= limit)
+        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        return frozen(pairs.join(sides[0], "a").join(sides[1], "b").where(distance(F.col("mark_a"), F.col("mark_b")) <= limit).select("a", "b"), "pairs")
 
-    stars = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    tested = frozen(near(stars).select("a", "b"), "pairs")
-    links = frozen(confirm(tested), "links")
-    for every in (False, True):
-        groups = components(links)
-        labelled = shared.join(groups, "id", "left").select("key", "id", "hub", F.coalesce("component", "id").alias("label"))
-        mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        # The hub's own group is usually the large one: only the others look for partners in the whole key.
-        home = labelled.where("id = hub").select("key", F.col("label").alias("home")).join(mixed, "key", "left_semi")
-        apart = frozen(labelled.join(home, "key"), "apart")
-        left = apart.where("label <> home").select("key", F.col("id").alias("x"), F.col("label").alias("label_x"))
-        right = apart.select("key", F.col("id").alias("y"), F.col("label").alias("label_y"))
-        pairs = left.join(right, "key").where("label_x <> label_y").select("x", "y", "label_y", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        pairs = near(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
-        if not every:
-            pairs = pairs.groupBy("x", "label_y").agg(F.min(F.struct("distance", "a", "b")).alias("best")).select("best.*")
-        found = frozen(pairs.select("a", "b").distinct(), "pairs")
-        if found.isEmpty():
-            return groups
-        links = frozen(links.union(confirm(found)), "links")
-        tested = tested.union(found)
-    return components(links)
+    groups, tested = None, None
+    for turn in range(ROUNDS):
+        labelled = shared.withColumn("label", F.col("id"))
+        if groups is not None:
+            labelled = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("label"))
+        sizes = labelled.groupBy("key", "label").agg(F.count("id").alias("n"), F.min_by("id", F.xxhash64("id", "key", F.lit(turn))).alias("member"))
+        home = sizes.groupBy("key").agg(F.max(F.struct("n", -F.col("label"), "label", "member")).alias("home"), F.count("label").alias("labels"))
+        apart = frozen(labelled.join(home.where("labels > 1").select("key", "home.label", "home.member").toDF("key", "home", "member"), "key"), "apart")
+        pairs = apart.where("label <> home").select(F.col("id").alias("x"), F.col("member").alias("y"))
+        found = near(pairs)
+        links = frozen(confirm(found if tested is None else found.join(tested, ["a", "b"], "left_anti")), "links")
+        tested = found if tested is None else tested.union(found)
+        if links.isEmpty():
+            break
+        groups = components(links if groups is None else links.union(groups.toDF("a", "b")))
+    left = apart.where("label <> home").select("key", F.col("id").alias("x"), F.col("label").alias("label_x"))
+    right = apart.select("key", F.col("id").alias("y"), F.col("label").alias("label_y"))
+    rest = near(left.join(right, "key").where("label_x <> label_y")).join(tested, ["a", "b"], "left_anti")
+    links = confirm(rest)
+    return components(links if groups is None else links.union(groups.toDF("a", "b")))
