@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from tickflow.session import frozen
 
-#: Rounds of comparison with single members, at most, before the rest is compared in full.
-ROUNDS = 6
-
 
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from each id of ``edges`` (a, b), as (id, component).
@@ -41,12 +38,18 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def link(
-    keyed: DataFrame, marks: DataFrame, distance: Callable[[Column, Column], Column], limit: float, confirm: Callable[[DataFrame], DataFrame]
+    keyed: DataFrame,
+    marks: DataFrame,
+    distance: Callable[[Column, Column], Column],
+    limit: float,
+    confirm: Callable[[DataFrame], DataFrame],
+    rounds: int = 6,
 ) -> DataFrame:
     """Components of items that share a key, lie within ``limit`` by their marks and pass ``confirm``.
 
     ``keyed`` holds (key, id) and ``marks`` one (id, mark) per id. ``confirm`` takes distinct pairs (a, b) with
-    a < b and returns those truly linked. Returns (id, component) for linked ids only.
+    a < b and returns those truly linked. After ``rounds`` rounds with single members, or once one finds nothing,
+    the rest is compared in full. Returns (id, component) for linked ids only.
     """
     used = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
     shared = frozen(keyed.join(used, "key"), "shared-keys")
@@ -57,7 +60,7 @@ def link(
         return frozen(pairs.join(sides[0], "a").join(sides[1], "b").where(distance(F.col("mark_a"), F.col("mark_b")) <= limit).select("a", "b"), "pairs")
 
     groups, tested = None, None
-    for turn in range(ROUNDS):
+    for turn in range(rounds):
         labelled = shared.withColumn("label", F.col("id"))
         if groups is not None:
             labelled = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("label"))
