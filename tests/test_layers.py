@@ -139,3 +139,11 @@ def test_three_lags_share_one_window(spark, small):
 def test_commit_log_is_probed_by_a_semi_join(spark, small):
     plan = _physical(batch.bronze_plan(batch.open_tables(spark, small)))
     assert "LeftSemi" in plan and "Inner" not in plan
+
+
+def test_overwrite_guard_knows_paths_with_spaces(spark, tmp_path):
+    path = f"{tmp_path}/a b"
+    spark.range(3).write.parquet(path)
+    with pytest.raises(LayerWriteError):
+        overwrite_layer(spark.read.parquet(path), path)
+    assert spark.read.parquet(path).count() == 3

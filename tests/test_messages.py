@@ -140,3 +140,10 @@ def test_peek_first_and_latest(spark, small):
         offsets = sorted(m.offset for m in messages if m.partition == p)
         assert rows[(p, "first")].offset == offsets[0]
         assert rows[(p, "latest")].offset == offsets[-1]
+
+
+def test_unusual_json_bodies_do_not_fail_the_job(spark):
+    # Bodies made up for the test.
+    bodies = ["[" * 200_000, "[" + "1" * 6000 + "]", "[1] junk"]
+    rows = spark.createDataFrame([(200, b) for b in bodies], "status int, body string")
+    assert [r.body[:3] for r in msg.accept_responses(rows).collect()] == ["[11"]

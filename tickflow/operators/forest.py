@@ -136,7 +136,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int = NUM_TRE
             best_gain = np.where(better, g, best_gain)
             best_f = np.where(better, f, best_f)
             best_j = np.where(better, j, best_j)
-        tolerance = 1e-12 * np.maximum(np.abs(tq), 1.0)
+        tolerance = 1e-12 * np.abs(tq)
         split = occupied & (best_gain > tolerance)
         if not split.any():
             break

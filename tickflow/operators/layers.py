@@ -171,11 +171,12 @@ def silver_to_gold(silver: DataFrame, newest_first: bool = True) -> DataFrame:
     """Name, price and UTC hour label of every silver tick; no aggregation.
 
     With ``newest_first`` the rows are range-partitioned and sorted on the hour
-    label, descending with nulls last, so files are written newest hour first.
+    label, descending with nulls last, so files are written newest hour first. A hash of
+    the rest lets the sort split a crowded hour over tasks.
     """
     gold = silver.select("name", "current_price", hour_label("last_updated").alias("date_hour_ref"))
     if newest_first:
-        gold = gold.orderBy(F.col("date_hour_ref").desc_nulls_last())
+        gold = gold.orderBy(F.col("date_hour_ref").desc_nulls_last(), F.xxhash64("name", "current_price"))
     return gold
 
 

@@ -24,8 +24,8 @@ def _is_json_document(text: str | None) -> bool:
     if text is None:
         return False
     try:
-        json.loads(text)
-    except ValueError:
+        json.loads(text, parse_int=str)
+    except (ValueError, RecursionError):
         return False
     return True
 
@@ -34,7 +34,8 @@ def _is_json_document(text: str | None) -> bool:
 def is_json_document(body: pd.Series) -> pd.Series:
     """True when the text is one complete JSON document (white space around it allowed).
 
-    Bare NaN, Infinity and -Infinity count as numbers. Runs on Arrow batches;
+    Bare NaN, Infinity and -Infinity count as numbers. Text nested deeper than
+    the parser can follow (thousands of levels) is refused. Runs on Arrow batches;
     Spark's own JSON functions either accept trailing text or reject NaN.
     """
     return body.map(_is_json_document).astype(bool)
@@ -98,11 +99,14 @@ def peek_messages(messages: DataFrame) -> DataFrame:
 def pack_snapshots(landed: DataFrame) -> DataFrame:
     """Each source message's landed rows as one JSON array again, members in ``pos`` order.
 
-    Readable rows only; rows repeating a (partition, offset, pos) count once.
+    Readable rows only; rows repeating a (partition, offset, pos) count once,
+    and the most complete of them is taken. Prices that are not finite are
+    written as bare numbers, as in the source messages.
     One shuffle on (partition, offset); a message holds at most a few hundred
     members, so each group is small.
     """
-    member = F.struct("pos", *TICK_FIELDS)
+    lacking = [F.col(f).isNull().alias(f"no_{f}") for f in ("current_price", "name", "symbol", "id", "last_updated")]
+    member = F.struct("pos", *lacking, *TICK_FIELDS)
     grouped = landed.filter(F.col("topic").isNotNull()).groupBy("partition", "offset").agg(
         F.array_sort(F.array_distinct(F.collect_list(member))).alias("_m")
     )
@@ -111,6 +115,6 @@ def pack_snapshots(landed: DataFrame) -> DataFrame:
     return grouped.withColumn("_u", unique).select(
         "partition",
         "offset",
-        F.encode(F.to_json(body), "UTF-8").alias("value"),
+        F.encode(F.regexp_replace(F.to_json(body), '"current_price":"(NaN|-?Infinity)"', '"current_price":$1'), "UTF-8").alias("value"),
         F.size("_u").alias("members"),
     )

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickflow.operators import intraday
 from tickflow.schemas import MESSAGE, RAW
@@ -34,6 +35,20 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_stream(spark, tables_dir, "quote_messages", MESSAGE)
 
 
+def _backfill_logged(spark: SparkSession, tables_dir: str, lake: Lake):
+    """A landing backfill that keeps every batch's progress, not only the most recent hundred, for its log."""
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(landing.PROGRESS_HISTORY))
+    try:
+        return landing.backfill(spark, message_stream(spark, tables_dir), lake)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def land_quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quote log streamed from its earliest message into a new landing folder.
 
@@ -43,7 +58,7 @@ def land_quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     lake = Lake(run_dir(spark, "landing"))
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    query = landing.backfill(spark, message_stream(spark, tables_dir), lake)
+    query = _backfill_logged(spark, tables_dir, lake)
     landing.write_progress_log(spark, query, lake, started)
     return landing.read_landed(spark, lake)
 
@@ -65,17 +80,7 @@ def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     lake = Lake(run_dir(spark, "progress"))
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # Keep every batch's progress, not only the most recent hundred, for the log.
-    key = "spark.sql.streaming.numRecentProgressUpdates"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(landing.PROGRESS_HISTORY))
-    try:
-        query = landing.backfill(spark, message_stream(spark, tables_dir), lake)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    query = _backfill_logged(spark, tables_dir, lake)
     return spark.createDataFrame(landing.progress_log(query, started), landing.PROGRESS_SCHEMA)
 
 
@@ -140,7 +145,7 @@ def live_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silver and hourly streams
 
-LANDED_TABLE = RAW.add("landed_file", "string")
+LANDED_TABLE = StructType([*RAW.fields, StructField("landed_file", StringType())])
 
 
 def run_silver_stream(spark: SparkSession, tables_dir: str, root: str):

@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tickflow-")
         spark.sparkContext.setCheckpointDir(path)
         spark.conf.set(_CHECKPOINT_KEY, path)

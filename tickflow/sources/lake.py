@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_FORMAT = "parquet"
@@ -72,17 +74,17 @@ class LayerWriteError(RuntimeError):
     """A layer write that would lose data."""
 
 
-def _norm(p: str) -> str:
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return p.rstrip("/")
-
-
 def reads_path(df: DataFrame, path: str) -> bool:
     """True when the plan of ``df`` scans files under ``path``."""
-    target = _norm(path) + "/"
-    return any(_norm(f).startswith(target) or _norm(f) == target[:-1] for f in df.inputFiles())
+    spark = df.sparkSession
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toUri()
+    place, folder = (uri.getScheme(), uri.getAuthority() or ""), uri.getPath().rstrip("/")
+    for file in map(urlsplit, df.inputFiles()):
+        name = unquote(file.path)
+        if (file.scheme, file.netloc) == place and (name == folder or name.startswith(folder + "/")):
+            return True
+    return False
 
 
 def overwrite_layer(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
