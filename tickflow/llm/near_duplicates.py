@@ -21,8 +21,8 @@ from tickflow.session import frozen, ship_package
 
 MINIMA = 128
 BAND = 5
-#: How far an estimate may fall short of the threshold: four standard deviations at 0.8.
-MARGIN = 0.17
+#: How far an estimate may fall short of the threshold: six standard deviations at 0.8.
+MARGIN = 0.25
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 31, (MINIMA, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
