@@ -40,6 +40,12 @@ def made_up_rows():
                 words = list(words)
                 for _ in range(pick.randint(1, 3)):
                     words[pick.randrange(len(words))] = word()
+    base = [word() for _ in range(120)]
+    for doc_id in pick.sample(range(1000, 2000), 80):  # loose copies of one text, many of them just too far from all others
+        words = list(base)
+        for _ in range(pick.randint(1, 9)):
+            words[pick.randrange(len(words))] = word()
+        rows.append((doc_id, " ".join(words)))
     return rows
 
 

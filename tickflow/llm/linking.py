@@ -3,7 +3,8 @@
 Items that share a key are candidates. Under each key, items outside the largest group found so far are compared
 with one member of it, another one in each round, which joins nearly all of a large group of near copies in
 linear work. When a round finds nothing more, whatever is still apart under a shared key is compared in full. So
-no link between groups is lost, and only pairs whose ends are connected already are spared.
+no link between groups is lost, and only pairs whose ends are connected already are spared, or those that a bound
+on each item's own figures rules out.
 """
 
 from __future__ import annotations
@@ -44,12 +45,16 @@ def link(
     limit: float,
     confirm: Callable[[DataFrame], DataFrame],
     rounds: int = 6,
+    profile: Callable[[DataFrame], DataFrame] | None = None,
+    possible: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
 ) -> DataFrame:
     """Components of items that share a key, lie within ``limit`` by their marks and pass ``confirm``.
 
     ``keyed`` holds (key, id) and ``marks`` one (id, mark) per id. ``confirm`` takes distinct pairs (a, b) with
     a < b and returns those truly linked. After ``rounds`` rounds with single members, or once one finds nothing,
-    the rest is compared in full. Returns (id, component) for linked ids only.
+    the rest is compared in full. ``profile`` takes the ids that are left, as (id), and returns (id, profile) for
+    those that may link with another of them; ``possible`` tells from two profiles whether their items may.
+    Returns (id, component) for linked ids only.
     """
     used = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
     shared = frozen(keyed.join(used, "key"), "shared-keys")
@@ -74,8 +79,13 @@ def link(
         if links.isEmpty():
             break
         groups = components(links if groups is None else links.union(groups.toDF("a", "b")))
-    left = apart.where("label <> home").select("key", F.col("id").alias("x"), F.col("label").alias("label_x"))
-    right = apart.select("key", F.col("id").alias("y"), F.col("label").alias("label_y"))
-    rest = near(left.join(right, "key").where("label_x <> label_y")).join(tested, ["a", "b"], "left_anti")
+    if profile is None:
+        apart = apart.withColumn("profile", F.lit(None))
+    else:
+        apart = frozen(apart.join(profile(apart.select("id").distinct()), "id"), "profiles")
+    left = apart.where("label <> home").select("key", F.col("id").alias("x"), F.col("label").alias("label_x"), F.col("profile").alias("profile_x"))
+    right = apart.select("key", F.col("id").alias("y"), F.col("label").alias("label_y"), F.col("profile").alias("profile_y"))
+    rest = left.join(right, "key").where((F.col("label_x") != F.col("label_y")) & possible(F.col("profile_x"), F.col("profile_y")))
+    rest = near(rest).join(tested, ["a", "b"], "left_anti")
     links = confirm(rest)
     return components(links if groups is None else links.union(groups.toDF("a", "b")))

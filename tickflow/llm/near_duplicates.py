@@ -99,6 +99,34 @@ def _confirm(docs: DataFrame, size: int, percent: int):
     return confirm
 
 
+def _shared_shingles(docs: DataFrame, sizes: DataFrame, size: int, percent: int):
+    """How many shingles each of some documents has, and how many of them stand in another one of these.
+
+    Only shared shingles can be common to a pair, so a document with too few of them links with nothing. That holds
+    for most loose copies of a much-copied text, each with changes of its own.
+    """
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["id"], batch["text"]):
+                found = shingles(text, size).view(np.int64)
+                for at in range(0, len(found), 1 << 16):
+                    yield pd.DataFrame({"shingle": found[at : at + (1 << 16)], "id": doc_id})
+
+    def profile(ids: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id")
+        alone = texts.mapInPandas(explode, "shingle long, id long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other")).where("id = other")
+        known = ids.join(sizes, "id").join(alone.groupBy("id").agg(F.count("shingle").alias("own")), "id", "left")
+        # An id with several texts has no single size: nothing is ruled out for it.
+        shared = F.when(F.col("texts") > 1, F.col("most")).otherwise(F.col("most") - F.coalesce("own", F.lit(0)))
+        return known.select("id", F.struct(F.col("least").alias("size"), shared.alias("shared")).alias("profile")).where(100 * F.col("profile.shared") >= percent * F.col("profile.size"))
+
+    def possible(a: Column, b: Column) -> Column:
+        return (100 + percent) * F.least(a["shared"], b["shared"]) >= percent * (a["size"] + b["size"])
+
+    return {"profile": profile, "possible": possible}
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a similarity of ``percent`` or more.
 
@@ -113,9 +141,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
     classed = filled.join(classes, ["whole", "n_shingles"])
     copies = classed.where("doc_id <> first").select("doc_id", "first")
-    single = frozen(classed.where("doc_id = first").select(F.col("doc_id").alias("id"), "mark", "keys"), "single")
+    single = frozen(classed.where("doc_id = first").select(F.col("doc_id").alias("id"), "n_shingles", "mark", "keys"), "single")
+    sizes = single.groupBy("id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count("id").alias("texts"))
     groups = link(
-        single.select(F.explode("keys").alias("key"), "id"), single.select("id", "mark").dropDuplicates(["id"]), dissimilarity, 1 - percent / 100 + MARGIN, _confirm(docs, size, percent)
+        single.select(F.explode("keys").alias("key"), "id"),
+        single.select("id", "mark").dropDuplicates(["id"]),
+        dissimilarity,
+        1 - percent / 100 + MARGIN,
+        _confirm(docs, size, percent),
+        **_shared_shingles(docs, sizes, size, percent),
     )
     member = copies.join(groups, F.col("first") == F.col("id"), "left").select("doc_id", F.coalesce("component", "first").alias("component"))
     groups = member.union(groups).groupBy("doc_id").agg(F.min("component").alias("component"))
