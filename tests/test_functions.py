@@ -85,6 +85,17 @@ def test_payload_rules(spark):
             assert (gp is None and ep is None) or (math.isnan(gp) and math.isnan(ep)) or gp == ep
 
 
+def test_only_one_complete_document_decodes(spark):
+    """Bodies made up for the test."""
+    good = ['[{"id":"a","current_price":NaN}]', ' {"id":"a","current_price":1.5} ', '[{"id":"]}, {\\"x"}]', "[]", "[null]"]
+    bad = ['[{"id":"a"}] junk', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '[{"id":"a"}],[]', "[{'id':'a'}]", '[{"id":"a"}]]', '{"id":"a"}]', "", "null", '[{"id":"a"}, 5]', '[{"id":"a"']
+    rows = spark.createDataFrame([(b,) for b in good + bad], "b string").select("b", decode_payload("b").alias("p")).collect()
+    assert [r.b for r in rows if r.p is not None] == good
+    quoted = [('[{"id":"a","current_price":"NaN"},{"id":"b","current_price" : "-Infinity"},{"id":"NaN","current_price":2}]',)]
+    found = spark.createDataFrame(quoted, "b string").select(decode_payload("b").alias("p")).first().p
+    assert [(t.id, t.current_price) for t in found] == [("a", None), ("b", None), ("NaN", 2.0)]
+
+
 def test_forecast_figures(spark):
     cases = [
         (100.0, 101.5, 1.5, "UP"),

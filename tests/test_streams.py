@@ -33,6 +33,14 @@ def test_backfill_twice_adds_nothing(spark, small):
     assert rows.count() == msg_jobs.replay_message_log(spark, small).count()
 
 
+def test_messages_to_gold_twice_gives_the_same_layers(spark, odd, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    runs = [{r.layer: r.rows for r in streams.refresh_from_messages(spark, streams.message_stream(spark, odd), lake).collect()} for _ in range(2)]
+    keyed = landing.read_landed(spark, lake).where("id is not null").count()
+    assert runs[0] == runs[1] and runs[0]["bronze"] == keyed > 0
+    assert 0 < runs[0]["gold"] == runs[0]["silver"] <= keyed
+
+
 def test_restart_in_pieces_equals_one_run(spark, small, tmp_path):
     messages = spark.read.parquet(f"{small}/quote_messages.parquet")
     log = str(tmp_path / "log")

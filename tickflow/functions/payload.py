@@ -2,8 +2,8 @@
 
 A body is UTF-8 JSON. An array whose members are objects or null decodes to
 its members; a lone object counts as a one-element array; anything else
-(truncated text, ``null``, empty text, an array holding a bare number) decodes
-to null and lands no rows. Fields are read with the fixed payload schema:
+(truncated text, text after the document, ``null``, empty text, an array
+holding a bare number) decodes to null and lands no rows. Fields are read with the fixed payload schema:
 text fields keep a JSON number as its text, a price that is not a JSON number
 becomes null, extra fields are dropped.
 """
@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from tickflow.schemas import PAYLOAD
 
 # Options of the JSON reader for payloads: bare NaN and Infinity are numbers.
-PAYLOAD_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+PAYLOAD_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# Follows the body in an array of two, which only parses so when the body is one complete document.
+_END = "end of body"
+# The reader takes these quoted texts for numbers.
+_QUOTED_NUMBER = r'("current_price"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +29,10 @@ def _col(c: Column | str) -> Column:
 
 def decode_payload(value: Column | str) -> Column:
     """Binary or text body to ``array<struct<id,symbol,name,current_price,last_updated>>``."""
-    return F.from_json(_col(value).cast("string"), PAYLOAD, PAYLOAD_JSON_OPTIONS)
+    text = _col(value).cast("string")
+    followed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", PAYLOAD_JSON_OPTIONS)
+    members = F.from_json(F.regexp_replace(text, _QUOTED_NUMBER, "$1null"), PAYLOAD, PAYLOAD_JSON_OPTIONS)
+    return F.when((F.size(followed) == 2) & (F.get(followed, F.lit(1)) == _END), members)
 
 
 def payload_shape(value: Column | str) -> Column:

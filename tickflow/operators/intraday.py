@@ -46,8 +46,8 @@ def day_open_last(ticks: DataFrame, order: Column, key: str = "id", day: Column
 def daily_open_last(silver: DataFrame) -> DataFrame:
     """Each asset's open, last and change per UTC day, in event-time order.
 
-    Given rows of :func:`~tickflow.operators.layers.bucketed_silver` by day,
-    the day groups reuse the rows' (id, day) partitioning.
+    Each task aggregates its own ticks first, so a busy asset's day meets in
+    one task only as one row per task.
     """
     timed = silver.filter(F.col("last_updated").isNotNull())
     if "_bucket" not in timed.columns:
@@ -62,9 +62,8 @@ def latest_day_ticks(silver: DataFrame) -> DataFrame:
     """All ticks of each asset's most recent day of data.
 
     The latest day per asset is a small aggregate; joining it back on (asset,
-    day) spreads a hot asset over its days instead of one partition. Given
-    rows of :func:`~tickflow.operators.layers.bucketed_silver` by day, the
-    join reuses their partitioning and only the small side moves.
+    day) leaves the ticks where they are when that aggregate is small enough to
+    broadcast; otherwise adaptive execution splits a busy asset's day.
     """
     timed = silver.filter(F.col("last_updated").isNotNull())
     if "_bucket" not in timed.columns:

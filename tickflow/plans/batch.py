@@ -14,7 +14,7 @@ from tickflow.operators import features as feat
 from tickflow.operators import intraday, layers
 from tickflow.session import run_dir, use_utc
 from tickflow.sources.lake import Lake, overwrite_layer, read_layer
-from tickflow.sources.tables import InputTables
+from tickflow.sources.tables import InputTables, read_landed_json
 
 
 def open_tables(spark: SparkSession, tables_dir: str) -> InputTables:
@@ -62,6 +62,12 @@ def build_bronze(spark: SparkSession, t: InputTables, lake: Lake) -> int:
     return read_layer(spark, lake.bronze, lake.fmt).count()
 
 
+def build_bronze_from_landing(spark: SparkSession, lake: Lake) -> int:
+    """Overwrite bronze with the keyed rows that the landing stream committed; returns its stored row count."""
+    overwrite_layer(layers.raw_to_bronze(read_landed_json(spark, lake.landing)), lake.bronze, lake.fmt)
+    return read_layer(spark, lake.bronze, lake.fmt).count()
+
+
 def build_silver(spark: SparkSession, lake: Lake) -> int:
     bronze = read_layer(spark, lake.bronze, lake.fmt)
     overwrite_layer(layers.bronze_to_silver(bronze), lake.silver, lake.fmt)
@@ -183,13 +189,13 @@ def hourly_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_open_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per asset and UTC day: open, last and change in event-time order."""
     bronze = bronze_plan(open_tables(spark, tables_dir))
-    return intraday.daily_open_last(layers.bucketed_silver(bronze, "day"))
+    return intraday.daily_open_last(layers.bronze_to_silver(bronze))
 
 
 def latest_day_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All silver ticks of each asset's most recent day of data."""
     bronze = bronze_plan(open_tables(spark, tables_dir))
-    return intraday.latest_day_ticks(layers.bucketed_silver(bronze, "day"))
+    return intraday.latest_day_ticks(layers.bronze_to_silver(bronze))
 
 
 def tick_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,10 +65,10 @@ def merge_batches(spark: SparkSession, t: InputTables, lake: Lake, upto_batch: i
     if layer_exists(spark, target):
         touched = new.select("last_updated_date").distinct()
         current = read_layer(spark, target).drop("processed_to_silver")
-        # Null dates live in their own partition; <=> keeps them joinable.
-        old = current.join(touched, current["last_updated_date"].eqNullSafe(touched["last_updated_date"]),
-                           "left_semi")
-        candidates = old.unionByName(new)
+        # A plain equality lets Spark read only the dates touched. Rows without a date, at most one
+        # per asset, lie in a partition of their own that every merge rewrites.
+        dated = current.join(touched, "last_updated_date", "left_semi")
+        candidates = dated.unionByName(current.filter(F.col("last_updated_date").isNull())).unionByName(new)
     merged = layers.dedup_ticks(candidates, keys=("id", "last_updated"), order=F.col("arrival")).withColumn(
         "processed_to_silver", F.current_timestamp()
     )

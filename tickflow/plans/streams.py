@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickflow.operators import intraday
+from tickflow.plans.batch import build_bronze_from_landing, build_gold, build_silver
 from tickflow.schemas import MESSAGE, RAW
 from tickflow.session import run_dir, use_utc
-from tickflow.sources.lake import Lake
+from tickflow.sources.lake import Lake, layer_row_counts
 from tickflow.sources.tables import InputTables
 from tickflow.streaming import landing, live
 from tickflow.streaming import silver as silver_stream
@@ -75,6 +76,24 @@ def backfill_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refresh_from_messages(spark: SparkSession, messages: DataFrame, lake: Lake) -> DataFrame:
+    """Land the messages that are new, then rebuild bronze, silver and gold from all that has landed.
+
+    Returns each layer's stored row count. Running it again without new messages changes nothing.
+    """
+    landing.backfill(spark, messages, lake)
+    build_bronze_from_landing(spark, lake)
+    build_silver(spark, lake)
+    build_gold(spark, lake)
+    return layer_row_counts(spark, {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold}, lake.fmt)
+
+
+def land_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the message log to gold over one new lake: the row count of each layer."""
+    use_utc(spark)
+    return refresh_from_messages(spark, message_stream(spark, tables_dir), Lake(run_dir(spark, "messages-to-gold")))
+
+
 def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The progress log of one landing backfill: start, non-empty batches, stop."""
     use_utc(spark)
