@@ -140,6 +140,31 @@ def test_silver_stream_replaces_a_later_but_earlier_arriving_row(spark, tmp_path
     assert [(r.id, r.current_price) for r in current] == [("a", 1.0)]
 
 
+def test_streams_take_the_first_and_the_last_year(spark, tmp_path):
+    """Rows made up for the test, with event times beyond those pandas can hold."""
+    times = ["0001-01-01T00:00:00.000Z", "9999-12-31T23:59:59.999Z", None]
+    expected = {"0001-01-01 00:00:00", "9999-12-31 23:59:59.999", None}
+    log, landed = str(tmp_path / "log"), str(tmp_path / "landed")
+    body = json.dumps([{"id": "a", "current_price": 1.0, "last_updated": t} for t in times])
+    message = spark.createDataFrame([(body,)], "body string").select(
+        F.lit(None).cast("binary").alias("key"), F.encode("body", "UTF-8").alias("value"), F.lit("quotes").alias("topic"),
+        F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    message.write.parquet(log)
+    stream = spark.readStream.schema(spark.read.parquet(log).schema).parquet(log)
+    streams.run_to_table(live.history_versions(stream), str(tmp_path / "history"), str(tmp_path / "history-state"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert {r[0] for r in history.select(F.col("last_updated").cast("string")).collect()} == expected
+
+    rows = [("quotes", 0, 9, i, "2024-01-01T00:00:09.000Z", "x", "a", "s", "A", 2.0, t, "f1") for i, t in enumerate(times)]
+    spark.createDataFrame(rows, "topic string, partition bigint, offset bigint, pos int, kafka_timestamp string, ingested_at string, "
+                          "id string, symbol string, name string, current_price double, last_updated string, landed_file string").write.parquet(landed)
+    stream = spark.readStream.schema(spark.read.parquet(landed).schema).parquet(landed)
+    changes = silver_stream.silver_changes(stream, spark.createDataFrame([("f1",)], "file string"))
+    streams.run_to_table(changes, str(tmp_path / "silver"), str(tmp_path / "silver-state"))
+    silver = silver_stream.current_silver(spark.read.parquet(str(tmp_path / "silver")))
+    assert {r[0] for r in silver.select(F.col("last_updated").cast("string")).collect()} == expected
+
+
 def test_live_hourly_average_equals_batch(spark, small):
     got = streams.live_hourly_average(spark, small)
     assert_same_rows(got.collect(), batch.hourly_average(spark, small).collect())

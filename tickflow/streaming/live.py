@@ -23,6 +23,10 @@ from tickflow.session import ship_package
 ARRIVAL = ["arrival_us", "partition", "offset", "pos"]
 # Rows of the live view's rolling history.
 HISTORY_ROWS = 1000
+# Tasks that merge the partitions' latest rows before the last one does.
+HISTORY_MERGE_TASKS = 16
+# Stands for no event time among microseconds.
+NO_TIME = -(1 << 63)
 
 
 def decoded_members(messages: DataFrame) -> DataFrame:
@@ -52,6 +56,16 @@ def price_decode(kind: str, value: str):
     )
 
 
+def time_code(time: str):
+    """A time as whole microseconds: pandas has no times of the years 0001 or 9999, and no null whole numbers."""
+    return F.coalesce(F.unix_micros(time), F.lit(NO_TIME))
+
+
+def time_decode(code: str):
+    """Inverse of :func:`time_code`."""
+    return F.when(F.col(code) != NO_TIME, F.timestamp_micros(code))
+
+
 def latest_versions(changes: DataFrame, keys: list[str], version: str = "version") -> DataFrame:
     """The current table of a versioned change log: per key, the row with the highest version."""
     others = [c for c in changes.columns if c not in keys]
@@ -91,17 +105,15 @@ def _day_ends(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _partition_day_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keeps, per partition, only each (asset, day)'s first and last member."""
-    parts = list(batches)
-    if not parts:
-        return
-    pdf = pd.concat(parts, ignore_index=True)
-    ends = _day_ends(pdf)
+    """Keeps, per partition, only each (asset, day)'s first and last member, batch by batch."""
     cols = ["id", "day_num", "current_price_kind", "current_price_value", *ARRIVAL]
-    for keys, kind, value in ((_KEY_FIRST, "f_kind", "f_value"), (_KEY_LAST, "l_kind", "l_value")):
-        part = ends[["id", "day_num", kind, value, *keys]].copy()
-        part.columns = cols
-        yield part
+    kept = None
+    for pdf in batches:
+        ends = _day_ends(pdf if kept is None else pd.concat([kept, pdf], ignore_index=True))
+        sides = ((_KEY_FIRST, "f_kind", "f_value"), (_KEY_LAST, "l_kind", "l_value"))
+        kept = pd.concat([ends[["id", "day_num", kind, value, *keys]].set_axis(cols, axis=1) for keys, kind, value in sides], ignore_index=True)
+    if kept is not None:
+        yield kept
 
 
 def _earlier(a: pd.DataFrame, a_cols: list[str], b: pd.DataFrame, b_cols: list[str]) -> pd.Series:
@@ -181,12 +193,12 @@ HISTORY_COLUMNS = ["partition", "offset", "pos", "timestamp", "id", "symbol", "n
                    "last_updated"]
 HISTORY_CHANGES = (
     "partition int, offset long, pos int, timestamp timestamp, id string, symbol string, name string, "
-    "current_price_kind int, current_price_value double, last_updated timestamp, arrival_us long, version long"
+    "current_price_kind int, current_price_value double, event_us long, arrival_us long, version long"
 )
 HISTORY_STATE = "rows binary, version long"
 _HISTORY_INPUT = (
     "partition int, offset long, pos int, timestamp timestamp, id string, symbol string, name string, "
-    "current_price_kind int, current_price_value double, last_updated timestamp, arrival_us long"
+    "current_price_kind int, current_price_value double, event_us long, arrival_us long"
 )
 
 
@@ -236,21 +248,22 @@ def _history_update(n: int):
 def history_versions(messages: DataFrame, n: int = HISTORY_ROWS) -> DataFrame:
     """The ``n`` members latest in arrival order, re-emitted in full after every micro-batch.
 
-    Each partition first keeps only its own latest ``n`` members, so the one
-    group that merges them with the retained history receives at most ``n``
-    rows per partition, however large the batch.
+    Each partition first keeps only its own latest ``n`` members, and a fixed
+    number of tasks merges those, so the one group that joins them to the
+    retained history receives a bounded number of rows, however large the batch.
     """
     ship_package(messages.sparkSession)
     members = decoded_members(messages).select(
         "partition", "offset", "pos", F.col("kafka_timestamp").alias("timestamp"), "id", "symbol", "name",
-        *price_code(), F.col("event_at").alias("last_updated"), "arrival_us",
+        *price_code(), time_code("event_at").alias("event_us"), "arrival_us",
     )
     reduced = members.mapInPandas(_partition_latest(n), _HISTORY_INPUT)
+    reduced = reduced.repartition(HISTORY_MERGE_TASKS).mapInPandas(_partition_latest(n), _HISTORY_INPUT)
     versions = reduced.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandasWithState(
         _history_update(n), HISTORY_CHANGES, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return versions.select(
         "partition", "offset", "pos", "timestamp", "id", "symbol", "name",
         price_decode("current_price_kind", "current_price_value").alias("current_price"),
-        "last_updated", "arrival_us", "version",
+        time_decode("event_us").alias("last_updated"), "arrival_us", "version",
     )

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickflow.functions.time import hour_label
 from tickflow.operators import layers
-from tickflow.streaming.live import latest_versions, price_code, price_decode
+from tickflow.streaming.live import latest_versions, price_code, price_decode, time_code, time_decode
 from tickflow.session import ship_package
 
 ARRIVAL = ["arrival_us", "partition", "offset", "pos"]
@@ -31,7 +31,7 @@ ARRIVAL = ["arrival_us", "partition", "offset", "pos"]
 SURVIVOR = ARRIVAL + ["no_price", "no_name", "no_symbol"]
 
 SILVER_CHANGES = (
-    "id string, last_updated timestamp, name string, symbol string, current_price_kind int, "
+    "id string, event_us long, name string, symbol string, current_price_kind int, "
     "current_price_value double, arrival_us long, partition long, offset long, pos long, "
     "change int, version long"
 )
@@ -85,7 +85,7 @@ def silver_changes(raw: DataFrame, commits: DataFrame) -> DataFrame:
     bronze = layers.raw_to_bronze(layers.committed_only(raw, commits))
     arrival = layers.arrival_key()
     typed = layers.type_ticks(bronze, keep=layers.ARRIVAL_ORDER).select(
-        "id", "last_updated", "name", "symbol", *price_code(),
+        "id", time_code("last_updated").alias("event_us"), "name", "symbol", *price_code(),
         F.unix_micros(arrival["at"]).alias("arrival_us"),
         arrival["partition"].alias("partition"), arrival["offset"].alias("offset"),
         arrival["pos"].cast("long").alias("pos"),
@@ -93,11 +93,11 @@ def silver_changes(raw: DataFrame, commits: DataFrame) -> DataFrame:
         F.col("name").isNull().cast("long").alias("no_name"),
         F.col("symbol").isNull().cast("long").alias("no_symbol"),
     )
-    changes = typed.groupBy("id", "last_updated").applyInPandasWithState(
+    changes = typed.groupBy("id", "event_us").applyInPandasWithState(
         _silver_update, SILVER_CHANGES, SILVER_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return changes.select(
-        "id", "last_updated", "name", "symbol",
+        "id", time_decode("event_us").alias("last_updated"), "name", "symbol",
         price_decode("current_price_kind", "current_price_value").alias("current_price"),
         *ARRIVAL, "change", "version", F.current_timestamp().alias("processed_to_silver"),
     )
