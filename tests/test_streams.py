@@ -1,17 +1,22 @@
 """Streams against the same computation in batch, across restarts."""
 
 import json
+import os
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tickflow.operators import intraday
+from tickflow import land
+from tickflow.operators import intraday, layers
 from tickflow.plans import batch, merge, streams
 from tickflow.plans import messages as msg_jobs
 from tickflow.session import run_dir
 from tickflow.sources.lake import Lake
 from tickflow.sources.messages import read_message_stream
+from tickflow.sources.tables import read_landed_json, stream_landed_json
 from tickflow.streaming import landing, live
 from tickflow.streaming import silver as silver_stream
 
@@ -140,6 +145,31 @@ def test_silver_stream_replaces_a_later_but_earlier_arriving_row(spark, tmp_path
     assert [(r.id, r.current_price) for r in current] == [("a", 1.0)]
 
 
+def test_silver_stream_takes_files_committed_while_it_runs(spark, small, tmp_path):
+    messages, log = spark.read.parquet(f"{small}/quote_messages.parquet"), str(tmp_path / "log")
+    lake, out = Lake(str(tmp_path / "lake")), str(tmp_path / "silver")
+
+    def deliver(part):
+        messages.filter(F.col("offset") % 2 == part).write.mode("append").parquet(log)
+        landing.backfill(spark, read_message_stream(spark, log), lake)
+
+    deliver(0)
+    changes = silver_stream.silver_changes(stream_landed_json(spark, lake.landing))
+    query = changes.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "state")).start()
+    try:
+        query.processAllAvailable()
+        before = silver_stream.current_silver(spark.read.parquet(out)).count()
+        deliver(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = silver_stream.current_silver(spark.read.parquet(out)).select("id", "last_updated")
+    landed = layers.raw_to_bronze(read_landed_json(spark, lake.landing))
+    expected = layers.bronze_to_silver(landed).select("id", "last_updated")
+    assert 0 < before < found.count()
+    assert_same_rows(found.collect(), expected.collect())
+
+
 def test_streams_take_the_first_and_the_last_year(spark, tmp_path):
     """Rows made up for the test, with event times beyond those pandas can hold."""
     times = ["0001-01-01T00:00:00.000Z", "9999-12-31T23:59:59.999Z", None]
@@ -238,6 +268,39 @@ def test_progress_log_counts_messages(spark, small):
     assert sum(r.input_rows for r in batches) == spark.read.parquet(f"{small}/quote_messages.parquet").count()
 
 
+def test_progress_log_outlives_sparks_own(spark, small, tmp_path):
+    """More batches than Spark keeps updates of, one file each; the log is written while the query runs."""
+    log, lake = str(tmp_path / "log"), Lake(str(tmp_path / "lake"))
+    spark.read.parquet(f"{small}/quote_messages.parquet").limit(24).repartition(24).write.option("maxRecordsPerFile", 1).parquet(log)
+    files = sum(name.endswith(".parquet") for name in os.listdir(log))
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "10")
+    try:
+        query = landing.start_landing(spark, read_message_stream(spark, log, options={"maxFilesPerTrigger": "1"}), lake, trigger="0 seconds")
+        logger = threading.Thread(target=landing.log_progress, args=(spark, query, lake))
+        logger.start()
+        batches, deadline = [], time.time() + 90
+        while len(batches) < files and time.time() < deadline:
+            time.sleep(1)
+            if os.path.exists(f"{lake.progress_log}/_SUCCESS"):
+                batches = landing.read_progress(spark, lake).where("event = 'batch'").collect()
+        assert query.isActive
+    finally:
+        spark.conf.unset(kept)
+        query.stop()
+        logger.join()
+    assert sorted(r.batch_id for r in batches) == list(range(files)) and files > 10
+    assert landing.read_progress(spark, lake).where("event = 'stop'").count() == 1
+
+
+def test_command_lands_messages(spark, small, tmp_path):
+    log = str(tmp_path / "log")
+    spark.read.parquet(f"{small}/quote_messages.parquet").write.parquet(log)
+    for _ in range(2):
+        land.main([str(tmp_path / "lake"), "--format", "parquet", "--path", log, "--once"])
+    assert landing.read_landed(spark, Lake(str(tmp_path / "lake"))).count() == streams.land_quote_stream(spark, small).count() > 0
+
+
 def test_landing_folder_read_skips_uncommitted_files(spark, small):
     from tickflow.sources.tables import read_landed_json
 

@@ -36,18 +36,11 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_stream(spark, tables_dir, "quote_messages", MESSAGE)
 
 
-def _backfill_logged(spark: SparkSession, tables_dir: str, lake: Lake):
-    """A landing backfill that keeps every batch's progress, not only the most recent hundred, for its log."""
-    key = "spark.sql.streaming.numRecentProgressUpdates"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(landing.PROGRESS_HISTORY))
-    try:
-        return landing.backfill(spark, message_stream(spark, tables_dir), lake)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+def _backfill_logged(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
+    """A landing backfill that logs its progress beside the landed data."""
+    started = dt.datetime.now(dt.timezone.utc)
+    query = landing.start_landing(spark, message_stream(spark, tables_dir), lake, available_now=True)
+    landing.log_progress(spark, query, lake, started)
 
 
 def land_quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +51,7 @@ def land_quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     lake = Lake(run_dir(spark, "landing"))
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    query = _backfill_logged(spark, tables_dir, lake)
-    landing.write_progress_log(spark, query, lake, started)
+    _backfill_logged(spark, tables_dir, lake)
     return landing.read_landed(spark, lake)
 
 
@@ -98,9 +89,8 @@ def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The progress log of one landing backfill: start, non-empty batches, stop."""
     use_utc(spark)
     lake = Lake(run_dir(spark, "progress"))
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    query = _backfill_logged(spark, tables_dir, lake)
-    return spark.createDataFrame(landing.progress_log(query, started), landing.PROGRESS_SCHEMA)
+    _backfill_logged(spark, tables_dir, lake)
+    return landing.read_progress(spark, lake).orderBy(F.expr("array_position(array('start', 'batch', 'stop'), event)"), "batch_id")
 
 
 # ---------------------------------------------------------------- live figures

@@ -69,6 +69,12 @@ def read_landed_json(spark: SparkSession, path: str, glob: str | None = None) ->
     return raw.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("landed_file"))
 
 
+def stream_landed_json(spark: SparkSession, path: str) -> DataFrame:
+    """The landing folder as a stream: each file's rows once its batch has been committed to the sink's log."""
+    raw = spark.readStream.schema(RAW).option("mode", "PERMISSIVE").json(path)
+    return raw.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("landed_file"))
+
+
 def file_name(path: Column) -> Column:
     """The last component of a file path or URI."""
     return F.regexp_extract(path, r"([^/]+)$", 1)

@@ -22,8 +22,8 @@ from tickflow.schemas import LANDED, TICK_FIELDS
 from tickflow.sources.lake import Lake, layer_exists
 
 LANDING_TRIGGER = "30 seconds"
-# Progress updates a bounded run keeps for its log.
-PROGRESS_HISTORY = 100_000
+# Seconds between looks at a query's progress. Spark keeps the last hundred updates, far more than come in between.
+LOG_SECONDS = 1
 # Clocks are written with microseconds and an explicit zone.
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -88,30 +88,42 @@ def read_landed(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(LANDED).option("timestampFormat", LANDING_TIMESTAMP_FORMAT).json(lake.landing)
 
 
-def progress_log(query: StreamingQuery, started_at: dt.datetime | None = None) -> list[tuple]:
-    """Start, each non-empty micro-batch (input messages, duration) and stop of a query.
-
-    Durations are the trigger's execution time; input rows are messages read
-    from the source, not landed ticks.
-    """
-    events = [("start", str(query.id), None, None, None, started_at)]
-    last_at = started_at
-    for p in query.recentProgress:
-        at = dt.datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00")).replace(tzinfo=None)
-        last_at = at
-        if p.get("numInputRows", 0) > 0:
-            events.append(("batch", str(query.id), int(p["batchId"]), int(p["numInputRows"]),
-                           int(p["durationMs"].get("triggerExecution", 0)), at))
-    if not query.isActive:
-        events.append(("stop", str(query.id), None, None, None, last_at))
-    return events
-
-
 PROGRESS_SCHEMA = "event string, query_id string, batch_id bigint, input_rows bigint, duration_ms bigint, at timestamp"
 
 
-def write_progress_log(spark: SparkSession, query: StreamingQuery, lake: Lake,
-                       started_at: dt.datetime | None = None) -> None:
-    """Append a finished query's progress log to the lake, beside the landed data."""
-    rows = progress_log(query, started_at)
-    spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").parquet(lake.progress_log)
+def log_progress(spark: SparkSession, query: StreamingQuery, lake: Lake, started_at: dt.datetime | None = None,
+                 every: int = LOG_SECONDS) -> None:
+    """Append a query's start, non-empty batches and stop to the lake while it runs; returns once it has stopped.
+
+    Durations are the trigger's execution time; input rows are messages read from the source, not landed ticks.
+    An interrupt stops the query; a failure of the query is raised after its stop is logged.
+    """
+    last = -1
+
+    def write(events: list[tuple]) -> None:
+        if events:
+            rows = [(event, str(query.id), *rest) for event, *rest in events]
+            spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(lake.progress_log)
+
+    def new_batches() -> list[tuple]:
+        nonlocal last
+        found = []
+        for p in query.recentProgress:
+            if p["batchId"] > last and p["numInputRows"] > 0:
+                last, at = p["batchId"], dt.datetime.fromisoformat(p["timestamp"])
+                found.append(("batch", last, p["numInputRows"], p["durationMs"].get("triggerExecution", 0), at))
+        return found
+
+    now = lambda: dt.datetime.now(dt.timezone.utc)
+    write([("start", None, None, None, started_at or now())])
+    try:
+        while not query.awaitTermination(every):
+            write(new_batches())
+    finally:
+        query.stop()
+        write([*new_batches(), ("stop", None, None, None, now())])
+
+
+def read_progress(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The progress log of all landing runs of a lake."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(lake.progress_log)

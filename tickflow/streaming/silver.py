@@ -74,15 +74,18 @@ def _silver_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     yield pd.DataFrame(out, columns=SILVER_CHANGE_COLUMNS)
 
 
-def silver_changes(raw: DataFrame, commits: DataFrame) -> DataFrame:
+def silver_changes(raw: DataFrame, commits: DataFrame | None = None) -> DataFrame:
     """Stream of silver changes from a stream of landed rows (with ``landed_file``).
 
     Rows are filtered and typed as bronze and silver define; each output row
     is an addition (``change = 1``) or a retraction (``change = -1``) with the
-    micro-batch's stamp as ``processed_to_silver``.
+    micro-batch's stamp as ``processed_to_silver``. A stream over a landing
+    folder (:func:`~tickflow.sources.tables.stream_landed_json`) brings committed
+    files only, as they are committed. For other streams ``commits`` is the commit
+    log, which must list every file that the run will read.
     """
     ship_package(raw.sparkSession)
-    bronze = layers.raw_to_bronze(layers.committed_only(raw, commits))
+    bronze = layers.raw_to_bronze(raw if commits is None else layers.committed_only(raw, commits))
     arrival = layers.arrival_key()
     typed = layers.type_ticks(bronze, keep=layers.ARRIVAL_ORDER).select(
         "id", time_code("last_updated").alias("event_us"), "name", "symbol", *price_code(),
