@@ -13,7 +13,7 @@ def test_links_orders_and_checks_calls(spark):
         (2, 1, "l", "find", '{"city":"x"}', []), (None, None, None, None, None, None),
     ]
     calls = spark.createDataFrame([(*c, "x") for c in calls], "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>, level string")
-    results = spark.createDataFrame([(i, f"r\n{i}") for i in "abcdefghijk"] + [(None, "lost")], "call_id string, content string")
+    results = spark.createDataFrame([(1, i, f"r\n{i}") for i in "abcdefghijk"] + [(None, None, "lost")], "conv_id long, call_id string, content string")
     tools = spark.createDataFrame([("find", [("city", "string", True), ("n", "integer", False)])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
     got = {r.call_id: r for r in format_tool_calls(calls, results, tools).collect()}
     assert [got[i].level for i in "abc"] == [0, 1, 2]
@@ -23,3 +23,16 @@ def test_links_orders_and_checks_calls(spark):
     whole = {"arguments": {"city": 'Köln "x"', "n": 2}, "id": "a", "name": "find", "result": "r\na"}
     assert got["a"].json == json.dumps(whole, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
     assert format_tool_calls(calls.limit(0), results.limit(0), tools.limit(0)).count() == 0
+
+
+def test_conversations_may_use_the_same_ids(spark):
+    # Calls made up for the test.
+    calls = [(1, 1, "call_1", []), (1, 2, "call_2", ["call_1"]), (2, 1, "call_2", []), (2, 2, "call_1", ["call_2"]), (3, 1, "call_1", ["call_2"]), (None, 1, "call_1", [])]
+    calls = spark.createDataFrame([(c, t, i, "now", "{}", n) for c, t, i, n in calls], "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "call_1", "a"), (1, "call_2", "b"), (2, "call_1", "c"), (2, "call_2", "d"), (None, "call_1", "e")], "conv_id long, call_id string, content string")
+    tools = spark.createDataFrame([("now", [])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    got = {(r.conv_id, r.call_id): (r.level, r.problem, json.loads(r.json)["result"]) for r in format_tool_calls(calls, results, tools).collect()}
+    assert got == {
+        (1, "call_1"): (0, None, "a"), (1, "call_2"): (1, None, "b"), (2, "call_2"): (0, None, "d"), (2, "call_1"): (1, None, "c"),
+        (3, "call_1"): (0, "no result", None), (None, "call_1"): (0, None, "e"),
+    }

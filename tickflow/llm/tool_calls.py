@@ -17,7 +17,7 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT
 def call_levels(calls: DataFrame) -> DataFrame:
     """(call_id, level): 0 for calls that need no other call, else one more than the highest level needed.
 
-    Ids in ``needs`` that no call has are ignored. Calls that need themselves, directly or in a circle, and calls
+    Ids in ``needs`` that no call has are ignored. An id may have any type that can be compared, such as a struct with the conversation. Calls that need themselves, directly or in a circle, and calls
     that need those get no row. There is one round per level.
     """
     ids = calls.select("call_id").distinct()
@@ -37,18 +37,21 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     """One row per call with its place, what is wrong with it, and its canonical JSON.
 
     ``calls`` holds conv_id, turn, call_id, name, arguments (JSON text) and needs (ids of calls whose results it
-    uses); ``results`` call_id and content; ``tools`` name and parameters (name, type, required), one row per name.
+    uses); ``results`` conv_id, call_id and content; ``tools`` name and parameters (name, type, required), one row per name.
+    Ids count within their conversation, so others may use them again; calls and results without a conv_id form one.
     Sorting a conversation by (level, turn, call_id) puts each call after those it needs. ``problem`` is null or the
     first that applies of: no id, unknown tool, arguments aren't an object, wrong arguments (one missing, unknown
     or of another type), circular, no result. ``json`` has its keys in order and no spare white space; arguments
     that aren't JSON appear as null. Of several results of a call the smallest text counts; repeated rows of a
     call stay. Columns other than these are ignored.
     """
-    levels = call_levels(calls.where("call_id is not null").select("call_id", F.coalesce("needs", F.array().cast("array<string>")).alias("needs")))
-    answers = results.where("call_id is not null").groupBy("call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    key = lambda call_id: F.struct("conv_id", call_id.alias("call_id"))
+    needs = F.transform(F.coalesce("needs", F.array().cast("array<string>")), key)
+    levels = call_levels(calls.where("call_id is not null").select(key(F.col("call_id")).alias("call_id"), needs.alias("needs"))).withColumnRenamed("call_id", "key")
+    answers = results.where("call_id is not null").groupBy(key(F.col("call_id")).alias("key")).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     # The list of tools is joined without a hint: it is broadcast only if Spark measures it to be small.
-    rows = calls.select("conv_id", "turn", "call_id", "name", F.try_parse_json("arguments").alias("parsed"))
-    rows = rows.join(tools.select("name", "parameters"), "name", "left").join(levels, "call_id", "left").join(answers, "call_id", "left")
+    rows = calls.select("conv_id", "turn", "call_id", "name", key(F.col("call_id")).alias("key"), F.try_parse_json("arguments").alias("parsed"))
+    rows = rows.join(tools.select("name", "parameters"), "name", "left").join(levels, "key", "left").join(answers, "key", "left")
     rows = rows.withColumn("given", F.expr("if(schema_of_variant(parsed) like 'OBJECT%', try_variant_get(parsed, '$', 'map<string,variant>'), null)"))
     pattern = F.create_map(*(F.lit(x) for pair in TYPES.items() for x in pair))
 
