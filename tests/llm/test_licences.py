@@ -12,4 +12,13 @@ def test_names_families_and_leaves_other_text(spark, small):
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, label int")
     got = {(r.doc_id, r.line): r.family for r in find_licences(docs, *model).collect()}
     assert got == {(1, 1): "Apache", (2, 0): "MIT", (3, 0): "Creative Commons", (4, 0): "GPL", (5, 0): "unknown", (9, 1): "BSD"}
+    # Notices in common wordings, and sentences made up for the test that grant nothing.
+    lines = {
+        "MIT License": "MIT", "License: MIT": "MIT", "Licensed under GPLv3": "GPL", "Licensed under the BSD 3-Clause License": "BSD", "Released under the ISC License.": "ISC",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "LGPL",
+        "Licensed under the GNU Affero General Public License": "AGPL", "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "The museum has a licence to show the film.": "unknown", "He wrote a long book on copyright and the MIT License in schools.": "unknown",
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {list(lines)[r.doc_id]: r.family for r in find_licences(docs, *model).collect()} == lines
     assert find_licences(docs.limit(0), *fit_licences(docs.limit(0))).count() == 0

@@ -46,17 +46,57 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0.",
     ],
+    "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "AGPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"],
+    "Boost": ["Distributed under the Boost Software License, Version 1.0."],
+    "Eclipse": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
 }
+#: What short notices call the licences of each family.
+NAMES = {
+    "Apache": ["Apache License", "Apache 2.0", "Apache License 2.0", "Apache-2.0"],
+    "MIT": ["MIT", "MIT License"],
+    "BSD": ["BSD", "BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-3-Clause", "BSD-2-Clause"],
+    "GPL": ["GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0", "GNU GPL", "GNU General Public License"],
+    "MPL": ["MPL", "MPL 2.0", "Mozilla Public License", "Mozilla Public License 2.0"],
+    "Creative Commons": ["CC BY 4.0", "CC BY-SA 4.0", "CC0", "Creative Commons"],
+    "LGPL": ["LGPL", "LGPLv2.1", "LGPLv3", "LGPL-2.1", "LGPL-3.0", "GNU LGPL", "GNU Lesser General Public License"],
+    "AGPL": ["AGPL", "AGPLv3", "AGPL-3.0", "GNU AGPL", "GNU Affero General Public License"],
+    "ISC": ["ISC", "ISC License"],
+    "Unlicense": ["Unlicense", "The Unlicense"],
+    "zlib": ["zlib", "zlib License"],
+    "Boost": ["BSL-1.0", "Boost Software License"],
+    "Eclipse": ["EPL", "EPL-2.0", "Eclipse Public License"],
+}
+#: How short notices go on about a name.
+PHRASES = ["{}", "License: {}", "Licensed under {}", "Licensed under the {}", "Released under the {}", "This project is licensed under the terms of the {}", "SPDX-License-Identifier: {}"]
 #: Sentences on licences and permission that grant nothing.
 OTHER = [
     "You need a driving licence and the permission of the owner before you may use this car.",
     "All rights reserved. No part of this work may be copied without written permission.",
     "The new license fee for public television was under discussion in the general assembly.",
     "Copyright law and the terms of free trade are subject to international agreements.",
+    "The driver lost the license after the accident.",
+    "She gave permission to publish the letters.",
+    "The shop needs a licence to sell wine.",
+    "Copyright protects the author of a book for many years.",
+]
+#: More of them, kept from the fit to tell how sure it must be.
+HELD_OTHER = [
+    "His fishing licence ran out in the spring.",
+    "Nobody may enter the building without permission from the guard.",
+    "The court heard a case on copyright in old photographs.",
+    "Pilots renew their license every two years.",
+    "The new tax is meant to redistribute income.",
+    "Copyright 2019 by the authors. All rights reserved.",
+    "The band was granted a licence to play in the park.",
+    "Ask your parents for permission before you call.",
 ]
 UNKNOWN = "unknown"
 #: Every notice has one of these word parts; a paragraph without any is not about licensing.
-TOPIC = "(?i)licen[sc]|copyright|permission|redistribut"
+TOPIC = r"(?i)licen[sc]|copyright|permission|redistribut|public domain|\b[al]?gpl|released under"
 #: Corpus paragraphs that the fit takes, at most, as examples without a notice.
 SAMPLE_ROWS = 2000
 MIN_OVERLAP = 0.5
@@ -85,6 +125,11 @@ def _notice_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(i, t) for i, family in enumerate(NOTICES) for t in NOTICES[family]], "label int, text string")
 
 
+def _short_notices(spark: SparkSession) -> DataFrame:
+    rows = [(i, name, phrase.format(name)) for i, family in enumerate(NOTICES) for name in NAMES[family] for phrase in PHRASES]
+    return spark.createDataFrame(rows, "label int, notice string, text string")
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """(doc_id, line, text) of the lines that speak of licensing."""
     found = docs.where(F.col("text").rlike(TOPIC)).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
@@ -95,18 +140,22 @@ def fit_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[Logis
     """The classifier, and the probability that a family needs.
 
     Examples are all stretches of at least half of a notice, against other sentences and a bounded sample of
-    documents' first lines. A third of the latter is held out: at most one in a hundred may pass for a notice.
+    documents' first lines; short notices count whole. Sentences that speak of licensing but grant nothing are held
+    out: at most one in a hundred may pass for a notice.
     """
     spark = docs.sparkSession
     words = _notice_table(spark).withColumn("words", F.split("text", " "))
     half = words.withColumn("size", F.explode(F.sequence(F.greatest(F.lit(1), F.ceil(F.size("words") / 2).cast("int")), F.size("words"))))
     parts = half.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)))
-    parts = parts.select("label", F.col("text").alias("notice"), F.array_join(F.slice("words", "at", "size"), " ").alias("text")).where(F.col("text").rlike(TOPIC))
+    parts = parts.select("label", F.col("text").alias("notice"), F.array_join(F.slice("words", "at", "size"), " ").alias("text")).where(F.col("text").rlike(TOPIC)).union(_short_notices(spark))
     # Long notices have many more stretches than short ones, but each notice weighs the same.
     parts = parts.join(parts.groupBy("notice").agg((NOTICE_WEIGHT / F.count("text")).alias("weight")), "notice").select("label", "text", "weight")
     first = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select(F.substring_index("text", "\n", 1).alias("text"))
-    other = first.where(~F.col("text").rlike(TOPIC)).union(spark.createDataFrame([(t,) for t in OTHER * 20], "text string"))
-    rows = parts.union(other.select(F.lit(len(NOTICES)).alias("label"), "text", F.lit(1.0).alias("weight"))).withColumn("held", (F.col("label") == len(NOTICES)) & (F.abs(F.xxhash64("text")) % 3 == 0))
+    none = F.lit(len(NOTICES)).alias("label")
+    other = first.where(~F.col("text").rlike(TOPIC)).select(none, "text", F.lit(1.0).alias("weight"), F.lit(False).alias("held"))
+    for sentences, held in ((OTHER, False), (HELD_OTHER, True)):
+        other = other.union(spark.createDataFrame([(t,) for t in sentences], "text string").select(none, "text", F.lit(NOTICE_WEIGHT), F.lit(held)))
+    rows = parts.withColumn("held", F.lit(False)).union(other)
     rows = frozen(_features(rows).select("label", "held", "weight", "features"), "licence-examples")
     model = LogisticRegression(maxIter=40, regParam=0.002, elasticNetParam=0.5, family="multinomial", weightCol="weight").fit(rows.where("not held"))
     sure = _best(model.transform(rows.where("held"))).agg(F.percentile("probability_", F.lit(0.99))).first()[0]
@@ -123,15 +172,23 @@ def find_licences(docs: DataFrame, model: LogisticRegressionModel, sure: float)
     """(doc_id, line, family, probability, overlap) of each line, numbered from 0, that speaks of licensing.
 
     ``family`` is "unknown" where the classifier isn't sure or no notice of the family confirms it; ``overlap`` is
-    the largest share of runs of three words in common with such a notice, of the shorter of both. Null and empty
+    the largest share of runs of three words in common with such a notice, of the shorter of both. A line that names
+    a licence of the family is also compared by runs of two words, of which its own share with short notices counts. Null and empty
     texts give no rows, repeated documents repeated ones. Other columns are ignored.
     """
     notices = _notice_table(docs.sparkSession).select("label", _runs(_words("text"), 3).alias("runs")).groupBy("label").agg(F.collect_list("runs").alias("notices"))
+    short = _short_notices(docs.sparkSession).select("label", _words("notice").alias("name"), _runs(_words("text"), 2).alias("pairs"))
+    short = short.groupBy("label").agg(F.collect_set(F.array_join("name", " ")).alias("names"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
+    notices = notices.join(short, "label")
     scored = _best(model.transform(_features(paragraphs(docs)))).withColumn("runs", F.array_distinct(_runs(F.col("words"), 3)))
     # One row per family: a handful, whatever the corpus.
     rows = scored.join(F.broadcast(notices), F.col("label_") == F.col("label"), "left")
     shared = F.transform("notices", lambda n: F.size(F.array_intersect("runs", n)) / F.greatest(F.least(F.size("runs"), F.size(n)), F.lit(1)))
-    rows = rows.withColumn("overlap", F.coalesce(F.array_max(shared), F.lit(0.0)))
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    named = F.exists("names", lambda n: F.contains(line, F.concat(F.lit(" "), n, F.lit(" "))))
+    own = F.array_distinct(_runs(F.col("words"), 2))
+    brief = F.when(named, F.size(F.array_intersect(own, "pairs")) / F.greatest(F.size(own), F.lit(1)))
+    rows = rows.withColumn("overlap", F.coalesce(F.greatest(F.array_max(shared), brief), F.lit(0.0)))
     names = F.array(*map(F.lit, NOTICES))
     known = (F.col("probability_") >= sure) & (F.col("overlap") >= MIN_OVERLAP)
     return rows.select("doc_id", "line", F.when(known, F.get(names, "label_")).otherwise(UNKNOWN).alias("family"), F.col("probability_").alias("probability"), "overlap")
