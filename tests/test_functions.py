@@ -91,9 +91,12 @@ def test_only_one_complete_document_decodes(spark):
     bad = ['[{"id":"a"}] junk', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '[{"id":"a"}],[]', "[{'id':'a'}]", '[{"id":"a"}]]', '{"id":"a"}]', "", "null", '[{"id":"a"}, 5]', '[{"id":"a"']
     rows = spark.createDataFrame([(b,) for b in good + bad], "b string").select("b", decode_payload("b").alias("p")).collect()
     assert [r.b for r in rows if r.p is not None] == good
-    quoted = [('[{"id":"a","current_price":"NaN"},{"id":"b","current_price" : "-Infinity"},{"id":"NaN","current_price":2}]',)]
+    quoted = [('[{"id":"a","current_price":"NaN"},{"id":"b","current_price" : "-Infinity"},{"id":"NaN","current_price":2},{"id":"c","current_price":"2"}]',)]
     found = spark.createDataFrame(quoted, "b string").select(decode_payload("b").alias("p")).first().p
-    assert [(t.id, t.current_price) for t in found] == [("a", None), ("b", None), ("NaN", 2.0)]
+    assert str([(t.id, t.current_price) for t in found]) == str([("a", math.nan), ("b", -math.inf), ("NaN", 2.0), ("c", None)])
+    numbers = [('[{"id":1.50,"name": -0.10e5,"symbol":"\\"id\\":7","current_price":1.50}]',)]
+    tick = spark.createDataFrame(numbers, "b string").select(decode_payload("b").alias("p")).first().p[0]
+    assert (tick.id, tick.name, tick.symbol, tick.current_price) == ("1.50", "-0.10e5", '"id":7', 1.5)
 
 
 def test_forecast_figures(spark):

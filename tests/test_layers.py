@@ -55,6 +55,27 @@ def test_silver_survivor_ignores_input_order(spark):
     assert [r.current_price for r in silver.collect()] == [1.0]
 
 
+@pytest.mark.parametrize("keep", [("offset", None, 5), ("pos", None, 0), ("kafka_timestamp", None, "2024-01-02T03:00:00.000Z"),
+                                  ("current_price", 2.0, None), ("name", "N", None), ("symbol", "s", None),
+                                  ("current_price", 2.0, float("nan")), ("name", "A", "a"), ("symbol", "a", "é")])
+def test_survivor_among_rows_tied_up_to_one_field(spark, keep):
+    """A missing part of the arrival comes first, a missing value last, then the smaller value; the earlier fields decide."""
+    column, winner, loser = keep
+    base = dict(topic="quotes", partition=0, offset=1, pos=1, kafka_timestamp="2024-01-02T03:00:00.000Z", ingested_at="x", id="a", symbol="s",
+                name="N", current_price=3.0, last_updated="2024-01-02T02:30:00Z", landed_file="f")
+    rows = [{**base, column: loser}, {**base, column: winner}]
+    later = {"current_price": [("name", "Z", "A")], "name": [("symbol", "z", "a")]}.get(column, [])
+    for name, first, second in later:
+        rows[1][name], rows[0][name] = first, second
+    raw = spark.createDataFrame([tuple(r[c.split()[0]] for c in RAW_DDL.split(", ")) for r in rows], RAW_DDL)
+    for table in (raw, raw.orderBy(F.monotonically_increasing_id().desc())):
+        silver = layers.bronze_to_silver(layers.raw_to_bronze(table)).first()
+        if column in silver.asDict():
+            assert silver[column] == winner
+    conflicts = layers.dedup_conflicts(layers.raw_to_bronze(raw)).collect()
+    assert [c.kept_price for c in conflicts] == ([winner] if column == "current_price" else [])
+
+
 def test_dedup_is_idempotent(spark, small):
     silver = batch.silver_plan(batch.open_tables(spark, small))
     again = layers.dedup_ticks(silver.withColumn("kafka_timestamp", F.lit(None).cast("string"))

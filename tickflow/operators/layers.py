@@ -26,10 +26,6 @@ from tickflow.sources.lake import sql_over_layer
 # Arrival order of raw rows; it stands in for the row order of a consumer.
 ARRIVAL_ORDER = ["kafka_timestamp", "partition", "offset", "pos"]
 
-_FAR_FUTURE = "9999-12-31 23:59:59"
-_MAX_LONG = 9223372036854775807
-
-
 def stamp(now: str | Column | None = None) -> Column:
     """One processing time for a whole query: the current time or a given one."""
     if now is None:
@@ -37,32 +33,28 @@ def stamp(now: str | Column | None = None) -> Column:
     return now if isinstance(now, Column) else F.lit(now).cast("timestamp")
 
 
-def arrival_key(prefix: str = "") -> Column:
-    """A struct that orders rows by arrival; missing parts sort last."""
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
-
+def arrival_key() -> Column:
+    """A struct that orders rows by arrival; a missing part sorts first, as nulls do in Spark's structs."""
     return F.struct(
-        F.coalesce(arrival_instant(c("kafka_timestamp")), F.lit(_FAR_FUTURE).cast("timestamp")).alias("at"),
-        F.coalesce(c("partition").cast("long"), F.lit(_MAX_LONG)).alias("partition"),
-        F.coalesce(c("offset"), F.lit(_MAX_LONG)).alias("offset"),
-        F.coalesce(c("pos"), F.lit(2147483647)).alias("pos"),
+        arrival_instant("kafka_timestamp").alias("at"),
+        F.col("partition").cast("long").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+        F.col("pos").cast("int").alias("pos"),
     )
 
 
+# Values that decide between rows alike in arrival and completeness: the smallest first, NaN last.
+TIE_ORDER = ["current_price", "name", "symbol"]
+
+
 def survivor_key() -> Column:
     """Order of rows competing for one silver key: arrival first, then completeness.
 
     Copies of a row can share one arrival position while one of them lacks a
     value; among such ties the row with a price, then a name, then a symbol,
-    comes first.
+    comes first. What is still tied is decided by the values in ``TIE_ORDER``.
     """
-    return F.struct(
-        arrival_key().alias("arrival"),
-        F.col("current_price").isNull().alias("no_price"),
-        F.col("name").isNull().alias("no_name"),
-        F.col("symbol").isNull().alias("no_symbol"),
-    )
+    return F.struct(arrival_key().alias("arrival"), *[F.col(c).isNull().alias(f"no_{c}") for c in TIE_ORDER])
 
 
 def committed_only(landed: DataFrame, commits: DataFrame) -> DataFrame:
@@ -119,14 +111,15 @@ def type_ticks(bronze: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
 
 def dedup_ticks(typed: DataFrame, keys: tuple[str, ...] = ("id", "last_updated"),
                 order: Column | None = None) -> DataFrame:
-    """One row per key: the first in ``order`` (by default arrival order) wins.
+    """One row per key: the first in ``order`` (by default the survivors' order) wins.
 
     Written as a min over a struct that leads with the order key, so each
     map task pre-aggregates its rows and a hot key sends one row per task
     through the shuffle instead of all of its rows.
     """
     order = survivor_key() if order is None else order
-    payload = [c for c in typed.columns if c not in keys and c not in ARRIVAL_ORDER]
+    others = [c for c in typed.columns if c not in (*keys, *ARRIVAL_ORDER, *TIE_ORDER)]
+    payload = [c for c in TIE_ORDER if c in typed.columns] + others
     best = F.min(F.struct(order.alias("_k"), *[F.col(c) for c in payload])).alias("_best")
     return typed.groupBy(*keys).agg(best).select(*keys, *[F.col("_best." + c).alias(c) for c in payload])
 
@@ -196,8 +189,7 @@ def dedup_conflicts(bronze: DataFrame) -> DataFrame:
     typed = type_ticks(bronze, keep=ARRIVAL_ORDER)
     per_price = typed.groupBy("id", "last_updated", "current_price").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(survivor_key().alias("k"), F.col("name"), F.col("symbol"),
-                       F.col("current_price").alias("p"))).alias("first"),
+        F.min(F.struct(survivor_key().alias("k"), *TIE_ORDER)).alias("first"),
     )
     return (
         per_price.groupBy("id", "last_updated")
@@ -207,7 +199,7 @@ def dedup_conflicts(bronze: DataFrame) -> DataFrame:
             F.min("first").alias("first"),
         )
         .filter(F.col("distinct_prices") > 1)
-        .select("id", "last_updated", "rows", "distinct_prices", F.col("first.p").alias("kept_price"))
+        .select("id", "last_updated", "rows", "distinct_prices", F.col("first.current_price").alias("kept_price"))
     )
 
 

@@ -69,12 +69,13 @@ def flatten_ticks(messages: DataFrame, envelope: tuple[str, ...] = ("topic", "pa
 
 def decode_report(messages: DataFrame) -> DataFrame:
     """How each message's body decodes, and how many rows and keyed rows it lands."""
-    decoded = decode_payload(F.col("value"))
-    shape = payload_shape(F.col("value"))
-    return messages.select(
+    # A column of its own, so that each body is decoded once however often the result is used.
+    bodies = messages.select("partition", "offset", "value", decode_payload("value").alias("decoded"))
+    decoded = F.col("decoded")
+    return bodies.select(
         "partition",
         "offset",
-        shape.alias("outcome"),
+        payload_shape("value", decoded).alias("outcome"),
         F.when(decoded.isNotNull(), F.size(decoded)).alias("members"),
         F.when(decoded.isNotNull(), F.size(F.filter(decoded, lambda x: x["id"].isNotNull()))).alias("keyed_members"),
     )
@@ -82,18 +83,11 @@ def decode_report(messages: DataFrame) -> DataFrame:
 
 def peek_messages(messages: DataFrame) -> DataFrame:
     """Per partition, the message with the lowest and the highest offset, body as text."""
-    msg = F.struct("offset", "timestamp", F.col("value").cast("string").alias("payload"))
-    ends = messages.groupBy("partition").agg(
-        F.min_by(msg, F.col("offset")).alias("first"), F.max_by(msg, F.col("offset")).alias("latest")
-    )
-    both = ends.select(
-        "partition",
-        F.explode(F.array(
-            F.struct(F.lit("first").alias("which"), F.col("first").alias("m")),
-            F.struct(F.lit("latest").alias("which"), F.col("latest").alias("m")),
-        )).alias("e"),
-    )
-    return both.select("partition", "e.which", "e.m.offset", "e.m.timestamp", "e.m.payload")
+    # The ends are found from the narrow columns, so only their bodies are read into the result.
+    ends = messages.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("latest"))
+    wanted = ends.select("partition", F.expr("stack(2, 'first', first, 'latest', latest)").alias("which", "offset"))
+    found = messages.select("partition", "offset", "timestamp", "value").join(wanted, ["partition", "offset"])
+    return found.select("partition", "which", "offset", "timestamp", F.col("value").cast("string").alias("payload"))
 
 
 def pack_snapshots(landed: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ typed AS (
 )"""
 
 # Arrival order, then the most complete copy, then values, as silver picks its survivor.
-SURVIVOR_ORDER = """kafka_timestamp, "partition", "offset", pos, current_price IS NULL, name IS NULL,
-    symbol IS NULL, name, symbol, current_price"""
+SURVIVOR_ORDER = """kafka_timestamp NULLS FIRST, "partition" NULLS FIRST, "offset" NULLS FIRST, pos NULLS FIRST, current_price IS NULL, name IS NULL,
+    symbol IS NULL, current_price, name, symbol"""
 
 SILVER_CTE = rf"""
 silver AS (
