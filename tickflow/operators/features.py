@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.stats import exact_mean
 from tickflow.functions.time import hour_label, hour_start
 
 EXACT = "exact"
@@ -26,7 +27,7 @@ def hourly_average(ticks: DataFrame, key: str = "name", hour: str = "date_hour_r
     return (
         ticks.filter(F.col(key).isNotNull() & F.col(hour).isNotNull())
         .groupBy(key, hour)
-        .agg(F.avg(price).alias("avg_price"))
+        .agg(exact_mean(price).alias("avg_price"))
     )
 
 
@@ -40,7 +41,7 @@ def hourly_average_by_id(silver: DataFrame) -> DataFrame:
     timed = silver.filter(F.col("id").isNotNull() & F.col("last_updated").isNotNull())
     if "_bucket" not in timed.columns:
         timed = timed.withColumn("_bucket", F.date_trunc("hour", "last_updated"))
-    means = timed.groupBy("id", "_bucket").agg(F.avg("current_price").alias("avg_price"))
+    means = timed.groupBy("id", "_bucket").agg(exact_mean("current_price").alias("avg_price"))
     return means.select("id", hour_label("_bucket").alias("hour"), "avg_price")
 
 

@@ -181,6 +181,19 @@ def predict_forest(trees: list[dict[str, list]], x: np.ndarray) -> np.ndarray:
     return out / len(trees)
 
 
+def predict_rows(trees: list[dict[str, list]], x: np.ndarray) -> np.ndarray:
+    """The same means for many rows: all trees are walked at once, one level at a time."""
+    feature, threshold, value = (np.array([t[c] for t in trees]) for c in ("feature", "threshold", "value"))
+    tree, row = np.arange(len(trees))[:, None], np.arange(len(x))[None, :]
+    node = np.zeros((len(trees), len(x)), dtype=np.int64)
+    while True:
+        f = feature[tree, node]
+        if (f < 0).all():
+            return value[tree, node].mean(axis=0)
+        child = 2 * node + np.where(x[row, f] <= threshold[tree, node], 1, 2)
+        node = np.where(f >= 0, child, node)
+
+
 def group_seed(seed: int, key: str) -> int:
     """A stable per-group seed, so each asset's forest repeats run after run."""
     return (seed * 1_000_003 + zlib.crc32(key.encode("utf-8"))) % (2**32)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators import backtest
 from tickflow.operators import features as feat
 from tickflow.operators import forecast as fc
 from tickflow.operators import forest, layers
@@ -103,6 +104,13 @@ def forecast_every_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_assets(features, frozen(fit_asset_forests(features), "asset-forests"))
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hour's forecast by a forest of the asset's earlier days, with its error against the observed mean."""
+    t = open_tables(spark, tables_dir)
+    forecasts = backtest.rolling_forecasts(id_features(bronze_plan(t)), fc.LAG_COLUMNS, FORECAST_SEED)
+    return backtest.with_errors(forecasts).withColumnRenamed("id", "asset_id")
+
+
 def fit_price_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits every asset's forest and stores it, so scoring needs no retraining.
 

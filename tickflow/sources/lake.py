@@ -41,6 +41,10 @@ class Lake:
     def progress_log(self) -> str:
         return self.path("raw/_progress/quotes")
 
+    @property
+    def compacted(self) -> str:
+        return self.path("raw/quotes_compacted")
+
     @property
     def bronze(self) -> str:
         return self.path("bronze/quotes")
@@ -53,6 +57,10 @@ class Lake:
     def silver(self) -> str:
         return self.path("silver/quotes")
 
+    @property
+    def repaired(self) -> str:
+        return self.path("silver/quotes_repaired")
+
     @property
     def gold(self) -> str:
         return self.path("gold/quotes")
