@@ -1,14 +1,13 @@
 """Silver built continuously from landed files, and the hourly mean kept live.
 
-The silver stream keeps, per asset id and parsed event instant, the arrival key
-of the row it has kept so far. A row that arrives later in the stream but
-earlier in arrival order (a slower partition, a replayed file) replaces the
-kept one: the stream appends a retraction of the old row and the new row, so
-the change table stays append-only and downstream sums can be corrected.
-
-The hourly stream reads the silver change table as its own stream and keeps,
-per display name and hour, an exact running sum and counts, appending the
-hour's new mean each time it changes. Neither stream cuts off late data.
+The silver stream keeps one state per asset and time bucket: a table of the rows it has kept there, one per parsed
+event instant. Each micro-batch's rows of a bucket are merged into it in one go. A row that arrives later in the
+stream but earlier in arrival order (a slower partition, a replayed file) replaces the kept one: the stream appends a
+retraction of the old row and the new row, so the change table stays append-only and downstream sums can be corrected.
+
+The hourly stream reads the silver change table as its own stream and keeps, per display name and day, an exact
+running sum and counts of each hour, appending the hour's new mean each time it changes. Neither stream cuts off
+late data.
 """
 
 from __future__ import annotations
@@ -23,58 +22,55 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickflow.functions.time import hour_label
 from tickflow.operators import layers
-from tickflow.streaming.live import latest_versions, price_code, price_decode, time_code, time_decode
 from tickflow.session import ship_package
+from tickflow.streaming.live import _from_bytes, _to_bytes, latest_versions, price_code, price_decode, time_code, time_decode
 
 ARRIVAL = ["arrival_us", "partition", "offset", "pos"]
-# Survivor order: arrival, then the most complete copy (as the batch silver job picks it).
-SURVIVOR = ARRIVAL + ["no_price", "no_name", "no_symbol"]
+# Stands for a missing part of the arrival, which sorts first.
+NO_PART = -(1 << 63)
+# Survivor order, as the batch silver job has it: arrival, the most complete copy, then the smallest values with NaN last.
+SURVIVOR = ARRIVAL + ["no_price", "no_name", "no_symbol", "current_price_kind", "current_price_value", "name_text", "symbol_text"]
+# Days that one state of the silver stream covers. Shorter buckets suit assets with more ticks a day than a task should hold.
+BUCKET_DAYS = 1.0
 
 SILVER_CHANGES = (
     "id string, event_us long, name string, symbol string, current_price_kind int, "
     "current_price_value double, arrival_us long, partition long, offset long, pos long, "
     "change int, version long"
 )
-SILVER_STATE = (
-    "arrival_us long, partition long, offset long, pos long, no_price long, no_name long, no_symbol long, "
-    "name string, symbol string, kind int, value double, version long"
-)
-
-
 SILVER_CHANGE_COLUMNS = [f.split()[0] for f in SILVER_CHANGES.split(", ")]
-_TIE_BREAK = SURVIVOR + ["name", "symbol", "current_price_value"]
-
-
-def _first_row(pdf: pd.DataFrame) -> tuple:
-    """The group's survivor among this batch's rows, as a plain tuple of the columns used below."""
-    if len(pdf) > 1:
-        pdf = pdf.sort_values(_TIE_BREAK, kind="mergesort", na_position="first")
-    r = pdf.iloc[0]
-    return (tuple(int(r[c]) for c in SURVIVOR), r["name"], r["symbol"], int(r["current_price_kind"]),
-            float(r["current_price_value"]))
+_STATE = "rows binary"
 
 
 def _silver_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    kept = state.get if state.exists else None
-    best = None
+    """Merge a micro-batch's rows of one bucket into the kept ones, and tell what changed."""
+    kept = _from_bytes(state.get[0]) if state.exists else None
+    before = kept
     for pdf in batches:
-        candidate = _first_row(pdf)
-        if best is None or candidate[0] < best[0]:
-            best = candidate
-    old_key = tuple(kept[0:7]) if kept is not None else None
-    if old_key is not None and not best[0] < old_key:
+        new = pdf.drop(columns=["bucket"]).assign(version=0)
+        rows = new if kept is None else pd.concat([kept, new], ignore_index=True)
+        texts = rows[["name", "symbol"]].fillna("").set_axis(["name_text", "symbol_text"], axis=1)
+        # The sort is stable and kept rows stand first, so a row doesn't replace its equal.
+        order = pd.concat([rows, texts], axis=1).sort_values(["event_us", *SURVIVOR], kind="stable").index
+        kept = rows.loc[order].drop_duplicates("event_us").reset_index(drop=True)
+    is_new = kept["version"] == 0
+    if not is_new.any():
         return
-    version = (kept[11] if kept is not None else 0) + 1
-    rank, name, symbol, kind, value = best
-    out = []
-    if kept is not None:
-        out.append((key[0], key[1], kept[7], kept[8], kept[9], kept[10], *old_key[0:4], -1, version))
-    out.append((key[0], key[1], name, symbol, kind, value, *rank[0:4], 1, version))
-    state.update((*rank, name, symbol, kind, value, version))
-    yield pd.DataFrame(out, columns=SILVER_CHANGE_COLUMNS)
+    added, retracted = kept[is_new], kept.iloc[:0]
+    if before is not None:
+        retracted = before[before["event_us"].isin(added["event_us"])]
+        versions = retracted.set_index("event_us")["version"]
+        kept.loc[is_new, "version"] = added["event_us"].map(versions).fillna(0).astype("int64") + 1
+    else:
+        kept["version"] = 1
+    state.update((_to_bytes(kept),))
+    added = kept[is_new]
+    # A retraction carries the version of the row that takes its place.
+    retracted = retracted.assign(version=retracted["version"] + 1)
+    yield pd.concat([retracted.assign(change=-1), added.assign(change=1)], ignore_index=True)[SILVER_CHANGE_COLUMNS]
 
 
-def silver_changes(raw: DataFrame, commits: DataFrame | None = None) -> DataFrame:
+def silver_changes(raw: DataFrame, commits: DataFrame | None = None, bucket_days: float = BUCKET_DAYS) -> DataFrame:
     """Stream of silver changes from a stream of landed rows (with ``landed_file``).
 
     Rows are filtered and typed as bronze and silver define; each output row
@@ -82,22 +78,21 @@ def silver_changes(raw: DataFrame, commits: DataFrame | None = None) -> DataFram
     micro-batch's stamp as ``processed_to_silver``. A stream over a landing
     folder (:func:`~tickflow.sources.tables.stream_landed_json`) brings committed
     files only, as they are committed. For other streams ``commits`` is the commit
-    log, which must list every file that the run will read.
+    log, which must list every file that the run will read. ``bucket_days`` stays the same
+    for the life of a checkpoint.
     """
     ship_package(raw.sparkSession)
     bronze = layers.raw_to_bronze(raw if commits is None else layers.committed_only(raw, commits))
     arrival = layers.arrival_key()
+    part = lambda c: F.coalesce(c.cast("long"), F.lit(NO_PART))
+    event = time_code("last_updated")
     typed = layers.type_ticks(bronze, keep=layers.ARRIVAL_ORDER).select(
-        "id", time_code("last_updated").alias("event_us"), "name", "symbol", *price_code(),
-        F.unix_micros(arrival["at"]).alias("arrival_us"),
-        arrival["partition"].alias("partition"), arrival["offset"].alias("offset"),
-        arrival["pos"].cast("long").alias("pos"),
-        F.col("current_price").isNull().cast("long").alias("no_price"),
-        F.col("name").isNull().cast("long").alias("no_name"),
-        F.col("symbol").isNull().cast("long").alias("no_symbol"),
+        "id", F.floor(event / int(bucket_days * 86_400_000_000)).alias("bucket"), event.alias("event_us"), "name", "symbol", *price_code(),
+        part(F.unix_micros(arrival["at"])).alias("arrival_us"), *[part(arrival[c]).alias(c) for c in ARRIVAL[1:]],
+        *[F.col(c).isNull().cast("long").alias(f"no_{alias}") for c, alias in (("current_price", "price"), ("name", "name"), ("symbol", "symbol"))],
     )
-    changes = typed.groupBy("id", "event_us").applyInPandasWithState(
-        _silver_update, SILVER_CHANGES, SILVER_STATE, "append", GroupStateTimeout.NoTimeout
+    changes = typed.groupBy("id", "bucket").applyInPandasWithState(
+        _silver_update, SILVER_CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout
     )
     return changes.select(
         "id", time_decode("event_us").alias("last_updated"), "name", "symbol",
@@ -121,43 +116,41 @@ def current_silver(changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- hourly mean
 
 HOURLY_CHANGES = "name string, date_hour_ref string, avg_kind int, avg_value double, rows long, version long"
-HOURLY_STATE = "sum_hi double, sum_lo double, numbers long, nans long, rows long, version long"
+_SUMS = ["date_hour_ref", "sum_hi", "sum_lo", "numbers", "nans", "rows", "version"]
 
 
 def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    hi, lo, numbers, nans, rows, version = state.get if state.exists else (0.0, 0.0, 0, 0, 0, 0)
-    parts = [hi, lo]
+    """Add a micro-batch's changes of one name and day to the sums of its hours."""
+    sums = {row[0]: row for row in _from_bytes(state.get[0]).itertuples(index=False, name=None)} if state.exists else {}
+    touched = set()
     for pdf in batches:
-        sign = pdf["change"].astype("int64")
-        kind = pdf["current_price_kind"].astype("int64")
-        rows += int(sign.sum())
-        nans += int(sign[kind == 2].sum())
-        is_num = kind == 0
-        numbers += int(sign[is_num].sum())
-        parts.extend((pdf["current_price_value"][is_num] * sign[is_num]).tolist())
-    total = math.fsum(parts)
-    lo = math.fsum(parts + [-total])
-    hi = total
-    version += 1
-    state.update((hi, lo, numbers, nans, rows, version))
-    if nans > 0:
-        kind, value = 2, 0.0
-    elif numbers == 0:
-        kind, value = 1, 0.0
-    else:
-        kind, value = 0, hi / numbers
-    yield pd.DataFrame([(key[0], key[1], kind, value, rows, version)],
-                       columns=["name", "date_hour_ref", "avg_kind", "avg_value", "rows", "version"])
+        pdf = pdf.assign(signed=pdf["current_price_value"] * pdf["change"])
+        for hour, rows in pdf.groupby("date_hour_ref", sort=False):
+            _, hi, lo, numbers, nans, count, version = sums.get(hour, (hour, 0.0, 0.0, 0, 0, 0, 0))
+            change, kind = rows["change"].to_numpy(), rows["current_price_kind"].to_numpy()
+            # The sum is kept in two parts, so that what was added can be taken away again without a trace.
+            parts = [hi, lo, *rows["signed"].to_numpy()[kind == 0]]
+            hi = math.fsum(parts)
+            lo = math.fsum([*parts, -hi]) if math.isfinite(hi) else 0.0
+            version += hour not in touched
+            touched.add(hour)
+            sums[hour] = hour, hi, lo, numbers + int(change[kind == 0].sum()), nans + int(change[kind == 2].sum()), count + int(change.sum()), version
+    table = pd.DataFrame(sums.values(), columns=_SUMS)
+    state.update((_to_bytes(table),))
+    now = table[table["date_hour_ref"].isin(touched)]
+    kind = (now["numbers"] == 0).astype(int).mask(now["nans"] > 0, 2)
+    mean = (now["sum_hi"] / now["numbers"].clip(lower=1)).where(kind == 0, 0.0)
+    yield pd.DataFrame({"name": key[0], "date_hour_ref": now["date_hour_ref"], "avg_kind": kind, "avg_value": mean, "rows": now["rows"], "version": now["version"]})
 
 
 def hourly_changes(silver_change_stream: DataFrame) -> DataFrame:
     """Stream of per-name hourly means from a stream of silver changes."""
     ship_package(silver_change_stream.sparkSession)
     ticks = silver_change_stream.select(
-        "name", hour_label("last_updated").alias("date_hour_ref"), *price_code(), "change"
+        "name", F.to_date("last_updated").cast("string").alias("day"), hour_label("last_updated").alias("date_hour_ref"), *price_code(), "change"
     ).filter(F.col("name").isNotNull() & F.col("date_hour_ref").isNotNull())
-    changes = ticks.groupBy("name", "date_hour_ref").applyInPandasWithState(
-        _hourly_update, HOURLY_CHANGES, HOURLY_STATE, "append", GroupStateTimeout.NoTimeout
+    changes = ticks.groupBy("name", "day").applyInPandasWithState(
+        _hourly_update, HOURLY_CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout
     )
     return changes.select(
         "name", "date_hour_ref", price_decode("avg_kind", "avg_value").alias("avg_price"), "rows", "version"
