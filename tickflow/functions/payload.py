@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickflow.schemas import PAYLOAD
 
@@ -28,11 +29,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decode_payload(value: Column | str) -> Column:
-    """Binary or text body to ``array<struct<id,symbol,name,current_price,last_updated>>``."""
+def decode_payload(value: Column | str, schema: ArrayType = PAYLOAD) -> Column:
+    """Binary or text body to an array of structs: id, symbol, name, current_price, last_updated, or the fields of ``schema``."""
     text = _col(value).cast("string")
     followed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", PAYLOAD_JSON_OPTIONS)
-    members = F.from_json(F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"'), PAYLOAD, PAYLOAD_JSON_OPTIONS)
+    members = F.from_json(F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"'), schema, PAYLOAD_JSON_OPTIONS)
     return F.when((F.size(followed) == 2) & (F.get(followed, F.lit(1)) == _END), members)
 
 

@@ -10,6 +10,8 @@ TREND_UP = "UP"
 TREND_DOWN = "DOWN"
 # Currency prefix of card prices (prices are quoted in BRL).
 CURRENCY_PREFIX = "R$ "
+# Prefix of trend chart titles.
+TREND_TITLE = "Tendência: "
 MONEY_TYPE = "decimal(18,2)"
 
 
@@ -43,6 +45,12 @@ def card_value_text(price: Column | str, prefix: str = CURRENCY_PREFIX) -> Colum
     return F.concat(F.lit(prefix), F.format_number(_col(price), 2))
 
 
+def trend_title(asset_id: Column | str) -> Column:
+    """``Tendência: Aurelcoin``: the id with its first letter in upper case and the rest in lower case."""
+    text = _col(asset_id)
+    return F.concat(F.lit(TREND_TITLE), F.upper(F.left(text, F.lit(1))), F.lower(F.substring(text, 2, 2**31 - 1)))
+
+
 def card_delta_text(delta_abs: Column | str, delta_pct: Column | str) -> Column:
     """``1,750.50 (0.50%)``; the percentage has no separators; null without a percentage."""
     pct = F.regexp_replace(F.format_number(_col(delta_pct), 2), ",", "")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.report import card_delta_text, card_value_text, price_change_pct
+from tickflow.functions.report import card_delta_text, card_value_text, price_change_pct, trend_title
 from tickflow.functions.time import event_date
 
 
@@ -117,6 +117,18 @@ def with_card_text(cards: DataFrame, id_col: str = "asset_id") -> DataFrame:
     )
 
 
+def trend_charts(history: DataFrame, watchlist: DataFrame, order: Column) -> DataFrame:
+    """Title and points of each watched asset's chart, the points in ``order``: a late quote stands where it arrived.
+
+    Meant for a bounded history; assets without a row in it have no chart.
+    """
+    point = F.struct("last_updated", "current_price")
+    series = F.array_sort(F.collect_list(F.struct(order.alias("at"), point.alias("point"))))
+    points = history.groupBy(F.col("id").alias("asset_id")).agg(series["point"].alias("points"))
+    slots = watchlist.where("board_slot is not null").select("asset_id", "board_slot")
+    return slots.join(points, "asset_id").select("asset_id", "board_slot", trend_title("asset_id").alias("title"), "points")
+
+
 def board_cards(ticks: DataFrame, watchlist: DataFrame, order: Column) -> DataFrame:
     """One card per watched asset (board slot set) with timed ticks.
 

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from tickflow.functions.payload import decode_payload
 from tickflow.functions.time import arrival_instant, hour_label, hour_start, parse_event_time
+from tickflow.schemas import TICK
 from tickflow.session import frozen
 
 # Standard deviations below this are rounding errors of a steady price.
@@ -125,3 +128,22 @@ def move_alerts(hourly: DataFrame, percent: float = 5.0) -> DataFrame:
 
     found = F.aggregate("means", start, step, lambda state: state["alerts"])
     return series.select("id", F.explode(found).alias("alert")).select("id", "alert.*")
+
+
+CAPPED_PAYLOAD = ArrayType(StructType([*TICK.fields, StructField("market_cap", DoubleType())]))
+
+
+def market_shares(messages: DataFrame) -> DataFrame:
+    """Per UTC day, each asset's last market value, its share of the day's market and its place.
+
+    The value comes from a field that the lake's fixed payload schema drops, so the message bodies are read again.
+    """
+    members = messages.select(F.struct("timestamp", "partition", "offset").alias("message"), F.posexplode(decode_payload("value", CAPPED_PAYLOAD)).alias("pos", "tick"))
+    timed = members.select("tick.id", "tick.market_cap", parse_event_time("tick.last_updated").alias("event_at"), F.struct("message", "pos").alias("arrival"))
+    usable = timed.where("event_at is not null and id <> ''").where(is_price("market_cap"))
+    # The latest time first, and of its members the first to arrive.
+    first = F.min(F.struct((-F.unix_micros("event_at")).alias("back"), "arrival", "market_cap")).alias("last")
+    days = usable.groupBy("id", F.to_date("event_at").alias("day")).agg(first).select("id", "day", "last.market_cap")
+    day = Window.partitionBy("day")
+    share = F.col("market_cap") / F.sum("market_cap").over(day) * 100
+    return days.select("id", "day", "market_cap", share.alias("share_pct"), F.rank().over(day.orderBy(F.desc("market_cap"))).cast("long").alias("place"))

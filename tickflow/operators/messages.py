@@ -10,13 +10,13 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
 from tickflow.functions.payload import decode_payload, payload_shape
-from tickflow.session import ship_package
+from tickflow.session import frozen, ship_package
 from tickflow.schemas import TICK_FIELDS
 
 
@@ -41,6 +41,27 @@ def is_json_document(body: pd.Series) -> pd.Series:
     return body.map(_is_json_document).astype(bool)
 
 
+def feed_outages(responses: DataFrame) -> DataFrame:
+    """Each run of polls without a good response: its first and last poll, the good poll that ended it, and its statuses.
+
+    Responses of one time are one poll, good if any of them is. Polls are dealt to tasks by ranges of time. Each failed one
+    looks for the next good poll in its range and then in the later ranges' first ones; those with the same are one outage.
+    """
+    good = accept_responses(responses).select("fetched_at").distinct().withColumn("good", F.lit(True))
+    polls = responses.groupBy("fetched_at").agg(F.collect_set("status").alias("statuses")).join(good, "fetched_at", "left")
+    polls = polls.withColumn("good_at", F.when(F.col("good"), F.col("fetched_at")))
+    ranges = frozen(polls.repartitionByRange("fetched_at").withColumn("range", F.spark_partition_id()), "polls")
+    # One row per range, so this window is small however many polls there are.
+    later = F.min("first_good").over(Window.orderBy("range").rowsBetween(1, Window.unboundedFollowing))
+    firsts = ranges.groupBy("range").agg(F.min("good_at").alias("first_good")).select("range", later.alias("later"))
+    ahead = F.min("good_at").over(Window.partitionBy("range").orderBy("fetched_at").rowsBetween(0, Window.unboundedFollowing))
+    failed = ranges.withColumn("ahead", ahead).where("good_at is null").join(firsts, "range")
+    outages = failed.groupBy(F.coalesce("ahead", "later").alias("recovered_at")).agg(
+        F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("last_failed_at"), F.count(F.lit(1)).alias("failed_polls"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("statuses")))).alias("statuses"))
+    return outages.select("started_at", "last_failed_at", "recovered_at", "failed_polls", "statuses")
+
+
 def accept_responses(responses: DataFrame) -> DataFrame:
     """Responses with status 200 and a JSON body; everything else is skipped."""
     ship_package(responses.sparkSession)

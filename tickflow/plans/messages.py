@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import parse_event_time
-from tickflow.operators import intraday
+from tickflow.operators import intraday, market
 from tickflow.operators import messages as msg
 from tickflow.plans.batch import open_tables
 from tickflow.session import frozen, run_dir
@@ -26,6 +26,16 @@ def accept_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.accept_responses(open_tables(spark, tables_dir).api_responses)
 
 
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outage of the market API as the poller saw it."""
+    return msg.feed_outages(open_tables(spark, tables_dir).api_responses)
+
+
+def market_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets by market value per day, with their share of the whole market."""
+    return market.market_shares(open_tables(spark, tables_dir).quote_messages)
+
+
 def publish_responses(spark: SparkSession, responses: DataFrame, folder: str, topic: str = QUOTES_TOPIC) -> DataFrame:
     """Gate responses, publish each accepted one as a message, and return what was delivered."""
     publish_messages(msg.response_messages(msg.accept_responses(responses)), topic, path=folder)

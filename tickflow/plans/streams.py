@@ -8,21 +8,24 @@ backlog is processed and returns the resulting table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickflow.operators import intraday
+from tickflow.operators import intraday, layers
 from tickflow.plans.batch import build_bronze_from_landing, build_gold, build_silver
 from tickflow.schemas import MESSAGE, RAW
 from tickflow.session import run_dir, use_utc
-from tickflow.sources.lake import Lake, layer_row_counts
+from tickflow.sources.lake import Lake, layer_row_counts, overwrite_layer, read_layer
 from tickflow.sources.tables import InputTables
-from tickflow.streaming import landing, live
+from tickflow.streaming import candles, landing, live
 from tickflow.streaming import silver as silver_stream
 
+log = logging.getLogger(__name__)
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A stored table as a file stream (a pattern that matches just its file or folder)."""
@@ -85,6 +88,21 @@ def land_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_from_messages(spark, message_stream(spark, tables_dir), Lake(run_dir(spark, "messages-to-gold")))
 
 
+def messages_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole message log carried to gold over one new lake, each layer built from the stored one before.
+
+    Landing logs its batches while it runs; bronze's row count is logged, and the first rows of silver and gold are shown.
+    """
+    use_utc(spark)
+    lake = Lake(run_dir(spark, "messages-to-gold"))
+    _backfill_logged(spark, tables_dir, lake)
+    log.info("bronze holds %d rows", build_bronze_from_landing(spark, lake))
+    for build, path in ((build_silver, lake.silver), (build_gold, lake.gold)):
+        build(spark, lake)
+        layers.preview(read_layer(spark, path, lake.fmt)).show()
+    return read_layer(spark, lake.gold, lake.fmt)
+
+
 def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The progress log of one landing backfill: start, non-empty batches, stop."""
     use_utc(spark)
@@ -152,6 +170,21 @@ def live_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.join(newest, "version").select(*live.HISTORY_COLUMNS)
 
 
+def live_trend_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and points of each watched asset's trend chart, from the rolling history that the stream keeps."""
+    history = live_history(spark, tables_dir)
+    order = F.struct("timestamp", "partition", "offset", "pos")
+    return intraday.trend_charts(history, InputTables(spark, tables_dir).watchlist, order)
+
+
+def close_daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's open, high, low and close of every day that the log has left behind for good."""
+    use_utc(spark)
+    root = run_dir(spark, "candles")
+    schema = run_to_table(candles.daily_candles(message_stream(spark, tables_dir)), f"{root}/candles", f"{root}/_checkpoint")
+    return spark.read.schema(schema).parquet(f"{root}/candles")
+
+
 # ---------------------------------------------------------------- silver and hourly streams
 
 LANDED_TABLE = StructType([*RAW.fields, StructField("landed_file", StringType())])
@@ -175,10 +208,12 @@ def stream_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_hourly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly means kept by a stream over the silver change table."""
+    """Hourly means kept by a stream over the silver change table; the stored table is rewritten with the changed hours."""
     use_utc(spark)
     root = run_dir(spark, "hourly-stream")
     silver_path, schema = run_silver_stream(spark, tables_dir, root)
     changes = silver_stream.hourly_changes(spark.readStream.schema(schema).parquet(silver_path))
     hourly_schema = run_to_table(changes, f"{root}/hourly_changes", f"{root}/_checkpoints/hourly")
-    return silver_stream.current_hourly(spark.read.schema(hourly_schema).parquet(f"{root}/hourly_changes"))
+    current = silver_stream.current_hourly(spark.read.schema(hourly_schema).parquet(f"{root}/hourly_changes"))
+    overwrite_layer(current, f"{root}/hourly")
+    return read_layer(spark, f"{root}/hourly")

@@ -32,7 +32,7 @@ def _candle_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         state.remove()
         yield pd.DataFrame([(*key, *figures)], columns=[c.split()[0] for c in CANDLES.split(", ")])
         return
-    day_end = (key[1] + 1) * DAY_MS
+    day_end = (int(key[1]) + 1) * DAY_MS
     if day_end <= state.getCurrentWatermarkMs():
         return
     # Positions are the event time, then the arrival. At the close the latest time counts, and of its members the first to arrive.

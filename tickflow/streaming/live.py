@@ -83,7 +83,8 @@ INTRADAY_CHANGES = (
     "id string, day_num int, open_kind int, open_value double, last_kind int, last_value double, "
     "open_arrival_us long, last_arrival_us long, version long"
 )
-INTRADAY_STATE = "days binary"
+INTRADAY_STATE = "days binary, newest_us long"
+_DAY_US = 86_400_000_000
 _KEY_FIRST = ["f_at", "f_p", "f_o", "f_pos"]
 _KEY_LAST = ["l_at", "l_p", "l_o", "l_pos"]
 
@@ -127,47 +128,62 @@ def _earlier(a: pd.DataFrame, a_cols: list[str], b: pd.DataFrame, b_cols: list[s
     return result
 
 
-def _intraday_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    batch = _day_ends(pd.concat(list(batches), ignore_index=True)).set_index("day_num")
-    batch["version"] = 1
-    if state.exists:
-        kept = _from_bytes(state.get[0]).set_index("day_num")
-        both = batch.join(kept, how="left", rsuffix="_k")
-        seen = both["version_k"].notna()
-        keep_first = seen & _earlier(both, [c + "_k" for c in _KEY_FIRST], both, _KEY_FIRST)
-        keep_last = seen & _earlier(both, _KEY_LAST, both, [c + "_k" for c in _KEY_LAST])
-        for cols, mask in ((_KEY_FIRST + ["f_kind", "f_value"], keep_first),
-                           (_KEY_LAST + ["l_kind", "l_value"], keep_last)):
-            for c in cols:
-                batch[c] = both[c].where(~mask, both[c + "_k"]).astype(batch[c].dtype)
-        batch["version"] = both["version_k"].fillna(0).astype("int64") + 1
-        merged = pd.concat([kept.drop(index=batch.index, errors="ignore"), batch])
-    else:
+def _intraday_update(keep_us: int | None):
+    """Merges a micro-batch into an asset's days; ``keep_us`` is how long a day stays open after its end."""
+
+    def open_days(ends: pd.DataFrame, newest: int) -> pd.Series:
+        return (ends.index.to_series().astype("int64") + 1) * _DAY_US > newest - keep_us
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        batch = _day_ends(pd.concat(list(batches), ignore_index=True)).set_index("day_num")
+        newest = int(batch["l_at"].max())
+        batch["version"] = 1
         merged = batch
-    state.update((_to_bytes(merged.reset_index()),))
-    out = batch.reset_index()
-    yield pd.DataFrame(
-        {
-            "id": key[0],
-            "day_num": out["day_num"].astype("int32"),
-            "open_kind": out["f_kind"].astype("int32"),
-            "open_value": out["f_value"],
-            "last_kind": out["l_kind"].astype("int32"),
-            "last_value": out["l_value"],
-            "open_arrival_us": out["f_at"],
-            "last_arrival_us": out["l_at"],
-            "version": out["version"].astype("int64"),
-        }
-    )
+        if state.exists:
+            kept, before = _from_bytes(state.get[0]).set_index("day_num"), state.get[1]
+            newest = max(newest, before)
+            if keep_us is not None:
+                batch = batch[open_days(batch, before)].copy()
+            both = batch.join(kept, how="left", rsuffix="_k")
+            seen = both["version_k"].notna()
+            keep_first = seen & _earlier(both, [c + "_k" for c in _KEY_FIRST], both, _KEY_FIRST)
+            keep_last = seen & _earlier(both, _KEY_LAST, both, [c + "_k" for c in _KEY_LAST])
+            for cols, mask in ((_KEY_FIRST + ["f_kind", "f_value"], keep_first),
+                               (_KEY_LAST + ["l_kind", "l_value"], keep_last)):
+                for c in cols:
+                    batch[c] = both[c].where(~mask, both[c + "_k"]).astype(batch[c].dtype)
+            batch["version"] = both["version_k"].fillna(0).astype("int64") + 1
+            merged = pd.concat([kept.drop(index=batch.index, errors="ignore"), batch])
+        if keep_us is not None:
+            merged = merged[open_days(merged, newest)]
+        state.update((_to_bytes(merged.reset_index()), newest))
+        out = batch.reset_index()
+        yield pd.DataFrame(
+            {
+                "id": key[0],
+                "day_num": out["day_num"].astype("int32"),
+                "open_kind": out["f_kind"].astype("int32"),
+                "open_value": out["f_value"],
+                "last_kind": out["l_kind"].astype("int32"),
+                "last_value": out["l_value"],
+                "open_arrival_us": out["f_at"],
+                "last_arrival_us": out["l_at"],
+                "version": out["version"].astype("int64"),
+            }
+        )
+
+    return run
 
 
-def intraday_changes(messages: DataFrame) -> DataFrame:
+def intraday_changes(messages: DataFrame, watermark_days: float | None = None) -> DataFrame:
     """Per asset and UTC day, the open and last price in arrival order, as versioned changes.
 
     One state per asset holds its days; each micro-batch is first reduced per
     partition to every (asset, day)'s first and last member, so a hot asset's
-    batch reaches its group as a handful of rows. No late-data cut-off: a late
-    tick updates its own day whenever it arrives.
+    batch reaches its group as a handful of rows. Without ``watermark_days`` a late
+    tick updates its own day whenever it arrives, and state grows by a row a day.
+    With it, a day leaves the state once the asset's messages have got that many
+    days past its end; its last figures stand, and later ticks for it are passed over.
     """
     ship_package(messages.sparkSession)
     members = decoded_members(messages).filter(F.col("id").isNotNull() & F.col("event_at").isNotNull())
@@ -177,7 +193,7 @@ def intraday_changes(messages: DataFrame) -> DataFrame:
     )
     reduced = keyed.mapInPandas(_partition_day_ends, INTRADAY_INPUT)
     changes = reduced.groupBy("id").applyInPandasWithState(
-        _intraday_update, INTRADAY_CHANGES, INTRADAY_STATE, "append", GroupStateTimeout.NoTimeout
+        _intraday_update(None if watermark_days is None else int(watermark_days * _DAY_US)), INTRADAY_CHANGES, INTRADAY_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return changes.select(
         "id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_num")).alias("day"),
