@@ -1,6 +1,11 @@
+"""All pages here are made up for the tests."""
+
 import base64
 import hashlib
 
+import pytest
+
+from tickflow.llm import warc
 from tickflow.llm.warc import read_archives, write_archives
 
 
@@ -23,3 +28,20 @@ def test_round_trip(spark, tmp_path):
     all_kept = read_archives(write_archives(pages, f"{tmp_path}/b", min_revisit_bytes=5), with_data=False)
     assert all_kept.where("record_type = 'revisit'").count() == 0
     assert read_archives(write_archives(pages.limit(0), f"{tmp_path}/c")).count() == 0
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_large_ids_and_repeated_rows(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(warc, "BROADCAST_BYTES", broadcast_bytes)
+    first = 2**60 + 1
+    rows = [(first, None, "copy"), (first + 2, None, "copy"), (2**63 - 1, None, "copy"), (2**63 - 1, None, "copy"), (first + 1, None, "other"), (None, None, "copy")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = read_archives(write_archives(pages, f"{tmp_path}/a"), with_data=False).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in got) == [
+        (first, "response", None), (first + 1, "response", None), (first + 2, "revisit", first), (2**63 - 1, "revisit", first), (2**63 - 1, "revisit", first)]
+
+
+def test_object_store_paths_open():
+    pytest.importorskip("pyarrow._s3fs")
+    system, path = warc._open("s3a://bucket/folder/a.warc.gz?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/folder/a.warc.gz")

@@ -24,20 +24,27 @@ from pyspark.sql import functions as F
 from tickflow.session import frozen, run_dir, ship_package
 
 CHUNK_BYTES = 1 << 20
+#: The list of repeated pages is sent to all tasks up to this size; beyond it, pages are shuffled to it.
+BROADCAST_BYTES = 64 << 20
 #: A file takes no further record beyond this size.
 FILE_BYTES = 1 << 30
 
 CHUNKS = "page_id long, chunk long, last boolean, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path on it; ``s3a`` is Hadoop's name for ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def _head(row) -> bytes:
     """The record's header, and the HTTP header that opens its block."""
-    revisit = row.refers_to == row.refers_to
+    revisit = row.refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row.payload_bytes}\r\n\r\n"
     digest = base64.b32encode(bytes.fromhex(row.digest)).decode()
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
-        ("WARC-Record-ID", f"<urn:page:{int(row.page_id)}>"),
+        ("WARC-Record-ID", f"<urn:page:{row.page_id}>"),
         ("WARC-Date", "1970-01-01T00:00:00Z"),
         ("WARC-Target-URI", re.sub(r"\s|[^\x21-\x7e]", lambda m: quote(m[0], errors="replace"), row.url or "urn:unknown")),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
@@ -45,7 +52,7 @@ def _head(row) -> bytes:
         ("Content-Length", len(http) + (0 if revisit else row.payload_bytes)),
     ]
     if revisit:
-        fields += [("WARC-Refers-To", f"<urn:page:{int(row.refers_to)}>"), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
+        fields += [("WARC-Refers-To", f"<urn:page:{row.refers_to}>"), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n" + http).encode()
 
 
@@ -60,16 +67,20 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ch
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.where("page_id is not null").select("page_id", "url", body.alias("body"))
     rows = rows.withColumn("payload_bytes", F.octet_length("body").cast("long")).withColumn("digest", F.sha1("body"))
-    copies = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("digest", "payload_bytes").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-    rows = rows.join(copies.where("first <> last").drop("last"), ["digest", "payload_bytes"], "left")
-    rows = rows.withColumn("refers_to", F.expr("if(first <> page_id, first, null)"))
+    # Repeats are found without the payloads, which then stay where they are.
+    marks = rows.where(F.col("payload_bytes") >= min_revisit_bytes).select("page_id", "digest", "payload_bytes")
+    copies = marks.groupBy("digest", "payload_bytes").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first <> last")
+    repeats = marks.join(copies, ["digest", "payload_bytes"]).where("page_id <> first")
+    repeats = frozen(repeats.select("page_id", "digest", F.col("first").cast("string").alias("refers_to")).distinct(), "repeated-pages")
+    small = repeats.count() * 100 <= BROADCAST_BYTES
+    rows = rows.join(F.broadcast(repeats) if small else repeats, ["page_id", "digest"], "left")
     rows = rows.withColumn("body", F.expr("if(refers_to is null, body, cast('' as binary))"))
     size = F.lit(chunk_bytes)
     chunks = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.octet_length("body") / size).cast("int") - 1, F.lit(0)))))
     chunks = chunks.select("page_id", "url", "payload_bytes", "digest", "refers_to", "chunk", F.substring("body", F.col("chunk") * size + 1, size).alias("data"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = _open(folder)
         system.create_dir(base, recursive=True)
         paths, out, packer = [], None, None
         for batch in batches:
@@ -96,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ch
 
 def _records(path: str, chunk_bytes: int) -> Iterator[tuple]:
     """The chunks of a file's records, each with the bytes and digest of the payload so far."""
-    system, name = fs.FileSystem.from_uri(path)
+    system, name = _open(path)
     with system.open_input_stream(name, compression=None, buffer_size=1 << 20) as packed, gzip.GzipFile(fileobj=packed) as stream:
         while line := stream.readline():
             if not line.startswith(b"WARC/"):
@@ -154,7 +165,8 @@ def read_archives(files: DataFrame, with_data: bool = True, chunk_bytes: int = C
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+    # As objects: a column of numbers with gaps would pass through floating point, which rounds large ids.
+    return pd.DataFrame(rows, columns=names, dtype=object)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
