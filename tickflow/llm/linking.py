@@ -47,6 +47,7 @@ def link(
     rounds: int = 6,
     profile: Callable[[DataFrame], DataFrame] | None = None,
     possible: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
+    buckets: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Components of items that share a key, lie within ``limit`` by their marks and pass ``confirm``.
 
@@ -54,6 +55,8 @@ def link(
     a < b and returns those truly linked. After ``rounds`` rounds with single members, or once one finds nothing,
     the rest is compared in full. ``profile`` takes the ids that are left, as (id), and returns (id, profile) for
     those that may link with another of them; ``possible`` tells from two profiles whether their items may.
+    ``buckets`` takes a mark and gives an array of numbers, of which items that may link share one; it splits the keys of
+    the full comparison.
     Returns (id, component) for linked ids only.
     """
     used = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
@@ -69,7 +72,7 @@ def link(
         labelled = shared.withColumn("label", F.col("id"))
         if groups is not None:
             labelled = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("label"))
-        sizes = labelled.groupBy("key", "label").agg(F.count("id").alias("n"), F.min_by("id", F.xxhash64("id", "key", F.lit(turn))).alias("member"))
+        sizes = labelled.groupBy("key", "label").agg(F.count("id").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("member"))
         home = sizes.groupBy("key").agg(F.max(F.struct("n", -F.col("label"), "label", "member")).alias("home"), F.count("label").alias("labels"))
         apart = frozen(labelled.join(home.where("labels > 1").select("key", "home.label", "home.member").toDF("key", "home", "member"), "key"), "apart")
         pairs = apart.where("label <> home").select(F.col("id").alias("x"), F.col("member").alias("y"))
@@ -83,9 +86,14 @@ def link(
         apart = apart.withColumn("profile", F.lit(None))
     else:
         apart = frozen(apart.join(profile(apart.select("id").distinct()), "id"), "profiles")
-    left = apart.where("label <> home").select("key", F.col("id").alias("x"), F.col("label").alias("label_x"), F.col("profile").alias("profile_x"))
-    right = apart.select("key", F.col("id").alias("y"), F.col("label").alias("label_y"), F.col("profile").alias("profile_y"))
-    rest = left.join(right, "key").where((F.col("label_x") != F.col("label_y")) & possible(F.col("profile_x"), F.col("profile_y")))
+    on = ["key"]
+    if buckets is not None:
+        # A key that stands for a common phrase brings together many items that can't link.
+        on.append("bucket")
+        apart = apart.join(marks, "id").withColumn("bucket", F.explode(buckets(F.col("mark"))))
+    left = apart.where("label <> home").select(*on, F.col("id").alias("x"), F.col("label").alias("label_x"), F.col("profile").alias("profile_x"))
+    right = apart.select(*on, F.col("id").alias("y"), F.col("label").alias("label_y"), F.col("profile").alias("profile_y"))
+    rest = left.join(right, on).where((F.col("label_x") != F.col("label_y")) & possible(F.col("profile_x"), F.col("profile_y")))
     rest = near(rest).join(tested, ["a", "b"], "left_anti")
     links = confirm(rest)
     return components(links if groups is None else links.union(groups.toDF("a", "b")))
