@@ -59,8 +59,13 @@ def link(
     the full comparison.
     Returns (id, component) for linked ids only.
     """
-    used = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
-    shared = frozen(keyed.join(used, "key"), "shared-keys")
+    # Most shared keys have two ids, which the count brings along. Only the others are looked up again, in a list that
+    # is stored first, so that Spark knows its size and sends it to the keys where it is small.
+    used = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("n")).where("low <> high")
+    used = frozen(used, "used-keys")
+    more = frozen(used.where("n > 2").select("key"), "crowded-keys")
+    pairs = used.where("n = 2").select("key", F.explode(F.array("low", "high")).alias("id"))
+    shared = frozen(pairs.union(keyed.select("key", "id").join(more, "key").distinct()), "shared-keys")
 
     def near(pairs: DataFrame) -> DataFrame:
         sides = [marks.select(F.col("id").alias(side), F.col("mark").alias(f"mark_{side}")) for side in "ab"]
@@ -72,7 +77,7 @@ def link(
         labelled = shared.withColumn("label", F.col("id"))
         if groups is not None:
             labelled = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("label"))
-        sizes = labelled.groupBy("key", "label").agg(F.count("id").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("member"))
+        sizes = labelled.groupBy("key", "label").agg(F.count("id").alias("n"), F.min_by("id", F.xxhash64("id", "key", F.lit(turn))).alias("member"))
         home = sizes.groupBy("key").agg(F.max(F.struct("n", -F.col("label"), "label", "member")).alias("home"), F.count("label").alias("labels"))
         apart = frozen(labelled.join(home.where("labels > 1").select("key", "home.label", "home.member").toDF("key", "home", "member"), "key"), "apart")
         pairs = apart.where("label <> home").select(F.col("id").alias("x"), F.col("member").alias("y"))
