@@ -17,6 +17,7 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -78,11 +79,18 @@ def frozen(df: DataFrame, job: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and read it back.
 
     Cuts lineage without computing the plan twice (a checkpoint of an
-    unpersisted plan runs it once to count and once to write).
+    unpersisted plan runs it once to count and once to write). Nothing reads
+    the write's shuffle files again, so executors delete them once it is done;
+    otherwise a job of many steps holds those of every step on its disks.
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP_KEY, "false")
+    spark.conf.set(_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP_KEY, before)
     return spark.read.parquet(path)
 
 
