@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import features as feat
 from tickflow.operators import layers, market
+from tickflow.operators.comovement import co_movement
 from tickflow.plans.batch import bronze_plan, open_tables, silver_plan
 
 
@@ -37,3 +38,8 @@ def price_series_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every move of an asset's hourly price by 5% since its last alert."""
     return market.move_alerts(hourly_by_id(spark, tables_dir))
+
+
+def co_moving_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the hourly returns of every two assets go together."""
+    return co_movement(hourly_by_id(spark, tables_dir))
