@@ -23,6 +23,8 @@ MINIMA = 128
 BAND = 5
 #: How far an estimate may fall short of the threshold: six standard deviations at 0.8.
 MARGIN = 0.25
+#: Lists of documents go to all tasks up to this size, so that only the texts they name move; beyond it, both are shuffled.
+BROADCAST_BYTES = 64 << 20
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 31, (MINIMA, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -80,6 +82,12 @@ def _sign(size: int):
     return run
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents that ``ids`` (doc_id) names."""
+    ids = frozen(ids.distinct(), "wanted-texts")
+    return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() * 16 <= BROADCAST_BYTES else ids, "doc_id", "left_semi")
+
+
 def _confirm(docs: DataFrame, size: int, percent: int):
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -93,7 +101,9 @@ def _confirm(docs: DataFrame, size: int, percent: int):
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sides = [docs.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
+        pairs = frozen(pairs.select("a", "b"), "candidates")
+        texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        sides = [texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
         return pairs.join(sides[1], "b").join(sides[0], "a").select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
     return confirm
@@ -114,7 +124,7 @@ def _shared_shingles(docs: DataFrame, sizes: DataFrame, size: int, percent: int)
                     yield pd.DataFrame({"shingle": found[at : at + (1 << 16)], "id": doc_id})
 
     def profile(ids: DataFrame) -> DataFrame:
-        texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id")
+        texts = _texts_of(docs, ids.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
         alone = texts.mapInPandas(explode, "shingle long, id long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other")).where("id = other")
         known = ids.join(sizes, "id").join(alone.groupBy("id").agg(F.count("shingle").alias("own")), "id", "left")
         # An id with several texts has no single size: nothing is ruled out for it.
