@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tickflow.llm.edits import least_distance, letter_masks
 from tickflow.session import ship_package
 
-#: Characters of an item for each edit allowed.
-CHARS_PER_EDIT = 16
-#: Shorter items can't be told from common phrases and take no part.
+#: Characters of an item for each edit allowed: a tenth may differ.
+CHARS_PER_EDIT = 10
+#: Shorter items must stand in the text unchanged, between word borders.
 MIN_CHARS = 32
 #: Bytes of items sent to the workers at a time; larger benchmarks are searched in several passes.
 BLOCK_BYTES = 8 << 20
@@ -41,11 +41,11 @@ class ItemSearch:
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         ids: dict[str, list[int]] = defaultdict(list)
         for item_id, text in items:
-            if len(text := normalise(text)) >= min_chars:
+            if text := normalise(text):
                 ids[text].append(item_id)
-        self.items = []
+        self.items, self.min_chars = [], min_chars
         for n, (text, same) in enumerate(ids.items()):
-            budget = len(text) // chars_per_edit
+            budget = len(text) // chars_per_edit if len(text) >= min_chars else 0
             self.items.append((text, sorted(set(same)), budget, letter_masks(text)))
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
@@ -66,7 +66,9 @@ class ItemSearch:
         for n, found in starts.items():
             item, ids, budget, masks = self.items[n]
             best, size = budget + 1, len(item)
-            if item in text:
+            if size < self.min_chars:
+                best = 0 if any(not text[a - 1 : a].isalnum() and not text[a + size : a + size + 1].isalnum() for a in found) else 1
+            elif item in text:
                 best = 0
             else:
                 stretches: list[list[int]] = []
@@ -86,8 +88,8 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = CHARS_PE
     """Benchmark items that stand in documents, with at most one edit per ``chars_per_edit`` characters.
 
     Returns (doc_id, item_id, distance) for each match, the distance being the least over the document. Case and
-    white space don't count. Null, empty and short items match nothing, as do null and empty texts; items with
-    equal texts match alike; repeated documents give repeated rows. Other columns are ignored.
+    white space don't count. Items of fewer than ``min_chars`` characters must stand there unchanged, between word
+    borders. Null and empty items match nothing, as do null and empty texts; items with equal texts match alike; repeated documents give repeated rows. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
