@@ -1,6 +1,6 @@
 import json
 
-from tickflow.llm.tool_calls import format_tool_calls
+from tickflow.llm.tool_calls import call_levels, format_tool_calls
 
 
 def test_links_orders_and_checks_calls(spark):
@@ -36,3 +36,22 @@ def test_conversations_may_use_the_same_ids(spark):
         (1, "call_1"): (0, None, "a"), (1, "call_2"): (1, None, "b"), (2, "call_2"): (0, None, "d"), (2, "call_1"): (1, None, "c"),
         (3, "call_1"): (0, "no result", None), (None, "call_1"): (0, None, "e"),
     }
+
+
+def test_deep_chains_equal_plain_levels(spark):
+    # Calls made up for the test: a long chain, needs across it, a circle behind it, repeated rows and needs.
+    needs = {i: [i - 1] if i else [] for i in range(9)} | {20: [3, 8, 8], 21: [20, 0, 99], 30: [31, 2], 31: [30], 32: [30, 1]}
+    levels = {}
+    for _ in needs:
+        levels |= {i: max((levels[j] + 1 for j in n if j in needs), default=0) for i, n in needs.items() if all(j in levels for j in n if j in needs)}
+    rows = [(str(i), [str(j) for j in n]) for i, n in needs.items()]
+    calls = spark.createDataFrame(rows + rows[:3], "call_id string, needs array<string>")
+    assert sorted(map(tuple, call_levels(calls).collect())) == sorted((str(i), level) for i, level in levels.items())
+
+
+def test_repeated_calls_and_several_results(spark):
+    # Calls made up for the test.
+    calls = spark.createDataFrame([(1, 1, "a", "now", "{}", []), (1, 1, "a", "now", "{}", [])], "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "a", "z"), (1, "a", "b"), (1, "a", None)], "conv_id long, call_id string, content string")
+    tools = spark.createDataFrame([("now", [])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    assert [json.loads(r.json)["result"] for r in format_tool_calls(calls, results, tools).collect()] == ["b", "b"]

@@ -5,7 +5,9 @@ Everything is a join or an expression on columns: a long conversation is never g
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.session import frozen
@@ -21,16 +23,20 @@ def call_levels(calls: DataFrame) -> DataFrame:
     that need those get no row. There is one round per level.
     """
     ids = calls.select("call_id").distinct()
-    needs = calls.select("call_id", F.explode("needs").alias("need")).distinct()
-    needs = frozen(needs.join(ids.withColumnRenamed("call_id", "need"), "need", "left_semi"), "needs")
-    done = frozen(ids.join(needs, "call_id", "left_anti").withColumn("level", F.lit(0)), "levels")
-    while not needs.isEmpty():
-        known = needs.join(done.toDF("need", "level"), "need", "left").groupBy("call_id").agg(F.max("level").alias("level"), F.count_if(F.col("level").isNull()).alias("open"))
-        ready = frozen(known.where("open = 0").select("call_id", (F.col("level") + 1).alias("level")), "levels")
-        if ready.isEmpty():
-            break
-        done, needs = done.union(ready), frozen(needs.join(ready, "call_id", "left_anti"), "needs")
-    return done
+    needs = calls.select("call_id", F.explode("needs").alias("need")).distinct().join(ids.withColumnRenamed("call_id", "need"), "need", "left_semi")
+    # One row per need that is still open; those of a call whose needs are all placed carry its own level.
+    state = ids.join(needs, "call_id", "left").select("call_id", "need", F.lit(None).cast("int").alias("known"), F.when(F.col("need").isNull(), 0).alias("level"))
+    placed = []
+    while True:
+        state = frozen(state, "levels")
+        placed.append(state.where("level is not null").select("call_id", "level").distinct())
+        found, left = state.agg(F.count("level"), F.count_if(F.col("level").isNull())).first()
+        if not found or not left:
+            return reduce(DataFrame.union, placed)
+        rest = state.where("level is null").join(placed[-1].toDF("need", "new"), "need", "left").select("call_id", "need", F.coalesce("known", "new").alias("known"))
+        of_call = Window.partitionBy("call_id")
+        level = F.when(F.count("known").over(of_call) == F.count("need").over(of_call), F.max("known").over(of_call) + 1)
+        state = rest.withColumn("level", level)
 
 
 def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
