@@ -1,200 +1,145 @@
 """Licence notices in documents, found by a trained paragraph classifier and confirmed against known notices.
 
-A sparse logistic regression over single words and word pairs names the licence family of each paragraph that
-speaks of licensing, or says that it knows none. How sure it must be is set on held-out paragraphs without a
-notice. A family counts only if the paragraph also shares runs of words with one of its notices.
+A sparse logistic regression over single words and word pairs tells for every paragraph whether it is a notice and
+of which licence family. How sure it must be of a family is set on held-out sentences that belong to none. A family
+counts only if the paragraph shares runs of words with one of its licence texts or calls its licence by name.
 """
 
 from __future__ import annotations
 
+from itertools import product
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, NGram, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.licence_notices import DEEDS, GRANTS, MENTIONS, NAMED, NAMES, PEOPLE, PERMITS, STRANGE, TEXTS, THINGS, THOUGHTS, WAYS, WRITERS
 from tickflow.session import frozen
 
-#: Well-known opening notices and statements of each licence family.
-NOTICES = {
-    "Apache": [
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "This project is released under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "MIT": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-        "Released under the MIT License.",
-        "SPDX-License-Identifier: MIT",
-    ],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Use of this source code is governed by a BSD-style license that can be found in the license file.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ],
-    "GPL": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "This work is licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
-    "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-    ],
-    "Creative Commons": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.",
-        "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0.",
-    ],
-    "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
-    "AGPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"],
-    "Boost": ["Distributed under the Boost Software License, Version 1.0."],
-    "Eclipse": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
-}
-#: What short notices call the licences of each family.
-NAMES = {
-    "Apache": ["Apache License", "Apache 2.0", "Apache License 2.0", "Apache-2.0"],
-    "MIT": ["MIT", "MIT License"],
-    "BSD": ["BSD", "BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-3-Clause", "BSD-2-Clause"],
-    "GPL": ["GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0", "GNU GPL", "GNU General Public License"],
-    "MPL": ["MPL", "MPL 2.0", "Mozilla Public License", "Mozilla Public License 2.0"],
-    "Creative Commons": ["CC BY 4.0", "CC BY-SA 4.0", "CC0", "Creative Commons"],
-    "LGPL": ["LGPL", "LGPLv2.1", "LGPLv3", "LGPL-2.1", "LGPL-3.0", "GNU LGPL", "GNU Lesser General Public License"],
-    "AGPL": ["AGPL", "AGPLv3", "AGPL-3.0", "GNU AGPL", "GNU Affero General Public License"],
-    "ISC": ["ISC", "ISC License"],
-    "Unlicense": ["Unlicense", "The Unlicense"],
-    "zlib": ["zlib", "zlib License"],
-    "Boost": ["BSL-1.0", "Boost Software License"],
-    "Eclipse": ["EPL", "EPL-2.0", "Eclipse Public License"],
-}
-#: How short notices go on about a name.
-PHRASES = ["{}", "License: {}", "Licensed under {}", "Licensed under the {}", "Released under the {}", "This project is licensed under the terms of the {}", "SPDX-License-Identifier: {}"]
-#: Sentences on licences and permission that grant nothing.
-OTHER = [
-    "You need a driving licence and the permission of the owner before you may use this car.",
-    "All rights reserved. No part of this work may be copied without written permission.",
-    "The new license fee for public television was under discussion in the general assembly.",
-    "Copyright law and the terms of free trade are subject to international agreements.",
-    "The driver lost the license after the accident.",
-    "She gave permission to publish the letters.",
-    "The shop needs a licence to sell wine.",
-    "Copyright protects the author of a book for many years.",
-]
-#: More of them, kept from the fit to tell how sure it must be.
-HELD_OTHER = [
-    "His fishing licence ran out in the spring.",
-    "Nobody may enter the building without permission from the guard.",
-    "The court heard a case on copyright in old photographs.",
-    "Pilots renew their license every two years.",
-    "The new tax is meant to redistribute income.",
-    "Copyright 2019 by the authors. All rights reserved.",
-    "The band was granted a licence to play in the park.",
-    "Ask your parents for permission before you call.",
-]
+FAMILIES = list(TEXTS)
 UNKNOWN = "unknown"
-#: Every notice has one of these word parts; a paragraph without any is not about licensing.
+#: Classes after the families: notices of other licences, and text that is no notice.
+STRANGER, NONE = len(FAMILIES), len(FAMILIES) + 1
+#: A paragraph ends at a line break, unless the line is long and stops within a sentence, as wrapped lines do.
+PARAGRAPH_END = r"\n(?<![^\n]{40}[^\s.!?:;]\n)|\n(?=[ \t]*\n)"
+#: Documents whose paragraphs the fit takes, at most, as examples without a notice; those with such words are left out.
+SAMPLE_DOCUMENTS = 500
 TOPIC = r"(?i)licen[sc]|copyright|permission|redistribut|public domain|\b[al]?gpl|released under"
-#: Corpus paragraphs that the fit takes, at most, as examples without a notice.
-SAMPLE_ROWS = 2000
+#: Words and word pairs that count, at most: the most frequent of the examples.
+TERMS = 20_000
+#: Share of held-out texts that may pass for a notice, and of those without a family that may pass for one.
+FALSE_SHARE = 0.01
+#: Share of the runs of three words, of the shorter of both texts, that a paragraph has in common with a licence text.
 MIN_OVERLAP = 0.5
-#: Weight of a notice's stretches together, where an example without a notice weighs 1.
-NOTICE_WEIGHT = 100.0
 
 
-def _words(text: str) -> Column:
-    return F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _words(rows: DataFrame) -> DataFrame:
+    """Add the words of ``text``. Their case tells names such as MIT from other words; both spellings of licence are one."""
+    rows = rows.withColumn("spelt", F.replace("text", F.lit("icence"), F.lit("icense")))
+    return RegexTokenizer(inputCol="spelt", outputCol="words", gaps=False, toLowercase=False, pattern=r"\p{L}+|\p{N}+").transform(rows)
+
 
+class LicenceModel(NamedTuple):
+    """The words and word pairs that count, their classifier, and the odds that a notice and its family need."""
 
-def _runs(words: Column, size: int) -> Column:
-    """The runs of ``size`` words; none for shorter texts."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.array_join(F.slice(words, i, size), " "))
+    terms: CountVectorizerModel
+    classifier: LogisticRegressionModel
+    notice: float
+    sure: float
 
 
-def _features(rows: DataFrame) -> DataFrame:
-    """Add ``words`` and the hashed words and word pairs of ``text``."""
-    rows = rows.withColumn("words", _words("text"))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True)
-    return hasher.transform(rows.withColumn("terms", F.concat("words", _runs(F.col("words"), 2))))
+def _terms(rows: DataFrame) -> DataFrame:
+    """Add the words and word pairs of ``text``, its start and end counted as words."""
+    rows = _words(rows).withColumn("marked", F.concat(F.array(F.lit("^")), "words", F.array(F.lit("$"))))
+    return NGram(n=2, inputCol="marked", outputCol="pairs").transform(rows).withColumn("terms", F.concat("words", "pairs"))
 
 
-def _notice_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(i, t) for i, family in enumerate(NOTICES) for t in NOTICES[family]], "label int, text string")
+def _runs(words: Column) -> Column:
+    """The distinct runs of three words in lower case; none for shorter texts."""
+    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(1), F.size(words) - 2)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.lower(F.array_join(F.slice(words, i, 3), " "))))
 
 
-def _short_notices(spark: SparkSession) -> DataFrame:
-    rows = [(i, name, phrase.format(name)) for i, family in enumerate(NOTICES) for name in NAMES[family] for phrase in PHRASES]
-    return spark.createDataFrame(rows, "label int, notice string, text string")
+def _sentences() -> list[tuple[int, str, bool]]:
+    """(class, text, held out) of the licence texts, whole and by stretches of eight words, and of all made-up sentences."""
+    rows = []
+    for label, family in enumerate(FAMILIES):
+        for text in TEXTS[family]:
+            words = text.split(" ")
+            rows += [(label, text, False)] + [(label, " ".join(words[a : a + 8]), False) for a in range(0, len(words) - 7, 2)]
+    named = [(label, name) for label, family in enumerate(FAMILIES) for name in NAMES[family]] + [(STRANGER, name) for name in STRANGE]
+    rows += [(label, grant.format(name), i % 4 == 3) for i, grant in enumerate(GRANTS) for label, name in named]
+    rows += [(NONE, mention.format(name), i % 4 == 3) for i, mention in enumerate(MENTIONS) for _, name in named]
+    for label_, who, how in ((None, THINGS, WAYS), (NONE, WRITERS, THOUGHTS)):
+        for i, (a, b) in enumerate(product(who, how)):
+            rows += [(label if label_ is None else label_, f"{a} {b.format(name)}", i % 4 == 3) for label, name in named[i % 3 :: 3]]
+    rows += [(NONE, f"{who} {deed} {what}.", i % 4 == 3) for i, (who, deed, what) in enumerate(product(PEOPLE, DEEDS, PERMITS))]
+    return rows
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, text) of the lines that speak of licensing."""
-    found = docs.where(F.col("text").rlike(TOPIC)).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-    return found.where(F.col("text").rlike(TOPIC))
+    """(doc_id, paragraph, text) of all paragraphs that aren't blank, numbered from 0."""
+    found = docs.select("doc_id", F.posexplode(F.split("text", PARAGRAPH_END, -1)).alias("paragraph", "text"))
+    return found.where(F.col("text").rlike(r"\S"))
 
 
-def fit_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[LogisticRegressionModel, float]:
-    """The classifier, and the probability that a family needs.
+def fit_licences(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LicenceModel:
+    """Train the classifier and set what it needs to name a notice and its family.
 
-    Examples are all stretches of at least half of a notice, against other sentences and a bounded sample of
-    documents' first lines; short notices count whole. Sentences that speak of licensing but grant nothing are held
-    out: at most one in a hundred may pass for a notice.
+    It learns from licence texts, from sentences that grant or only mention a licence, and from paragraphs of a
+    bounded sample of documents. Held-out text that is no notice, and held-out
+    sentences without a family, set how sure it must be of either.
     """
     spark = docs.sparkSession
-    words = _notice_table(spark).withColumn("words", F.split("text", " "))
-    half = words.withColumn("size", F.explode(F.sequence(F.greatest(F.lit(1), F.ceil(F.size("words") / 2).cast("int")), F.size("words"))))
-    parts = half.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)))
-    parts = parts.select("label", F.col("text").alias("notice"), F.array_join(F.slice("words", "at", "size"), " ").alias("text")).where(F.col("text").rlike(TOPIC)).union(_short_notices(spark))
-    # Long notices have many more stretches than short ones, but each notice weighs the same.
-    parts = parts.join(parts.groupBy("notice").agg((NOTICE_WEIGHT / F.count("text")).alias("weight")), "notice").select("label", "text", "weight")
-    first = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select(F.substring_index("text", "\n", 1).alias("text"))
-    none = F.lit(len(NOTICES)).alias("label")
-    other = first.where(~F.col("text").rlike(TOPIC)).select(none, "text", F.lit(1.0).alias("weight"), F.lit(False).alias("held"))
-    for sentences, held in ((OTHER, False), (HELD_OTHER, True)):
-        other = other.union(spark.createDataFrame([(t,) for t in sentences], "text string").select(none, "text", F.lit(NOTICE_WEIGHT), F.lit(held)))
-    rows = parts.withColumn("held", F.lit(False)).union(other)
-    rows = frozen(_features(rows).select("label", "held", "weight", "features"), "licence-examples")
-    model = LogisticRegression(maxIter=40, regParam=0.002, elasticNetParam=0.5, family="multinomial", weightCol="weight").fit(rows.where("not held"))
-    sure = _best(model.transform(rows.where("held"))).agg(F.percentile("probability_", F.lit(0.99))).first()[0]
-    return model, max(0.5, sure or 0.0)
-
-
-def _best(scored: DataFrame) -> DataFrame:
-    """Add the likeliest family's number and probability."""
-    families = F.slice(vector_to_array("probability"), 1, len(NOTICES))
-    return scored.withColumn("probability_", F.array_max(families)).withColumn("label_", (F.array_position(families, F.array_max(families)) - 1).cast("int"))
-
-
-def find_licences(docs: DataFrame, model: LogisticRegressionModel, sure: float) -> DataFrame:
-    """(doc_id, line, family, probability, overlap) of each line, numbered from 0, that speaks of licensing.
-
-    ``family`` is "unknown" where the classifier isn't sure or no notice of the family confirms it; ``overlap`` is
-    the largest share of runs of three words in common with such a notice, of the shorter of both. A line that names
-    a licence of the family is also compared by runs of two words, of which its own share with short notices counts. Null and empty
-    texts give no rows, repeated documents repeated ones. Other columns are ignored.
+    made = spark.createDataFrame(_sentences(), "label int, text string, held boolean")
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    found = paragraphs(docs.join(F.broadcast(ids), "doc_id", "left_semi")).where(~F.col("text").rlike(TOPIC))
+    rows = made.union(found.select(F.lit(NONE), "text", F.pmod(F.xxhash64("text"), F.lit(4)) == 3))
+    rows = frozen(_terms(rows).select("label", "held", "terms"), "licence-examples").coalesce(4)
+    terms = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, vocabSize=TERMS, binary=True).fit(rows.where("not held"))
+    rows = terms.transform(rows)
+    model = LogisticRegression(maxIter=40, regParam=0.0005, elasticNetParam=0.5, family="multinomial").fit(rows.where("not held"))
+    model.setRawPredictionCol("").setPredictionCol("")
+    scored = model.transform(rows.where(F.col("held") & (F.col("label") >= STRANGER)))
+    least = lambda odds: F.greatest(F.lit(0.5), F.percentile(odds, F.lit(1 - FALSE_SHARE)))
+    notice = least(F.when(F.col("label") == NONE, _notice_odds()))
+    return LicenceModel(terms, model, *scored.agg(notice, least(F.array_max(_family_odds()))).first())
+
+
+def _notice_odds() -> Column:
+    return 1 - F.get(vector_to_array("probability"), F.lit(NONE))
+
+
+def _family_odds() -> Column:
+    return F.slice(vector_to_array("probability"), 1, len(FAMILIES))
+
+
+def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
+    """(doc_id, paragraph, family, probability, overlap) of each paragraph, numbered from 0, that is a licence notice.
+
+    ``family`` is "unknown" where the classifier isn't sure of one or nothing confirms it; ``overlap`` is the largest
+    share of runs of three words in common with a text of the likeliest family, of the shorter of both. Null and
+    empty texts give no rows, repeated documents repeated ones. Other columns are ignored.
     """
-    notices = _notice_table(docs.sparkSession).select("label", _runs(_words("text"), 3).alias("runs")).groupBy("label").agg(F.collect_list("runs").alias("notices"))
-    short = _short_notices(docs.sparkSession).select("label", _words("notice").alias("name"), _runs(_words("text"), 2).alias("pairs"))
-    short = short.groupBy("label").agg(F.collect_set(F.array_join("name", " ")).alias("names"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
-    notices = notices.join(short, "label")
-    scored = _best(model.transform(_features(paragraphs(docs)))).withColumn("runs", F.array_distinct(_runs(F.col("words"), 3)))
+    texts = docs.sparkSession.createDataFrame([(i, t) for i, f in enumerate(FAMILIES) for t in TEXTS[f]], "family_ int, text string")
+    texts = _words(texts).groupBy("family_").agg(F.collect_list(_runs(F.col("words"))).alias("known"))
+    scored = model.classifier.transform(model.terms.transform(_terms(paragraphs(docs))))
+    notices = scored.where(_notice_odds() >= model.notice).withColumn("odds", _family_odds())
+    notices = notices.withColumn("probability_", F.array_max("odds")).withColumn("family_", (F.array_position("odds", F.array_max("odds")) - 1).cast("int"))
     # One row per family: a handful, whatever the corpus.
-    rows = scored.join(F.broadcast(notices), F.col("label_") == F.col("label"), "left")
-    shared = F.transform("notices", lambda n: F.size(F.array_intersect("runs", n)) / F.greatest(F.least(F.size("runs"), F.size(n)), F.lit(1)))
-    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    named = F.exists("names", lambda n: F.contains(line, F.concat(F.lit(" "), n, F.lit(" "))))
-    own = F.array_distinct(_runs(F.col("words"), 2))
-    brief = F.when(named, F.size(F.array_intersect(own, "pairs")) / F.greatest(F.size(own), F.lit(1)))
-    rows = rows.withColumn("overlap", F.coalesce(F.greatest(F.array_max(shared), brief), F.lit(0.0)))
-    names = F.array(*map(F.lit, NOTICES))
-    known = (F.col("probability_") >= sure) & (F.col("overlap") >= MIN_OVERLAP)
-    return rows.select("doc_id", "line", F.when(known, F.get(names, "label_")).otherwise(UNKNOWN).alias("family"), F.col("probability_").alias("probability"), "overlap")
+    rows = notices.withColumn("runs", _runs(F.col("words"))).join(F.broadcast(texts), "family_", "left")
+    shared = F.transform("known", lambda k: F.size(F.array_intersect("runs", k)) / F.greatest(F.least(F.size("runs"), F.size(k)), F.lit(1)))
+    rows = rows.withColumn("overlap", F.array_max(shared))
+    named = F.rlike("text", F.get(F.array(*(F.lit(NAMED[f]) for f in FAMILIES)), "family_"))
+    known = (F.col("probability_") >= model.sure) & (named | (F.col("overlap") >= MIN_OVERLAP))
+    family = F.when(known, F.get(F.array(*map(F.lit, FAMILIES)), "family_")).otherwise(UNKNOWN)
+    return rows.select("doc_id", "paragraph", family.alias("family"), F.col("probability_").alias("probability"), "overlap")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices of all documents."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return find_licences(docs, *fit_licences(docs))
+    return find_licences(docs, fit_licences(docs))
