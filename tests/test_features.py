@@ -43,3 +43,12 @@ def test_narrowed_name_features_equal_the_full_table(spark, odd):
     narrowed = jobs.name_features(jobs.name_gold(t, jobs.HOT_ASSET_NAME), jobs.HOT_ASSET_NAME).collect()
     full = batch.features_plan(t).filter(f"name = '{jobs.HOT_ASSET_NAME}'").collect()
     assert sorted(map(tuple, narrowed)) == sorted(map(tuple, full))
+
+
+def test_other_assets_are_left_out_before_commits_are_looked_up(spark, small):
+    from tickflow.plans import batch
+    from tickflow.plans import forecast as jobs
+
+    plan = jobs.name_gold(batch.open_tables(spark, small), jobs.HOT_ASSET_NAME)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftSemi" in line]
+    assert ["landed_file" in j for j in joins] == [True, False]

@@ -32,6 +32,14 @@ def bronze_plan(t: InputTables) -> DataFrame:
     return layers.raw_to_bronze(committed_raw(t))
 
 
+def bronze_of(t: InputTables, ids: DataFrame) -> DataFrame:
+    """Bronze rows of the assets in ``ids`` (id), a short stored table.
+
+    Spark sends such a table to the landed rows, so only the rows of these assets are shuffled to find their file's commit.
+    """
+    return layers.raw_to_bronze(layers.committed_only(t.landed_ticks.join(ids, "id", "left_semi"), t.sink_commits))
+
+
 def silver_plan(t: InputTables) -> DataFrame:
     return layers.bronze_to_silver(bronze_plan(t))
 
@@ -207,8 +215,7 @@ def tick_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver ticks of watched assets; bronze is narrowed to watched ids before deduplication."""
     t = open_tables(spark, tables_dir)
-    watched_ids = t.watchlist.select(F.col("asset_id").alias("id"))
-    bronze = bronze_plan(t).join(watched_ids, "id", "left_semi")
+    bronze = bronze_of(t, t.watchlist.select(F.col("asset_id").alias("id")))
     return intraday.watchlist_ticks(layers.bronze_to_silver(bronze), t.watchlist)
 
 

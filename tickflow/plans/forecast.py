@@ -9,7 +9,7 @@ from tickflow.operators import backtest
 from tickflow.operators import features as feat
 from tickflow.operators import forecast as fc
 from tickflow.operators import forest, layers
-from tickflow.plans.batch import bronze_plan, build_bronze, build_gold, build_silver, features_plan, open_tables
+from tickflow.plans.batch import bronze_of, bronze_plan, build_bronze, build_gold, build_silver, features_plan, open_tables
 from tickflow.session import frozen, run_dir
 from tickflow.sources.lake import Lake, append_layer, overwrite_layer, read_layer
 from tickflow.sources.tables import InputTables
@@ -44,12 +44,11 @@ def name_gold(t: InputTables, name: str) -> DataFrame:
 
     A silver row's name comes from its key's surviving bronze row, so only ids
     with a bronze row of that name can have one; the ids are a small set, and
-    the semi join keeps the deduplication to their rows.
+    the semi join keeps the deduplication to their rows. They are stored first, so
+    that Spark knows how few they are.
     """
-    bronze = bronze_plan(t)
-    ids = bronze.filter(F.col("name") == F.lit(name)).select("id").distinct()
-    narrowed = bronze.join(ids, "id", "left_semi")
-    return layers.silver_to_gold(layers.bronze_to_silver(narrowed), newest_first=False)
+    ids = frozen(bronze_plan(t).filter(F.col("name") == F.lit(name)).select("id").distinct(), "named-ids")
+    return layers.silver_to_gold(layers.bronze_to_silver(bronze_of(t, ids)), newest_first=False)
 
 
 def forecast_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def forecast_assets(features: DataFrame, models: DataFrame) -> DataFrame:
 
 def _watched_bronze(t: InputTables) -> DataFrame:
     watched = t.watchlist.filter(F.col("forecast")).select(F.col("asset_id").alias("id"))
-    return bronze_plan(t).join(watched, "id", "left_semi")
+    return bronze_of(t, watched)
 
 
 def forecast_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
