@@ -125,3 +125,14 @@ def test_rows_scored_together_equal_a_walk():
     x, y = rng.normal(size=(200, 3)), rng.normal(size=200)
     trees = forest.fit_forest(x, y, 1, num_trees=7)
     assert np.allclose(forest.predict_rows(trees, x), forest.predict_forest(trees, x), rtol=1e-12)
+
+
+def test_compaction_sums_files_up_before_it_looks_them_up(spark, small):
+    t = batch.open_tables(spark, small)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = compaction.committed_fingerprints(t.landed_ticks, t.sink_commits)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate")

@@ -32,9 +32,19 @@ def packed_files(commits: DataFrame, target_bytes: int = TARGET_BYTES) -> DataFr
     return files.select("landed_file", DAY, pack.alias("pack"))
 
 
-def _fingerprint(rows: DataFrame, columns: list[str]) -> tuple:
-    """Row count and sum of row hashes; repeated rows count as often as they occur."""
-    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
+def file_fingerprints(rows: DataFrame) -> DataFrame:
+    """Row count and sum of row hashes of each landing file; repeated rows count as often as they occur."""
+    return rows.groupBy("landed_file").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hashes"))
+
+
+def committed_fingerprints(landed: DataFrame, commits: DataFrame) -> DataFrame:
+    """Those of the committed files. Files are looked up once summed up, so that their rows aren't shuffled for it."""
+    return file_fingerprints(landed).join(commits.select(F.col("file").alias("landed_file")), "landed_file", "left_semi")
+
+
+def _total(fingerprints: DataFrame) -> tuple:
+    count, hashes = fingerprints.agg(F.sum("rows"), F.sum("hashes")).first()
+    return count or 0, hashes
 
 
 def compact(landed: DataFrame, commits: DataFrame, path: str, target_bytes: int = TARGET_BYTES) -> None:
@@ -47,9 +57,8 @@ def compact(landed: DataFrame, commits: DataFrame, path: str, target_bytes: int
     tasks = max(packs.select(DAY, "pack").distinct().count(), 1)
     packed = landed.join(packs, "landed_file").repartition(tasks, DAY, "pack")
     packed.select(*landed.columns, DAY).write.mode("overwrite").partitionBy(DAY).parquet(path)
-    files = commits.select(F.col("file").alias("landed_file"))
-    source = _fingerprint(landed.join(files, "landed_file", "left_semi"), landed.columns)
-    stored = _fingerprint(read_compacted(landed.sparkSession, path, landed), landed.columns)
+    source = _total(committed_fingerprints(landed, commits))
+    stored = _total(file_fingerprints(read_compacted(landed.sparkSession, path, landed)))
     if source != stored:
         raise CompactionError(f"{path} holds {stored[0]} rows, its source {source[0]}, or their values differ")
 
