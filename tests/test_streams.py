@@ -16,7 +16,7 @@ from tickflow.plans import messages as msg_jobs
 from tickflow.session import run_dir
 from tickflow.sources.lake import Lake
 from tickflow.sources.messages import read_message_stream
-from tickflow.sources.tables import read_landed_json, stream_landed_json
+from tickflow.sources.tables import InputTables, read_landed_json, stream_landed_json
 from tickflow.streaming import landing, live
 from tickflow.streaming import silver as silver_stream
 
@@ -206,6 +206,13 @@ def test_incremental_merge_equals_rebuild(spark, odd):
     assert_same_rows(got.collect(), expected.collect())
 
 
+def test_merges_read_the_landed_rows_once(spark, small, monkeypatch):
+    reads, landed = [], InputTables.landed_ticks.fget
+    monkeypatch.setattr(InputTables, "landed_ticks", property(lambda t: reads.append(1) or landed(t)))
+    assert merge.silver_incremental_merge(spark, small).count() == batch.silver_plan(InputTables(spark, small)).count()
+    assert len(reads) == 2  # once by the merges, once by the rebuild
+
+
 def test_board_rules_on_made_up_messages(spark):
     # Made-up snapshots of one asset, in arrival order (FIXTURES-style intraday cases).
     ticks = [("2024-01-01T23:59:00Z", 340000.0), ("2024-01-02T00:01:00Z", 350000.0),

@@ -45,21 +45,30 @@ def last_merged_batch(spark: SparkSession, lake: Lake) -> int | None:
 
 def _keyed_rows(bronze: DataFrame) -> DataFrame:
     """Typed bronze rows with their arrival key and event date (the partition column)."""
-    typed = layers.type_ticks(bronze, keep=layers.ARRIVAL_ORDER)
+    typed = layers.type_ticks(bronze, keep=[*layers.ARRIVAL_ORDER, "batch_id"])
     return typed.select(
-        "id", "name", "symbol", "current_price", "last_updated",
+        "batch_id", "id", "name", "symbol", "current_price", "last_updated",
         layers.survivor_key().alias("arrival"),
         F.to_date("last_updated").alias("last_updated_date"),
     )
 
 
-def merge_batches(spark: SparkSession, t: InputTables, lake: Lake, upto_batch: int,
+def batch_rows(t: InputTables) -> DataFrame:
+    """Typed bronze rows of every committed landing file, with the batch that committed it (the first, if several did)."""
+    batches = t.sink_commits.groupBy(F.col("file").alias("landed_file")).agg(F.min("batch_id").alias("batch_id"))
+    return _keyed_rows(t.landed_ticks.filter(F.col("id").isNotNull()).join(batches, "landed_file"))
+
+
+def merge_batches(spark: SparkSession, rows: DataFrame, lake: Lake, upto_batch: int,
                   after_batch: int | None = None) -> None:
-    """Upserts the landing batches in ``(after_batch, upto_batch]`` into merged silver."""
-    commits = t.sink_commits.filter(F.col("batch_id") <= upto_batch)
+    """Upserts the ``rows`` of the landing batches in ``(after_batch, upto_batch]`` into merged silver.
+
+    ``rows`` are those of :func:`batch_rows`, stored, so that no merge looks up the file of every landed row again.
+    """
+    new = rows.filter(F.col("batch_id") <= upto_batch)
     if after_batch is not None:
-        commits = commits.filter(F.col("batch_id") > after_batch)
-    new = _keyed_rows(layers.raw_to_bronze(layers.committed_only(t.landed_ticks, commits)))
+        new = new.filter(F.col("batch_id") > after_batch)
+    new = new.drop("batch_id")
     target = merged_silver_path(lake)
     candidates = new
     if layer_exists(spark, target):
@@ -69,23 +78,21 @@ def merge_batches(spark: SparkSession, t: InputTables, lake: Lake, upto_batch: i
         # per asset, lie in a partition of their own that every merge rewrites.
         dated = current.join(touched, "last_updated_date", "left_semi")
         candidates = dated.unionByName(current.filter(F.col("last_updated_date").isNull())).unionByName(new)
-    merged = layers.dedup_ticks(candidates, keys=("id", "last_updated"), order=F.col("arrival")).withColumn(
-        "processed_to_silver", F.current_timestamp()
-    )
+    # One task per (date, id slice) both deduplicates and writes: a date's files stay few on small
+    # data (adaptive execution merges small partitions) and a large date is still split across tasks.
+    placed = candidates.withColumn("slice", F.pmod(F.hash("id"), F.lit(DATE_WRITE_SLICES))).repartition("last_updated_date", "slice")
+    merged = layers.dedup_ticks(placed, keys=("last_updated_date", "slice", "id", "last_updated"), order=F.col("arrival"))
     # The rewrite replaces partitions the plan reads, so it is materialised first.
-    stable = frozen(merged, "silver-merge-step")
-    # One writer per (date, id slice): a date's files stay few on small data (adaptive
-    # execution merges small partitions) and a large date is still split across tasks.
-    slices = F.pmod(F.hash("id"), F.lit(DATE_WRITE_SLICES))
-    (stable.repartition("last_updated_date", slices).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    stable = frozen(merged.drop("slice").withColumn("processed_to_silver", F.current_timestamp()), "silver-merge-step")
+    (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("last_updated_date").parquet(target))
     log = spark.createDataFrame([(upto_batch, None)], MERGE_LOG_SCHEMA).withColumn("merged_at", F.current_timestamp())
     log.write.mode("append").parquet(merge_log_path(lake))
 
 
-def merge_new_batches(spark: SparkSession, t: InputTables, lake: Lake, upto_batch: int) -> None:
+def merge_new_batches(spark: SparkSession, rows: DataFrame, lake: Lake, upto_batch: int) -> None:
     """Merges everything committed after the last recorded merge, up to ``upto_batch``."""
-    merge_batches(spark, t, lake, upto_batch, last_merged_batch(spark, lake))
+    merge_batches(spark, rows, lake, upto_batch, last_merged_batch(spark, lake))
 
 
 def read_merged_silver(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -106,9 +113,9 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str, merges: int =
         return spark.createDataFrame([], SILVER_SCHEMA)
     step = max((hi - lo + 1) // merges, 1)
     bounds = sorted({min(lo - 1 + step * k, hi) for k in range(1, merges + 1)} | {hi})
-    previous = None
+    rows, previous = frozen(batch_rows(t), "landed-batches"), None
     for upto in bounds:
-        merge_new_batches(spark, t, lake, upto)
+        merge_new_batches(spark, rows, lake, upto)
         previous = upto
-    merge_batches(spark, t, lake, previous, bounds[-2] if len(bounds) > 1 else None)
+    merge_batches(spark, rows, lake, previous, bounds[-2] if len(bounds) > 1 else None)
     return read_merged_silver(spark, lake)
