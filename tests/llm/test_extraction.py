@@ -88,3 +88,16 @@ def test_places_that_never_vary_are_template(spark, monkeypatch, broadcast_bytes
     assert {r.page_id: r.text for r in got if r.page_id < 200} == expected
     assert sorted((r.page_id, r.text[:10]) for r in got if r.page_id >= 200) == [(200, ""), (201, "alone"), (202, ""), (203, "long long "), (203, "twice")]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_rare_page_layouts_have_template_places_too(spark):
+    # Forty layouts that differ in their headings; the rarest one alone has a line that never varies.
+    rows = []
+    for layout in range(40):
+        marks = "".join(f"<h{2 + int(bit)}>{{0}}</h{2 + int(bit)}><div><p>{{0}}</p></div>" for bit in f"{layout:06b}")
+        fixed = "<section><table><tr><td>All rights reserved</td></tr></table></section>" if layout == 39 else ""
+        for i in range(6 if layout == 39 else 7):
+            rows.append((len(rows), f"http://many.example/{len(rows)}", marks.format(f"text {layout} {i}") + fixed))
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == len(rows) and not [r for r in got if "reserved" in r.text]
+    assert all(r.text.count("text") == 12 for r in got)

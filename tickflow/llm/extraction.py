@@ -6,8 +6,8 @@ wrapper whose text is the same on nearly all pages belongs to the template, and
 varies is content. What an element's name, role or class says of its purpose (menu, footer, advert, comments) counts
 as well, as such parts vary too on many hosts.
 
-Each page is read in one pass over its markup. Wrappers are fitted on a host's most frequent tree shapes; counts cover
-all pages, and every page is aligned with its host's wrapper.
+Each page is read in one pass over its markup. A wrapper is merged from all tree shapes of its host, counts cover all
+pages, and every page is aligned with its host's wrapper.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.session import frozen, ship_package
 
-#: A wrapper is fitted on this many tree shapes of its host, the most frequent ones.
+#: A task merges about this many trees of a host; what tasks have merged is merged again until one wrapper is left.
 WRAPPER_SHAPES = 32
 #: A place is judged from this many different pages on.
 MIN_PAGES = 5
@@ -300,9 +300,22 @@ def _read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64"})
 
 
-def _fit_wrapper(shapes: pd.DataFrame) -> pd.DataFrame:
-    ordered = shapes.sort_values("order")["shape"].tolist()
-    return pd.DataFrame({"host": shapes["host"].iloc[:1], "wrapper": [merge_shapes(ordered)]})
+def _merge_part(shapes: pd.DataFrame) -> pd.DataFrame:
+    ordered = shapes.sort_values(["pages", "shape"], ascending=[False, True])["shape"].tolist()
+    return shapes.iloc[:1][["host", "parts"]].assign(shape=merge_shapes(ordered), pages=shapes["pages"].sum())
+
+
+def fit_wrappers(shapes: DataFrame) -> DataFrame:
+    """(host, wrapper): all tree shapes of each host merged, from one row of (host, shape, pages) per shape.
+
+    Frequent shapes come first in a merge. A host with many shapes has them merged in parts by several tasks.
+    """
+    while True:
+        parts = shapes.groupBy("host").agg(F.ceil(F.count("shape") / WRAPPER_SHAPES).alias("parts"))
+        dealt = shapes.select("host", "shape", "pages").join(parts, "host").withColumn("part", F.pmod(F.xxhash64("shape"), F.col("parts")))
+        shapes = frozen(dealt.groupBy("host", "part").applyInPandas(_merge_part, "host string, parts long, shape string, pages long"), "wrappers")
+        if shapes.where("parts > 1").isEmpty():
+            return shapes.select("host", F.col("shape").alias("wrapper"))
 
 
 def _align_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -334,10 +347,7 @@ def template_places(pages: DataFrame) -> DataFrame:
     different = pages.where("host is not null").select("host", "shape", "fills").distinct()
     different = frozen(different, "page-places")
     shapes = different.groupBy("host", "shape").agg(F.count("shape").alias("pages"))
-    most = Window.partitionBy("host").orderBy(F.desc("pages"), "shape")
-    fitted = shapes.withColumn("order", F.row_number().over(most)).where(F.col("order") <= WRAPPER_SHAPES)
-    wrappers = fitted.groupBy("host").applyInPandas(_fit_wrapper, "host string, wrapper string")
-    slots = frozen(shapes.join(wrappers, "host").select("host", "shape", "wrapper").mapInPandas(_align_shapes, "host string, shape string, slots array<int>"), "page-slots")
+    slots = frozen(shapes.join(fit_wrappers(shapes), "host").select("host", "shape", "wrapper").mapInPandas(_align_shapes, "host string, shape string, slots array<int>"), "page-slots")
 
     fills = _join_places(different, slots, "fills").select("host", "slots", F.explode("fills").alias("fill"))
     fills = fills.select("host", F.get("slots", F.col("fill.place")).alias("slot"), "fill.*").where("slot >= 0")
