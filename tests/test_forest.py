@@ -58,6 +58,15 @@ def test_tree_growth_respects_depth():
         assert min(t["value"]) >= y.min() and max(t["value"]) <= y.max()
 
 
+def test_growth_counts_only_the_features_drawn(monkeypatch):
+    """Each node may split on one of three features, so the other two need no histograms."""
+    count, calls = np.bincount, []
+    monkeypatch.setattr(forest.np, "bincount", lambda *args, **kwargs: calls.append(1) or count(*args, **kwargs))
+    x = np.random.default_rng(3).normal(size=(200, 3))
+    forest.fit_forest(x, x.sum(axis=1), seed=1, num_trees=5, max_depth=4)
+    assert len(calls) <= 4 * (3 + 3) + 3
+
+
 def test_hot_asset_forecast(spark, small):
     rows = jobs.forecast_next_hour(spark, small).collect()
     assert len(rows) <= 1

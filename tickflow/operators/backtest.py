@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.forest import DEFAULT_SEED, MAX_BINS, MAX_DEPTH, NUM_TREES, fit_forest, group_seed, predict_rows
+from tickflow.operators.forest import DEFAULT_SEED, MAX_BINS, MAX_DEPTH, NUM_TREES, group_seed, grow_forest, predict_grown
 from tickflow.session import ship_package
 
 # Consecutive days of one asset that a task backtests with one copy of its rows.
@@ -51,9 +51,9 @@ def backtest_days(asset: str, hours: np.ndarray, prices: np.ndarray, inputs: np.
         today = np.flatnonzero(days == day)
         known = slice(0, today[0])
         if today[0]:
-            trees = fit_forest(inputs[known], prices[known], group_seed(seed, f"{asset} {day}"), num_trees, MAX_DEPTH, MAX_BINS)
+            trees = grow_forest(inputs[known], prices[known], group_seed(seed, f"{asset} {day}"), num_trees, MAX_DEPTH, MAX_BINS)
             # A mean of equal prices can differ from them by a rounding error.
-            forecasts.append(np.clip(predict_rows(trees, inputs[today]), prices[known].min(), prices[known].max()))
+            forecasts.append(np.clip(predict_grown(*trees, inputs[today]), prices[known].min(), prices[known].max()))
             rows.append(today)
     return np.concatenate(rows), np.concatenate(forecasts)
 

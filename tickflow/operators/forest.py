@@ -70,93 +70,89 @@ def split_candidates(x: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
     return np.unique(qs[qs < distinct[-1]])
 
 
-def fit_forest(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int = NUM_TREES,
-               max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> list[dict[str, list]]:
-    """A bootstrap forest of regression trees over the rows of ``x``.
+def grow_forest(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int = NUM_TREES,
+                max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bootstrap forest of regression trees over the rows of ``x``: split features, thresholds and values per node.
 
-    All trees grow together, one depth level at a time: per level, one
-    weighted histogram per (tree, node, feature) gives every candidate
+    All trees grow together, one depth level at a time: per level, weighted
+    histograms of the features drawn for each (tree, node) give every candidate
     split's left and right sums, so the work is a few numpy passes over
     ``trees x rows`` per level rather than a Python step per node. Nodes use
-    heap numbering (children of ``i`` are ``2i+1`` and ``2i+2``).
+    heap numbering (children of ``i`` are ``2i+1`` and ``2i+2``); the feature
+    of a leaf is -1.
     """
     rng = np.random.default_rng(seed)
     n, n_features = x.shape
     thresholds = [split_candidates(x[:, f], max_bins) for f in range(n_features)]
-    n_thr = np.array([t.size for t in thresholds])
-    n_bins = int(n_thr.max()) + 1
+    n_bins = max(t.size for t in thresholds) + 1
     bins = np.stack([np.searchsorted(thresholds[f], x[:, f], side="left") for f in range(n_features)])
+    thr_table = np.zeros((n_features, n_bins))
+    for f in range(n_features):
+        thr_table[f, : thresholds[f].size] = thresholds[f]
     per_node = max(1, math.ceil(n_features / 3))
 
-    w = rng.poisson(1.0, size=(num_trees, n)).astype(float)
-    w[w.sum(axis=1) == 0] = 1.0
+    drawn = rng.poisson(1.0, size=(num_trees, n)).astype(float)
+    drawn[drawn.sum(axis=1) == 0] = 1.0
     size = 2 ** (max_depth + 1) - 1
     feature = np.full((num_trees, size), -1, dtype=np.int64)
     threshold = np.zeros((num_trees, size))
     value = np.zeros((num_trees, size))
-    node_of = np.zeros((num_trees, n), dtype=np.int64)
-    open_rows = w > 0
-    tree_of = np.broadcast_to(np.arange(num_trees)[:, None], (num_trees, n))
-    wy, wyy = w * y, w * y * y
+    # One entry per tree and row drawn for it, for as long as its node is open.
+    tree, row = np.nonzero(drawn)
+    w = drawn[tree, row]
+    wy = w * y[row]
+    wyy = wy * y[row]
+    local = np.zeros(len(row), dtype=np.int64)
 
     for depth in range(max_depth + 1):
         first, width = 2 ** depth - 1, 2 ** depth
-        local = np.where(open_rows, node_of - first, 0)
-        key = (tree_of * width + local)[open_rows]
+        key = tree * width + local
         cells = num_trees * width
-        tw = np.bincount(key, weights=w[open_rows], minlength=cells).reshape(num_trees, width)
-        ts = np.bincount(key, weights=wy[open_rows], minlength=cells).reshape(num_trees, width)
-        tq = np.bincount(key, weights=wyy[open_rows], minlength=cells).reshape(num_trees, width)
+        tw, ts, tq = (np.bincount(key, weights=v, minlength=cells) for v in (w, wy, wyy))
         occupied = tw > 0
         with np.errstate(divide="ignore", invalid="ignore"):
-            value[:, first:first + width] = np.where(occupied, ts / tw, 0.0)
+            value[:, first:first + width] = np.where(occupied, ts / tw, 0.0).reshape(num_trees, width)
         if depth == max_depth:
             break
         parent = tq - np.where(occupied, ts * ts / np.where(occupied, tw, 1.0), 0.0)
         chosen = np.argsort(rng.random((num_trees, width, n_features)), axis=2) < per_node
-        best_gain = np.full((num_trees, width), -np.inf)
-        best_f = np.zeros((num_trees, width), dtype=np.int64)
-        best_j = np.zeros((num_trees, width), dtype=np.int64)
-        for f in range(n_features):
-            if n_thr[f] == 0:
-                continue
-            fkey = key * n_bins + bins[f][np.nonzero(open_rows)[1]]
-            hist = [np.bincount(fkey, weights=v[open_rows], minlength=cells * n_bins)
-                    .reshape(num_trees, width, n_bins).cumsum(axis=2)[:, :, : n_thr[f]]
-                    for v in (w, wy, wyy)]
-            wl, sl, ql = hist
-            wr, sr, qr = tw[..., None] - wl, ts[..., None] - sl, tq[..., None] - ql
-            ok = (wl >= 1) & (wr >= 1) & chosen[:, :, f][..., None]
+        chosen = np.nonzero(chosen)[2].reshape(cells, per_node)
+        best_gain = np.full(cells, -np.inf)
+        best_f = np.zeros(cells, dtype=np.int64)
+        best_j = np.zeros(cells, dtype=np.int64)
+        for f in chosen.T if n_bins > 1 else ():
+            fkey = key * n_bins + bins[f[key], row]
+            wl, sl, ql = (np.bincount(fkey, weights=v, minlength=cells * n_bins).reshape(cells, n_bins).cumsum(axis=1)[:, :-1]
+                          for v in (w, wy, wyy))
+            wr, sr, qr = tw[:, None] - wl, ts[:, None] - sl, tq[:, None] - ql
             with np.errstate(divide="ignore", invalid="ignore"):
                 child = (ql - sl * sl / wl) + (qr - sr * sr / wr)
-            gain = np.where(ok, parent[..., None] - child, -np.inf)
-            j = gain.argmax(axis=2)
-            g = np.take_along_axis(gain, j[..., None], axis=2)[..., 0]
+            gain = np.where((wl >= 1) & (wr >= 1), parent[:, None] - child, -np.inf)
+            j = gain.argmax(axis=1)
+            g = gain[np.arange(cells), j]
             better = g > best_gain
             best_gain = np.where(better, g, best_gain)
             best_f = np.where(better, f, best_f)
             best_j = np.where(better, j, best_j)
-        tolerance = 1e-12 * np.abs(tq)
-        split = occupied & (best_gain > tolerance)
+        split = occupied & (best_gain > 1e-12 * np.abs(tq))
         if not split.any():
             break
-        feature[:, first:first + width] = np.where(split, best_f, -1)
-        thr_table = np.zeros((n_features, n_bins))
-        for f in range(n_features):
-            thr_table[f, : n_thr[f]] = thresholds[f]
-        threshold[:, first:first + width] = np.where(split, thr_table[best_f, best_j], 0.0)
-        row_split = np.take_along_axis(split, local, axis=1) & open_rows
-        row_f = np.take_along_axis(best_f, local, axis=1)
-        row_j = np.take_along_axis(best_j, local, axis=1)
-        row_bin = bins[row_f, np.arange(n)[None, :]]
-        child = 2 * node_of + np.where(row_bin <= row_j, 1, 2)
-        node_of = np.where(row_split, child, node_of)
-        open_rows = row_split
+        feature[:, first:first + width] = np.where(split, best_f, -1).reshape(num_trees, width)
+        threshold[:, first:first + width] = np.where(split, thr_table[best_f, best_j], 0.0).reshape(num_trees, width)
+        still = split[key]
+        tree, row, w, wy, wyy, local, key = (v[still] for v in (tree, row, w, wy, wyy, local, key))
+        local = 2 * local + (bins[best_f[key], row] > best_j[key])
+    return feature, threshold, value
 
+
+def fit_forest(x: np.ndarray, y: np.ndarray, seed: int, num_trees: int = NUM_TREES,
+               max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> list[dict[str, list]]:
+    """The trees of ``grow_forest``, each as lists that a table can hold."""
+    feature, threshold, value = grow_forest(x, y, seed, num_trees, max_depth, max_bins)
+    idx = np.arange(feature.shape[1])
     trees = []
     for t in range(num_trees):
         is_split = feature[t] >= 0
-        idx = np.arange(size)
         trees.append(
             {
                 "feature": feature[t].tolist(),
@@ -183,9 +179,13 @@ def predict_forest(trees: list[dict[str, list]], x: np.ndarray) -> np.ndarray:
 
 def predict_rows(trees: list[dict[str, list]], x: np.ndarray) -> np.ndarray:
     """The same means for many rows: all trees are walked at once, one level at a time."""
-    feature, threshold, value = (np.array([t[c] for t in trees]) for c in ("feature", "threshold", "value"))
-    tree, row = np.arange(len(trees))[:, None], np.arange(len(x))[None, :]
-    node = np.zeros((len(trees), len(x)), dtype=np.int64)
+    return predict_grown(*(np.array([t[c] for t in trees]) for c in ("feature", "threshold", "value")), x)
+
+
+def predict_grown(feature: np.ndarray, threshold: np.ndarray, value: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The mean forecast for each row of ``x`` by the trees of ``grow_forest``."""
+    tree, row = np.arange(len(feature))[:, None], np.arange(len(x))[None, :]
+    node = np.zeros((len(feature), len(x)), dtype=np.int64)
     while True:
         f = feature[tree, node]
         if (f < 0).all():
