@@ -129,6 +129,13 @@ def test_outages_across_tasks(spark):
     assert msg.feed_outages(responses.limit(0)).count() == 0
 
 
+def test_outages_take_no_longer_per_poll_in_a_large_range(spark):
+    """Spark computes a frame up to the last row anew for every row, which is quadratic in the polls of a task."""
+    responses = spark.createDataFrame([(dt.datetime(2024, 1, 1), 500, "[]")], "fetched_at timestamp, status int, body string")
+    plan = msg.feed_outages(responses)._jdf.queryExecution().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_market_shares(spark, tables):
     values = {}
     for m in sorted(spark.read.parquet(f"{tables}/quote_messages.parquet").collect(), key=lambda m: (m.timestamp, m.partition, m.offset)):

@@ -51,10 +51,11 @@ def feed_outages(responses: DataFrame) -> DataFrame:
     polls = responses.groupBy("fetched_at").agg(F.collect_set("status").alias("statuses")).join(good, "fetched_at", "left")
     polls = polls.withColumn("good_at", F.when(F.col("good"), F.col("fetched_at")))
     ranges = frozen(polls.repartitionByRange("fetched_at").withColumn("range", F.spark_partition_id()), "polls")
-    # One row per range, so this window is small however many polls there are.
-    later = F.min("first_good").over(Window.orderBy("range").rowsBetween(1, Window.unboundedFollowing))
+    # One row per range, so this window is small however many polls there are. Both windows run backwards in time: Spark
+    # extends a frame that starts at the first row, but computes one that ends at the last row anew for each row.
+    later = F.min("first_good").over(Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1))
     firsts = ranges.groupBy("range").agg(F.min("good_at").alias("first_good")).select("range", later.alias("later"))
-    ahead = F.min("good_at").over(Window.partitionBy("range").orderBy("fetched_at").rowsBetween(0, Window.unboundedFollowing))
+    ahead = F.min("good_at").over(Window.partitionBy("range").orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, 0))
     failed = ranges.withColumn("ahead", ahead).where("good_at is null").join(firsts, "range")
     outages = failed.groupBy(F.coalesce("ahead", "later").alias("recovered_at")).agg(
         F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("last_failed_at"), F.count(F.lit(1)).alias("failed_polls"),
