@@ -5,6 +5,7 @@ import os
 import threading
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,13 @@ def test_silver_stream_replaces_a_later_but_earlier_arriving_row(spark, tmp_path
     assert [(r.id, r.current_price) for r in current] == [("a", 1.0)]
 
 
+def test_silver_compares_contents_only_of_rows_that_arrived_as_one(monkeypatch):
+    columns = ["event_us", *silver_stream.ARRIVAL, "name", "symbol"]
+    rows = pd.DataFrame([(2, 5, 0, 1, 0, "A", None), (1, 7, 0, 2, 0, "B", "b"), (2, 5, 0, 0, 9, "C", "c"), (1, 6, 3, 3, 3, "D", "d")], columns=columns)
+    monkeypatch.setattr(pd.DataFrame, "sort_values", None)
+    assert silver_stream._survivors(rows)["name"].tolist() == ["D", "C"]
+
+
 def test_silver_stream_takes_files_committed_while_it_runs(spark, small, tmp_path):
     messages, log = spark.read.parquet(f"{small}/quote_messages.parquet"), str(tmp_path / "log")
     lake, out = Lake(str(tmp_path / "lake")), str(tmp_path / "silver")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,20 @@ SILVER_CHANGE_COLUMNS = [f.split()[0] for f in SILVER_CHANGES.split(", ")]
 _STATE = "rows binary"
 
 
+def _survivors(rows: pd.DataFrame) -> pd.DataFrame:
+    """The row to keep of each event instant, by instant; of equal rows the one that stands first."""
+    keys = rows[["event_us", *ARRIVAL]].to_numpy("int64")
+    order = np.lexsort(keys.T[::-1])
+    same = keys[order[1:]] == keys[order[:-1]]
+    if same.all(axis=1).any():
+        # Only rows that arrived as one are told apart by their content, which takes far longer to sort.
+        texts = rows[["name", "symbol"]].fillna("").set_axis(["name_text", "symbol_text"], axis=1)
+        ordered = pd.concat([rows, texts], axis=1).reset_index(drop=True).sort_values(["event_us", *SURVIVOR], kind="stable")
+        order = ordered.index.to_numpy()
+        same = np.diff(keys[order, :1], axis=0) == 0
+    return rows.iloc[order[np.append(True, ~same[:, 0])]].reset_index(drop=True)
+
+
 def _silver_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge a micro-batch's rows of one bucket into the kept ones, and tell what changed."""
     kept = _from_bytes(state.get[0]) if state.exists else None
@@ -49,10 +64,7 @@ def _silver_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     for pdf in batches:
         new = pdf.drop(columns=["bucket"]).assign(version=0)
         rows = new if kept is None else pd.concat([kept, new], ignore_index=True)
-        texts = rows[["name", "symbol"]].fillna("").set_axis(["name_text", "symbol_text"], axis=1)
-        # The sort is stable and kept rows stand first, so a row doesn't replace its equal.
-        order = pd.concat([rows, texts], axis=1).sort_values(["event_us", *SURVIVOR], kind="stable").index
-        kept = rows.loc[order].drop_duplicates("event_us").reset_index(drop=True)
+        kept = _survivors(rows)
     is_new = kept["version"] == 0
     if not is_new.any():
         return
