@@ -1,6 +1,7 @@
 """Streams against the same computation in batch, across restarts."""
 
 import json
+import random
 import os
 import threading
 import time
@@ -153,6 +154,48 @@ def test_silver_compares_contents_only_of_rows_that_arrived_as_one(monkeypatch):
     assert silver_stream._survivors(rows)["name"].tolist() == ["D", "C"]
 
 
+def test_silver_keeps_few_states_for_many_assets(spark, tmp_path):
+    """Rows made up for the test: 200 assets on one day."""
+    landed = spark.range(200).select(
+        F.lit("quotes").alias("topic"), F.lit(0).cast("long").alias("partition"), F.col("id").alias("offset"), F.lit(0).alias("pos"),
+        F.lit("2024-01-01T00:00:09.000Z").alias("kafka_timestamp"), F.lit("x").alias("ingested_at"), F.concat(F.lit("a"), "id").alias("id"),
+        F.lit("s").alias("symbol"), F.lit("A").alias("name"), F.lit(1.0).alias("current_price"), F.lit("2024-01-01T00:00:00Z").alias("last_updated"),
+        F.lit("f1").alias("landed_file"))
+    landed.write.parquet(str(tmp_path / "landed"))
+    changes = silver_stream.silver_changes(spark.readStream.schema(landed.schema).parquet(str(tmp_path / "landed")))
+    query = changes.writeStream.format("parquet").option("path", str(tmp_path / "silver")).option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "silver")).select("id").distinct().count() == 200
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= silver_stream.ASSET_GROUPS
+
+
+class HeldState:
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_silver_merges_many_small_batches_as_one():
+    """Rows made up for the test: assets with equal instants, and copies that arrived as one."""
+    pick = random.Random(3)
+    rows = pd.DataFrame([("ab"[pick.randrange(2)], pick.randrange(9), pick.randrange(3), pick.choice(["A", "B", None]), float(pick.randrange(3))) for _ in range(600)],
+                        columns=["id", "event_us", "arrival_us", "name", "current_price_value"])
+    rows = rows.assign(assets=0, bucket=0, symbol="s", current_price_kind=0, partition=0, offset=0, pos=0, no_price=0, no_name=rows["name"].isna().astype("int64"), no_symbol=0)
+    order = ["id", "event_us", "arrival_us", "no_name", "current_price_value", "name"]
+    expected = rows.sort_values(order).drop_duplicates(["id", "event_us"])[order].values.tolist()
+    for size in (600, 7):
+        state, last = HeldState(), {}
+        for half in (rows[:300], rows[300:]):
+            batches = iter([half[i : i + size] for i in range(0, len(half), size)])
+            for r in pd.concat([rows[:0], *silver_stream._silver_update((0, 0), batches, state)]).to_dict("records"):
+                if r["change"] == 1:
+                    assert r["version"] == last.get((r["id"], r["event_us"]), {"version": 0})["version"] + 1
+                    last[r["id"], r["event_us"]] = r
+        got = [[k[0], k[1], r["arrival_us"], int(r["name"] is None), r["current_price_value"], r["name"]] for k, r in sorted(last.items())]
+        assert got == expected
+
+
 def test_silver_stream_takes_files_committed_while_it_runs(spark, small, tmp_path):
     messages, log = spark.read.parquet(f"{small}/quote_messages.parquet"), str(tmp_path / "log")
     lake, out = Lake(str(tmp_path / "lake")), str(tmp_path / "silver")
