@@ -52,3 +52,16 @@ def test_other_assets_are_left_out_before_commits_are_looked_up(spark, small):
     plan = jobs.name_gold(batch.open_tables(spark, small), jobs.HOT_ASSET_NAME)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftSemi" in line]
     assert ["landed_file" in j for j in joins] == [True, False]
+
+
+def test_named_assets_are_found_without_the_commit_log(spark, small):
+    from types import SimpleNamespace
+
+    from pyspark.sql import functions as F
+
+    from tickflow.plans import batch
+    from tickflow.plans import forecast as jobs
+
+    t = batch.open_tables(spark, small)
+    unreadable = t.sink_commits.select(F.raise_error(F.lit("read")).cast("string").alias("file"))
+    jobs.name_gold(SimpleNamespace(landed_ticks=t.landed_ticks, sink_commits=unreadable), jobs.HOT_ASSET_NAME)

@@ -43,11 +43,12 @@ def name_gold(t: InputTables, name: str) -> DataFrame:
     """Gold rows that can carry ``name``: silver is built only for ids that ever use it.
 
     A silver row's name comes from its key's surviving bronze row, so only ids
-    with a bronze row of that name can have one; the ids are a small set, and
+    with a landed row of that name can have one; the ids are a small set, and
     the semi join keeps the deduplication to their rows. They are stored first, so
-    that Spark knows how few they are.
+    that Spark knows how few they are. Whether a row is committed is looked up
+    only afterwards: an id more changes no row of that name.
     """
-    ids = frozen(bronze_plan(t).filter(F.col("name") == F.lit(name)).select("id").distinct(), "named-ids")
+    ids = frozen(t.landed_ticks.filter(F.col("name") == F.lit(name)).select("id").distinct(), "named-ids")
     return layers.silver_to_gold(layers.bronze_to_silver(bronze_of(t, ids)), newest_first=False)
 
 
