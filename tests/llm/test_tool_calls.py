@@ -1,5 +1,6 @@
 import json
 
+from tickflow.llm import tool_calls
 from tickflow.llm.tool_calls import call_levels, format_tool_calls
 
 
@@ -55,3 +56,13 @@ def test_repeated_calls_and_several_results(spark):
     results = spark.createDataFrame([(1, "a", "z"), (1, "a", "b"), (1, "a", None)], "conv_id long, call_id string, content string")
     tools = spark.createDataFrame([("now", [])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
     assert [json.loads(r.json)["result"] for r in format_tool_calls(calls, results, tools).collect()] == ["b", "b"]
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    # Calls made up for the test: a chain of 60, one call that needs two of them, and a chain behind that.
+    stored = []
+    monkeypatch.setattr(tool_calls, "frozen", lambda rows, job, store=tool_calls.frozen: stored.append(job) or store(rows, job))
+    needs = {i: [i - 1] if i else [] for i in range(60)} | {60: [5, 59]} | {i: [i - 1] for i in range(61, 70)}
+    calls = spark.createDataFrame(list(needs.items()), "call_id long, needs array<long>")
+    assert {r.call_id: r.level for r in call_levels(calls).collect()} == {i: i for i in needs}
+    assert len(stored) < 20

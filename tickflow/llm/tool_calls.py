@@ -16,27 +16,53 @@ from tickflow.session import frozen
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*"}
 
 
+def _chain_starts(needs: DataFrame) -> DataFrame:
+    """(call_id, start, steps) of calls with a single need: the first call back along such needs that has none or several.
+
+    Each round doubles how far a call looks back. Calls in or behind a circle of single needs end at a call of that circle.
+    """
+    single = needs.groupBy("call_id").agg(F.min("need").alias("start"), F.count("need").alias("n")).where("n = 1")
+    chains, reach = frozen(single.select("call_id", "start", F.lit(1).cast("long").alias("steps")), "chains"), 1
+    longest, moved = chains.count(), True
+    while moved and reach <= longest:
+        further = chains.toDF("start", "next", "more")
+        chains = frozen(chains.join(further, "start", "left").select("call_id", F.coalesce("next", "start").alias("start"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("more").isNotNull().alias("moved")), "chains")
+        moved, reach = not chains.where("moved").isEmpty(), 2 * reach
+        chains = chains.drop("moved")
+    return chains
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """(call_id, level): 0 for calls that need no other call, else one more than the highest level needed.
 
-    Ids in ``needs`` that no call has are ignored. An id may have any type that can be compared, such as a struct with the conversation. Calls that need themselves, directly or in a circle, and calls
-    that need those get no row. There is one round per level.
+    Ids in ``needs`` that no call has are ignored. An id may have any type that can be compared, such as a struct with
+    the conversation. Calls that need themselves, directly or in a circle, and calls that need those get no row. Chains
+    of calls with one need each take a few rounds however long they are; there is one more for each level of calls with several.
     """
     ids = calls.select("call_id").distinct()
     needs = calls.select("call_id", F.explode("needs").alias("need")).distinct().join(ids.withColumnRenamed("call_id", "need"), "need", "left_semi")
+    needs = frozen(needs.select("call_id", "need"), "needs")
+    chains = _chain_starts(needs)
+    several = needs.join(chains, "call_id", "left_anti").join(chains.toDF("need", "start", "steps"), "need", "left")
+    several = several.select("call_id", F.coalesce("start", "need").alias("need"), F.coalesce("steps", F.lit(0)).alias("steps"))
     # One row per need that is still open; those of a call whose needs are all placed carry its own level.
-    state = ids.join(needs, "call_id", "left").select("call_id", "need", F.lit(None).cast("int").alias("known"), F.when(F.col("need").isNull(), 0).alias("level"))
+    state = ids.join(chains, "call_id", "left_anti").join(several, "call_id", "left")
+    state = state.select("call_id", "need", "steps", F.lit(None).cast("long").alias("known"), F.when(F.col("need").isNull(), F.lit(0).cast("long")).alias("level"))
     placed = []
     while True:
         state = frozen(state, "levels")
         placed.append(state.where("level is not null").select("call_id", "level").distinct())
         found, left = state.agg(F.count("level"), F.count_if(F.col("level").isNull())).first()
         if not found or not left:
-            return reduce(DataFrame.union, placed)
-        rest = state.where("level is null").join(placed[-1].toDF("need", "new"), "need", "left").select("call_id", "need", F.coalesce("known", "new").alias("known"))
+            break
+        rest = state.where("level is null").join(placed[-1].toDF("need", "new"), "need", "left")
+        rest = rest.select("call_id", "need", "steps", F.coalesce("known", F.col("new") + F.col("steps")).alias("known"))
         of_call = Window.partitionBy("call_id")
         level = F.when(F.count("known").over(of_call) == F.count("need").over(of_call), F.max("known").over(of_call) + 1)
         state = rest.withColumn("level", level)
+    levels = frozen(reduce(DataFrame.union, placed), "placed")
+    chained = chains.join(levels.toDF("start", "level"), "start").select("call_id", F.col("level") + F.col("steps"))
+    return levels.union(chained).select("call_id", F.col("level").cast("int").alias("level"))
 
 
 def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
